@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierline.functions.derive import age_at, stale_at
-from tierline.operators.ranking import top_per_key
+from tierline.operators.ranking import descending, top_per_key
 
 # Attributes a merge copies from the winning record, in table order.
 ATTRIBUTES = (
@@ -39,19 +39,12 @@ STATE_COLUMNS = ("member_id", *ATTRIBUTES, *RANK_COLUMNS)
 
 # Best first: enrolment, flight (NULL lowest), a feed record over the stored
 # row, then ingestion time, file and line.
-STATE_ORDER = (
-    F.col("enrollment_date").desc_nulls_last(),
-    F.col("flight_date").desc_nulls_last(),
-    F.col("from_feed").desc_nulls_last(),
-    F.col("src_ingestion_ts").desc_nulls_last(),
-    F.col("src_file").desc_nulls_last(),
-    F.col("src_line").desc_nulls_last(),
-)
+STATE_ORDER = ("enrollment_date", "flight_date", *RANK_COLUMNS)
 
 
 def _rank_key(prefix: str) -> Column:
     # Struct comparison orders NULL fields lowest, matching STATE_ORDER.
-    return F.struct(*[F.col(f"{prefix}.{c}") for c in ("enrollment_date", "flight_date", *RANK_COLUMNS)])
+    return F.struct(*[F.col(f"{prefix}.{c}") for c in STATE_ORDER])
 
 
 def upsert(current: DataFrame, source: DataFrame, run_ts) -> DataFrame:
@@ -94,7 +87,7 @@ def candidates_from_staged(eligible_rows: DataFrame) -> DataFrame:
         F.col("source_file").alias("src_file"),
         F.col("line_no").alias("src_line"),
     )
-    return top_per_key(cands, "member_id", STATE_ORDER)
+    return top_per_key(cands, "member_id", descending(STATE_ORDER))
 
 
 def merge_guarded(state: DataFrame, candidates: DataFrame) -> DataFrame:

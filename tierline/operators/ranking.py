@@ -11,14 +11,13 @@ not send them all to one task.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# The ranking of member records, best first.
-RANK_ORDER = (
-    F.col("enrollment_date").desc_nulls_last(),
-    F.col("flight_date").desc_nulls_last(),
-    F.col("ingestion_ts").desc_nulls_last(),
-    F.col("source_file").desc_nulls_last(),
-    F.col("line_no").desc_nulls_last(),
-)
+# The ranking of member records, best first (all descending, NULL last).
+RANK_COLUMNS = ("enrollment_date", "flight_date", "ingestion_ts", "source_file", "line_no")
+
+
+def descending(columns) -> list:
+    """Sort keys for ``columns``, each descending with NULL last."""
+    return [F.col(c).desc_nulls_last() for c in columns]
 
 
 def top_per_key(df: DataFrame, keys, order) -> DataFrame:
@@ -30,9 +29,9 @@ def top_per_key(df: DataFrame, keys, order) -> DataFrame:
 
 def latest_record_wins(staged: DataFrame) -> DataFrame:
     """Each member's best record of any quality; NULL ids are left out."""
-    return top_per_key(staged.where(F.col("member_id").isNotNull()), "member_id", RANK_ORDER)
+    return top_per_key(staged.where(F.col("member_id").isNotNull()), "member_id", descending(RANK_COLUMNS))
 
 
 def latest_valid_record(eligible_rows: DataFrame) -> DataFrame:
     """Each member's best eligible record (validate first, then rank)."""
-    return top_per_key(eligible_rows.where(F.col("member_id").isNotNull()), "member_id", RANK_ORDER)
+    return top_per_key(eligible_rows.where(F.col("member_id").isNotNull()), "member_id", descending(RANK_COLUMNS))

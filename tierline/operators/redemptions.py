@@ -184,23 +184,27 @@ COPY_ORDER = ("ingestion_ts", "source_file", "line_no", "pos")
 
 
 def first_copy_flag(rows: DataFrame) -> DataFrame:
-    """Adds ``is_first_copy``: true for the first copy of each non-NULL
-    txn_id under COPY_ORDER, NULL for rows without an id.
-
-    The first copy per id is found with a partial ``min`` aggregate (combined
-    map-side, so a hot id is cheap) and joined back only for rows that have an
-    id; rows without one bypass the join instead of landing in one partition.
+    """Adds ``is_first_copy``: true for exactly one row per non-NULL txn_id,
+    the first under COPY_ORDER; NULL for rows without an id.
+
+    The first key per id comes from a partial ``min`` aggregate (combined
+    map-side, so even a hot id costs one small row per task).  Rows after the
+    first key are duplicates without further work; only rows tied with it -
+    exact copies of one landed line, which are interchangeable - are numbered
+    with a window to keep one.  Rows without an id bypass the join instead of
+    landing in one shuffle partition.
     """
     key = F.struct(*[F.col(c) for c in COPY_ORDER])
     keyed = rows.where(F.col("txn_id").isNotNull()).withColumn("_copy_key", key)
     firsts = keyed.groupBy("txn_id").agg(F.min("_copy_key").alias("_first_key"))
-    flagged = (
-        keyed.join(firsts, "txn_id", "inner")
-        .withColumn("is_first_copy", F.col("_copy_key") == F.col("_first_key"))
-        .drop("_copy_key", "_first_key")
-    )
+    joined = keyed.join(firsts, "txn_id", "inner")
+    later = joined.where(F.col("_copy_key") > F.col("_first_key")).withColumn("is_first_copy", F.lit(False))
+    tied = joined.where(F.col("_copy_key") == F.col("_first_key"))
+    tie_rank = F.row_number().over(Window.partitionBy("txn_id").orderBy("_copy_key"))
+    tied = tied.withColumn("is_first_copy", tie_rank == 1)
     nulls = rows.where(F.col("txn_id").isNull()).withColumn("is_first_copy", F.lit(None).cast("boolean"))
-    return flagged.select(*rows.columns, "is_first_copy").unionByName(nulls)
+    cols = (*rows.columns, "is_first_copy")
+    return later.select(*cols).unionByName(tied.select(*cols)).unionByName(nulls.select(*cols))
 
 
 def redemption_rules(dim_member_known: Column) -> dict:
