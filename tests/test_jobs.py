@@ -204,3 +204,20 @@ def test_approx_redeeming_members_within_error(spark, sf001):
             assert got[k] == v
         else:
             assert abs(got[k] - v) <= 0.05 * v
+
+
+def test_daily_batch_rerun_leaves_tables_as_after_one_run(spark, sf001, some_batch):
+    from tierline.sinks.workspace import run_folder
+
+    inp = Inputs(spark, sf001)
+    root = run_folder(spark, "test_daily")
+    first = jobs.run_daily_batch(spark, inp, some_batch, root).collect()
+    layers = ["raw_landing", "stg_member", "member_rejects", "fact_redemption", "redemption_rejects"]
+    snap = {l: rows_of_spark(spark.read.parquet(f"{root}/{l}")) for l in layers}
+    dim1 = rows_of_spark(spark.read.parquet(jobs.VersionedTable(spark, f"{root}/dim_state").current_path()))
+    second = jobs.run_daily_batch(spark, inp, some_batch, root).collect()
+    assert first == second
+    assert first[0].asDict() == jobs.batch_metrics(spark, sf001, batch=some_batch).collect()[0].asDict()
+    for l in layers:
+        assert rows_of_spark(spark.read.parquet(f"{root}/{l}")) == snap[l], l
+    assert rows_of_spark(spark.read.parquet(jobs.VersionedTable(spark, f"{root}/dim_state").current_path())) == dim1

@@ -6,6 +6,7 @@ given, and returns what it wrote, read back, so the result proves the write.
 """
 
 import time
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -158,8 +159,6 @@ def warehouse_load(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, run_ts
     record into the current dimension, load partner transactions into the
     fact and expose enriched redemptions and one view per country.  Returns
     the new dimension."""
-    import uuid
-
     inp = _inputs(spark, folder, as_of, run_ts)
     root = run_folder(spark, "warehouse_load")
     db = f"tierline_{uuid.uuid4().hex[:12]}"
@@ -220,8 +219,6 @@ def land_raw_redemptions(spark: SparkSession, folder: str) -> DataFrame:
 
 def create_layer_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Create the six layer tables in a new folder and describe their columns."""
-    import uuid
-
     root = run_folder(spark, "layer_tables")
     return tables.create_layer_tables(spark, root, database=f"tierline_{uuid.uuid4().hex[:12]}")
 
@@ -310,9 +307,10 @@ def _count(df: DataFrame) -> int:
     return int(df.count())
 
 
-def batch_metrics_row(inp: Inputs, batch: str) -> dict:
-    """The audit figures of one batch, as plain numbers."""
-    staged = inp.staged().where(F.col("batch_id") == batch)
+def batch_metrics_row(inp: Inputs, batch: str, scratch: str) -> dict:
+    """The audit figures of one batch, as plain numbers.  The batch's staged
+    and fact rows are written once under ``scratch`` and counted from there."""
+    staged = writes.materialize(inp.staged().where(F.col("batch_id") == batch), f"{scratch}/stg_member")
     flags = quality.member_rules(inp.as_of)
     bad = F.greatest(*flags.values())
     miss = F.col("member_id").isNull() | F.col("member_name").isNull() | F.col("enrollment_date").isNull()
@@ -326,7 +324,7 @@ def batch_metrics_row(inp: Inputs, batch: str) -> dict:
     m["duplicate_member_ids"] = _count(
         staged.where(F.col("member_id").isNotNull()).groupBy("member_id").count().where("count > 1")
     )
-    fact = inp.fact().where(F.col("batch_id") == batch)
+    fact = writes.materialize(inp.fact().where(F.col("batch_id") == batch), f"{scratch}/fact_redemption")
     m["fact_rows"] = _count(fact)
     m["duplicate_txn_ids"] = _count(redemptions.duplicate_txns(fact))
     m["orphan_txns"] = _count(redemptions.orphans(fact, inp.current()))
@@ -344,7 +342,7 @@ def record_batch_metrics(spark: SparkSession, inp: Inputs, batch: str, metrics_p
     second (replacing that batch's earlier row), store its valid member counts
     per country, and return the audit row."""
     t0 = time.perf_counter()
-    m = batch_metrics_row(inp, batch)
+    m = batch_metrics_row(inp, batch, f"{metrics_path}/_scratch/{batch}/{uuid.uuid4().hex}")
     seconds = time.perf_counter() - t0
     row = [batch] + [m[c] for c in METRIC_COLUMNS[1:]]
     schema = ", ".join(f"{c} {'string' if c == 'batch_id' else 'bigint'}" for c in METRIC_COLUMNS)
@@ -377,11 +375,22 @@ def batch_metrics(spark: SparkSession, folder: str, batch: str = "20240315", as_
     return record_batch_metrics(spark, inp, batch, run_folder(spark, "batch_metrics"))
 
 
-def quality_suite(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def quality_suite(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     """The nine read-only checks; listing checks store their offending rows,
-    and each check reports its violation count."""
-    inp = _inputs(spark, folder, as_of)
-    staged, fact = inp.staged(), inp.fact()
+    and each check reports its violation count.
+
+    Staging, the fact and the current dimension are written once under the
+    run folder and every check reads them, instead of each check recomputing
+    them from the landed files.
+    """
+    inp = _inputs(spark, folder, as_of, run_ts)
+    out = run_folder(spark, "quality_suite")
+    staged = writes.materialize(inp.staged(), f"{out}/stg_member")
+    fact = writes.materialize(inp.fact(), f"{out}/fact_redemption")
+    latest = ranking.latest_valid_record(quality.eligible(staged, as_of))
+    current = writes.materialize(
+        dimension.upsert(inp.table("member_current"), latest, run_ts), f"{out}/dim_member_current"
+    )
     listing = {
         "duplicate_members": quality.duplicate_members(staged),
         "invalid_tier": quality.check_invalid_tier(staged),
@@ -389,16 +398,14 @@ def quality_suite(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> Data
         "future_dob": quality.check_future_dob(staged, as_of),
         "duplicate_txns": redemptions.duplicate_txns(fact),
         "negative_miles": redemptions.negative_miles(fact),
-        "orphan_redemptions": redemptions.orphans(fact, inp.current()),
+        "orphan_redemptions": redemptions.orphans(fact, current),
         "unknown_statuses": redemptions.unknown_statuses(fact),
     }
-    out = run_folder(spark, "quality_suite")
     parts = [quality.missing_mandatory(staged).select(
         F.lit("missing_mandatory").alias("check_name"), F.col("missing_mandatory").alias("violations")
     )]
     for name, rows in listing.items():
-        rows.write.mode("overwrite").parquet(f"{out}/{name}")
-        stored = spark.read.parquet(f"{out}/{name}")
+        stored = writes.materialize(rows, f"{out}/checks/{name}")
         parts.append(stored.agg(F.count(F.lit(1)).alias("violations")).select(
             F.lit(name).alias("check_name"), "violations"
         ))
@@ -531,3 +538,62 @@ def daily_upsert_replay(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -
     batches = sorted(r[0] for r in eligible.select("batch_id").distinct().collect())
     state = dimension.state_from_current(inp.table("member_current"))
     return replay_batches(spark, state, eligible, batches, as_of)
+
+
+# -- one day end to end ------------------------------------------------------------
+
+def run_daily_batch(spark: SparkSession, inp: Inputs, batch: str, root: str) -> DataFrame:
+    """Run one batch over both feeds into the layers under ``root``.
+
+    Lands the batch's raw member records and partner lines, stages and flags
+    its member rows (rejects to the quarantine), merges its latest valid
+    records into the dimension state with the recency guard, loads its fact
+    rows, quarantines its bad redemption rows and stores its audit row.
+    Every layer write replaces exactly the batch's partition and the merge is
+    idempotent, so running the same batch again leaves every table as after
+    one run.  Returns the audit row.
+    """
+    as_of, run_ts = inp.as_of, inp.run_ts
+    raw_members = []
+    for name, layout in LAYOUTS.items():
+        t = inp.table(f"members_{name}").where(F.col("load_batch_id") == batch)
+        raw_members.append(t.select(
+            "source_file", F.lit(name).alias("layout"), "line_no", raw_record(layout).alias("raw_record"),
+            "ingestion_ts", "load_batch_id",
+        ))
+    lines = inp.table("redemption_json").where(folder_batch("source_file") == batch).select(
+        "source_file", F.lit("partner_api").alias("layout"), "line_no", F.col("value").alias("raw_record"),
+        "ingestion_ts", folder_batch("source_file").alias("load_batch_id"),
+    )
+    landed = reduce(DataFrame.unionByName, raw_members).unionByName(lines)
+    writes.replace_partition(landed, f"{root}/raw_landing", "load_batch_id", batch)
+
+    staged = staging.stage_all(
+        {n: inp.table(f"members_{n}").where(F.col("load_batch_id") == batch) for n in LAYOUTS}, as_of, keep_raw=True
+    )
+    flagged = writes.materialize(quality.with_flags(staged, as_of), f"{root}/_scratch/{batch}/{uuid.uuid4().hex}")
+    writes.replace_partition(flagged.drop("raw_record", *MEMBER_FLAGS), f"{root}/stg_member", "batch_id", batch)
+    writes.replace_partition(quarantine_rows(flagged, run_ts), f"{root}/member_rejects", "batch_id", batch)
+
+    state = VersionedTable(spark, f"{root}/dim_state")
+    previous = state.read() if state.current_path() else dimension.state_from_current(inp.table("member_current"))
+    cands = dimension.candidates_from_staged(flagged.where(~quality.any_flag()))
+    state.publish(dimension.merge_guarded(previous, cands))
+    dim = state.read()
+
+    fact = inp.fact().where(F.col("batch_id") == batch)
+    writes.replace_partition(fact, f"{root}/fact_redemption", "batch_id", batch)
+    flat = redemptions.flatten_outer(inp.table("redemption_docs").where(F.col("load_batch_id") == batch))
+    rejects = redemptions.quarantine(flat, dim).where(F.col("rejection_reason").isNotNull()).select(
+        "member_id", "txn_id", "rejection_reason", F.lit(run_ts).cast("timestamp_ntz").alias("rejected_ts"),
+        "source_file", "line_no", "batch_id",
+    )
+    writes.replace_partition(rejects, f"{root}/redemption_rejects", "batch_id", batch)
+    return record_batch_metrics(spark, inp, batch, f"{root}/metrics")
+
+
+def daily_batch_run(spark: SparkSession, folder: str, batch: str = "20240315", as_of=DEFAULT_AS_OF,
+                    run_ts=DEFAULT_RUN_TS) -> DataFrame:
+    """One day's batch end to end; returns its audit row."""
+    inp = _inputs(spark, folder, as_of, run_ts)
+    return run_daily_batch(spark, inp, batch, run_folder(spark, "daily_batch_run"))

@@ -58,3 +58,15 @@ def read_partitioned(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a partitioned dataset with a supplied schema, so partition values
     such as ``batch_id=20240101`` keep their declared type."""
     return spark.read.schema(schema).parquet(path)
+
+
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` once to ``path`` and return it read back.
+
+    Used where several actions consume the same intermediate result (staging,
+    the fact): they then read the written table instead of recomputing its
+    whole lineage, and the lineage is cut, so a lost executor costs a re-read
+    rather than a recomputation from the landed files.
+    """
+    df.write.mode("error").parquet(path)
+    return df.sparkSession.read.parquet(path)
