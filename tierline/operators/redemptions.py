@@ -8,7 +8,7 @@ schemaless through Spark's VARIANT type.  Flattening is a narrow generator
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierline.functions.codes import REDEMPTION_RULES, STATUSES
@@ -193,19 +193,24 @@ def first_copy_flag(rows: DataFrame) -> DataFrame:
 
     The first key per id comes from a partial ``min`` aggregate (combined
     map-side, so even a hot id costs one small row per task).  Rows after the
-    first key are duplicates without further work; only rows tied with it -
-    exact copies of one landed line, which are interchangeable - are numbered
-    with a window to keep one.  Rows without an id bypass the join instead of
-    landing in one shuffle partition.
+    first key are duplicates without further work.  Rows tied with it are
+    exact copies of one landed element (same file, line and position), so
+    they are collapsed with a count - again a partial aggregate - and
+    regenerated as one first copy plus ``count - 1`` duplicates.  No step
+    sends all rows of one id to one task.  Rows without an id bypass the join
+    instead of landing in one shuffle partition.
     """
     key = F.struct(*[F.col(c) for c in COPY_ORDER])
     keyed = rows.where(F.col("txn_id").isNotNull()).withColumn("_copy_key", key)
     firsts = keyed.groupBy("txn_id").agg(F.min("_copy_key").alias("_first_key"))
     joined = keyed.join(firsts, "txn_id", "inner")
     later = joined.where(F.col("_copy_key") > F.col("_first_key")).withColumn("is_first_copy", F.lit(False))
-    tied = joined.where(F.col("_copy_key") == F.col("_first_key"))
-    tie_rank = F.row_number().over(Window.partitionBy("txn_id").orderBy("_copy_key"))
-    tied = tied.withColumn("is_first_copy", tie_rank == 1)
+    tied = (
+        joined.where(F.col("_copy_key") == F.col("_first_key"))
+        .groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies"))
+        .select(*rows.columns, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"))
+        .withColumn("is_first_copy", F.col("_copy") == 1)
+    )
     nulls = rows.where(F.col("txn_id").isNull()).withColumn("is_first_copy", F.lit(None).cast("boolean"))
     cols = (*rows.columns, "is_first_copy")
     return later.select(*cols).unionByName(tied.select(*cols)).unionByName(nulls.select(*cols))

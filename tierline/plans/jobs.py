@@ -115,9 +115,10 @@ def all_countries_member_load(spark: SparkSession, folder: str, as_of=DEFAULT_AS
     plus each member's latest valid record; valid members are written as a
     snapshot by country and rejects to the quarantine by batch."""
     inp = _inputs(spark, folder, as_of, run_ts)
-    staged = staging.stage_all(inp.member_tables(), as_of, keep_raw=True)
-    valid, rejected = split_member_load(staged, as_of)
     out = run_folder(spark, "all_countries_member_load")
+    # Staging feeds three outputs, so it is written once and read back.
+    staged = writes.materialize(staging.stage_all(inp.member_tables(), as_of, keep_raw=True), f"{out}/stg_member")
+    valid, rejected = split_member_load(staged, as_of)
     cols = ("layout", *MEMBER_LOAD_COLUMNS)
     writes.write_snapshot(valid.select(*cols), f"{out}/members_by_country", "country")
     writes.replace_partitions(quarantine_rows(quality.with_flags(staged, as_of), run_ts), f"{out}/quarantine", "batch_id")
