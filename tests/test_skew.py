@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tierline.operators.skew import hot_keys, join_splitting_hot_keys
+from tierline.operators.skew import hot_keys, join_spreading_hot_keys
 from tests.compare import rows_of_spark
 
 
@@ -24,12 +24,12 @@ def skewed(spark):
 
 def test_hot_keys_found(skewed):
     left, _ = skewed
-    assert hot_keys(left, "key") == ["hot"]
+    assert list(hot_keys(left, "key")) == ["hot"]
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_split_join_equals_plain_join(skewed, how):
     left, right = skewed
-    got = join_splitting_hot_keys(left, right, "key", how)
+    got = join_spreading_hot_keys(left, right, "key", how)
     want = left.join(right, "key", how)
     assert rows_of_spark(got.select(*want.columns)) == rows_of_spark(want)

@@ -15,7 +15,7 @@ from tierline.functions.codes import REDEMPTION_RULES, STATUSES
 from tierline.functions.dates import compact_ymd_date
 from tierline.functions.derive import folder_batch
 from tierline.functions.text import blank_to_null, clean_code
-from tierline.operators.skew import join_splitting_hot_keys
+from tierline.operators.skew import join_spreading_hot_keys
 
 # Flattened transaction columns, in order.
 TXN_COLUMNS = ("member_id", "feed_date", "txn_id", "txn_date", "partner", "miles_redeemed", "status")
@@ -142,13 +142,13 @@ def enrich(fact: DataFrame, dim: DataFrame, hot=None) -> DataFrame:
     The fact is skewed on member_id (one pooled account can carry a large
     share of rows); the dimension has one row per member.  NULL ids cannot
     match, so they are removed before the join instead of being shuffled into
-    one partition, and hot ids join a broadcast of their few dimension rows
+    one partition, and hot ids are salted over several tasks
     (see ``tierline.operators.skew``).
     """
     members = dim.select("member_id", "member_name", "country", "tier_code")
     keyed = fact.where(F.col("member_id").isNotNull())
     return (
-        join_splitting_hot_keys(keyed, members, "member_id", "inner", hot)
+        join_spreading_hot_keys(keyed, members, "member_id", "inner", hot)
         .select("member_id", "member_name", "country", "tier_code",
                 "txn_id", "txn_date", "partner", "miles_redeemed", "status")
     )
@@ -158,9 +158,9 @@ def orphans(fact: DataFrame, dim: DataFrame, hot=None) -> DataFrame:
     """Fact rows whose member is NULL or not in the dimension.
 
     NULL ids are orphans by definition and are taken without a join; the rest
-    go through an anti join with hot ids split off, so neither NULL keys nor a
+    go through an anti join with hot ids salted, so neither NULL keys nor a
     pooled account pile up in one shuffle partition."""
-    keyed = join_splitting_hot_keys(
+    keyed = join_spreading_hot_keys(
         fact.where(F.col("member_id").isNotNull()), dim.select("member_id"), "member_id", "left_anti", hot
     )
     return fact.where(F.col("member_id").isNull()).unionByName(keyed.select(*fact.columns))
@@ -237,7 +237,7 @@ def quarantine(flat: DataFrame, dim: DataFrame) -> DataFrame:
     in rule order, comma-separated; NULL when accepted."""
     with_first = first_copy_flag(flat)
     known = dim.select("member_id").withColumn("_known", F.lit(True))
-    keyed = join_splitting_hot_keys(with_first.where(F.col("member_id").isNotNull()), known, "member_id", "left")
+    keyed = join_spreading_hot_keys(with_first.where(F.col("member_id").isNotNull()), known, "member_id", "left")
     nulls = with_first.where(F.col("member_id").isNull()).withColumn("_known", F.lit(None).cast("boolean"))
     both = keyed.select(*with_first.columns, "_known").unionByName(nulls)
     rules = redemption_rules(F.coalesce(F.col("_known"), F.lit(False)))

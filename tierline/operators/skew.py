@@ -1,41 +1,55 @@
-"""Joins that split hot keys off before shuffling.
+"""Joins that spread hot keys over many tasks.
 
 The redemption fact is skewed on member_id: a pooled corporate account can
 carry a large share of all rows, and a plain shuffle join would send all of
 them to one task.  Hot keys are found in one bounded-memory pass with a
-frequent-items sketch; there are at most ``2 / min_share`` of them, so their
-rows of the (one row per key) right side are few and broadcasting them is
-safe.  Hot rows of the left side join that broadcast copy where they are,
-without a shuffle; all other rows take the ordinary shuffle join.  Rows with
-a NULL key are never hot and keep their join semantics.
+frequent-items sketch; there are at most ``2 / min_share`` of them.  Each hot
+key gets ``ceil(share * partitions)`` salt values: its left rows are spread
+over them by a hash of the row, and its single right row is repeated once
+per salt value.  The join on (key, salt) then gives every task about
+``rows / partitions`` rows however hot a key is, reads each side once, and
+repeats at most ``partitions`` right rows per hot key.  Other keys, and NULL
+keys, take salt 0 and keep their ordinary join semantics.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def hot_keys(df: DataFrame, key: str, min_share: float = 0.01, tracked: int = 10000) -> list:
-    """Keys holding about ``min_share`` of the rows or more (a bounded list)."""
+def hot_keys(df: DataFrame, key: str, min_share: float = 0.01, tracked: int = 10000) -> dict:
+    """Keys holding about ``min_share`` of the rows or more, with their
+    estimated share (a bounded dict)."""
     k = int(round(2 / min_share))
     one = df.where(F.col(key).isNotNull()).agg(
         F.expr(f"approx_top_k(`{key}`, {k}, {tracked})").alias("top"), F.count(F.lit(1)).alias("n")
     ).collect()[0]
     if not one["top"] or not one["n"]:
-        return []
-    floor = one["n"] * min_share * 0.75
-    return sorted(t["item"] for t in one["top"] if t["item"] is not None and t["count"] >= floor)
+        return {}
+    n = one["n"]
+    return {
+        t["item"]: t["count"] / n
+        for t in one["top"]
+        if t["item"] is not None and t["count"] >= n * min_share * 0.75
+    }
 
 
-def join_splitting_hot_keys(left: DataFrame, right: DataFrame, key: str, how: str, hot=None,
-                            min_share: float = 0.01) -> DataFrame:
+def join_spreading_hot_keys(left: DataFrame, right: DataFrame, key: str, how: str, hot=None,
+                            min_share: float = 0.01, partitions: int = None) -> DataFrame:
     """``left.join(right, key, how)`` for a ``right`` with one row per key,
-    with hot keys of ``left`` joined against a broadcast of their few right
-    rows.  ``how`` is inner, left, left_semi or left_anti."""
-    hot = hot_keys(left, key, min_share) if hot is None else list(hot)
+    with hot keys of ``left`` salted over several tasks.  ``how`` is inner,
+    left, left_semi or left_anti."""
+    hot = hot_keys(left, key, min_share) if hot is None else dict(hot)
     if not hot:
         return left.join(right, key, how)
-    is_hot = F.coalesce(F.col(key).isin(*hot), F.lit(False))
-    hot_right = right.where(F.col(key).isin(*hot))
-    hot_part = left.where(is_hot).join(F.broadcast(hot_right), key, how)
-    cold_part = left.where(~is_hot).join(right.where(~F.col(key).isin(*hot)), key, how)
-    return hot_part.unionByName(cold_part)
+    if partitions is None:
+        partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = {k: max(1, math.ceil(share * partitions)) for k, share in hot.items()}
+    lookup = F.create_map(*[x for k, s in sorted(salts.items()) for x in (F.lit(k), F.lit(s))])
+    n_left = F.element_at(lookup, F.col(key))
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), n_left)
+    salted_left = left.withColumn("_salt", F.coalesce(spread, F.lit(0)).cast("int"))
+    n_right = F.coalesce(F.element_at(lookup, F.col(key)), F.lit(1))
+    salted_right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), (n_right - 1).cast("int"))))
+    return salted_left.join(salted_right, [key, "_salt"], how).drop("_salt")
