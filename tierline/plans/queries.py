@@ -355,3 +355,37 @@ def approx_member_key_skew(spark: SparkSession, folder: str) -> DataFrame:
 def approx_redeeming_members(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     inp = _inputs(spark, folder, as_of)
     return sketches.approx_redeeming_members(inp.current(), inp.fact())
+
+
+# -- further reports ----------------------------------------------------------------
+
+def member_tier_changes(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Members whose latest valid record carries another tier than the stored
+    dimension (NULL is a value of its own): old and new tier, for reporting
+    upgrades and downgrades."""
+    inp = _inputs(spark, folder, as_of)
+    old = inp.table("member_current").select("member_id", F.col("tier_code").alias("old_tier"))
+    new = inp.latest_valid().select(
+        "member_id", F.col("tier_code").alias("new_tier"), F.col("layout").alias("new_layout"),
+        F.col("enrollment_date").alias("new_enrollment_date"),
+    )
+    return old.join(new, "member_id").where(~F.col("old_tier").eqNullSafe(F.col("new_tier")))
+
+
+def redemptions_by_partner_month(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Accepted redemption transactions per partner and transaction month:
+    transactions, distinct members and miles.  Partners are compared trimmed
+    and upper-cased (blank as NULL); rows without a transaction date form a
+    NULL month."""
+    inp = _inputs(spark, folder, as_of)
+    accepted = redemptions.quarantine(inp.flat_docs(), inp.current()).where(F.col("rejection_reason").isNull())
+    keyed = accepted.select(
+        clean_code("partner").alias("partner"),
+        F.trunc("txn_date", "month").alias("txn_month"),
+        "member_id", "miles_redeemed",
+    )
+    return keyed.groupBy("partner", "txn_month").agg(
+        F.count(F.lit(1)).alias("txns"),
+        F.count_distinct("member_id").alias("members"),
+        F.sum("miles_redeemed").cast("bigint").alias("total_miles"),
+    )

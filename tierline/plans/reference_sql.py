@@ -446,3 +446,15 @@ SELECT f.source_file, regexp_extract(f.source_file, 'landing/([^/]+)/', 1) AS fe
        regexp_extract(f.source_file, '/([0-9]{8})/', 1) AS batch_id, l.status AS last_status, f.rows
 FROM files f LEFT JOIN last l USING (source_file)
 WHERE f.source_file NOT IN (SELECT source_file FROM load_log WHERE status = 'SUCCEEDED')"""
+
+MEMBER_TIER_CHANGES_SQL = f"""
+SELECT c.member_id, c.tier_code AS old_tier, v.tier_code AS new_tier, v.layout AS new_layout,
+       v.enrollment_date AS new_enrollment_date
+FROM member_current c JOIN ({LATEST_VALID_RECORD_SQL}) v ON c.member_id = v.member_id
+WHERE c.tier_code IS DISTINCT FROM v.tier_code"""
+
+REDEMPTIONS_BY_PARTNER_MONTH_SQL = f"""
+SELECT {_code('partner')} AS partner, date_trunc('month', txn_date)::DATE AS txn_month, count(*) AS txns,
+       count(DISTINCT member_id) AS members, CAST(sum(miles_redeemed) AS BIGINT) AS total_miles
+FROM ({QUARANTINE_REDEMPTIONS_SQL}) WHERE rejection_reason IS NULL
+GROUP BY ALL"""
