@@ -161,6 +161,7 @@ def normalize(df: DataFrame, layout: Layout, batch_col: str = "load_batch_id", k
     ``keep_raw`` the source row's text is kept as a JSON object in
     ``raw_record`` (for quarantine and raw landing).
     """
+    check_columns(df, layout)
     out = [F.lit(layout.name).alias("layout")]
     for name in CANONICAL:
         if name in layout.mapping:
@@ -182,6 +183,14 @@ def normalize(df: DataFrame, layout: Layout, batch_col: str = "load_batch_id", k
     return df.select(*out)
 
 
+def check_columns(df: DataFrame, layout: Layout) -> None:
+    """Refuse a landed table that lacks any of the layout's columns, so a
+    foreign layout is never bound to the wrong columns."""
+    missing = [c for c in layout.columns if c not in df.columns]
+    if missing:
+        raise ValueError(f"table does not have the {layout.name} layout: missing columns {missing}")
+
+
 def raw_record(layout: Layout) -> Column:
     """The layout's columns with their text exactly as given, as a JSON object
     (NULL becomes JSON null)."""

@@ -17,6 +17,9 @@ from tierline.operators import dimension, quality, ranking, redemptions, reports
 from tierline.operators.layouts import LAYOUTS, normalize
 from tierline.plans.incremental import pending_feed_files
 from tierline.plans.inputs import DEFAULT_AS_OF, DEFAULT_RUN_TS, Inputs
+from tierline.sinks import writes
+from tierline.sinks.versioned import VersionedTable
+from tierline.sinks.workspace import run_folder
 
 ROW_ID = ("layout", "source_file", "line_no", "ingestion_ts")
 
@@ -193,16 +196,25 @@ def reject_reason_counts(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF)
 
 
 def quarantine_members(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, run_ts=DEFAULT_RUN_TS) -> DataFrame:
-    """Every rejected staged row with its reasons and raw payload."""
+    """Every rejected staged row with its reasons and raw payload, written to
+    a quarantine table partitioned by batch (replacing only the batches in
+    the run) and returned read back."""
     inp = _inputs(spark, folder, as_of, run_ts)
     staged = staging.stage_all(inp.member_tables(), as_of, keep_raw=True)
     flagged = quality.with_flags(staged, as_of)
-    return flagged.where(quality.any_flag()).select(
+    rejects = flagged.where(quality.any_flag()).select(
         *ROW_ID, "batch_id", "member_id",
         quality.reasons().alias("rejection_reason"),
         F.col("raw_record").alias("raw_payload"),
         F.lit(run_ts).cast("timestamp_ntz").alias("rejected_ts"),
     )
+    out = f"{run_folder(spark, 'quarantine_members')}/member_rejects"
+    writes.replace_partitions(rejects, out, "batch_id")
+    back = spark.read.schema(
+        "layout string, source_file string, line_no bigint, ingestion_ts timestamp_ntz, member_id string, "
+        "rejection_reason string, raw_payload string, rejected_ts timestamp_ntz, batch_id string"
+    ).parquet(out)
+    return back.select(*ROW_ID, "batch_id", "member_id", "rejection_reason", "raw_payload", "rejected_ts")
 
 
 # -- ranking and the dimension ----------------------------------------------------
@@ -224,7 +236,12 @@ def current_members_rank_first(spark: SparkSession, folder: str, as_of=DEFAULT_A
 
 
 def upsert_current_members(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, run_ts=DEFAULT_RUN_TS) -> DataFrame:
-    return _inputs(spark, folder, as_of, run_ts).current()
+    """The merged dimension, published as a new version (readers switch to it
+    only after the write succeeded) and returned read back."""
+    dim = _inputs(spark, folder, as_of, run_ts).current()
+    store = VersionedTable(spark, f"{run_folder(spark, 'upsert_current_members')}/dim_member_current")
+    store.publish(dim)
+    return store.read().select(*dimension.DIM_COLUMNS)
 
 
 def rebuild_current_members(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -291,10 +308,29 @@ def enrich_redemptions(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) ->
     return redemptions.enrich(inp.fact(), inp.current())
 
 
-def quarantine_redemptions(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    inp = _inputs(spark, folder, as_of)
-    q = redemptions.quarantine(inp.flat_docs(), inp.current())
-    return q.select(*redemptions.TXN_COLUMNS, "source_file", "line_no", "ingestion_ts", "rejection_reason")
+def quarantine_redemptions(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, run_ts=DEFAULT_RUN_TS) -> DataFrame:
+    """Every flattened transaction accepted or rejected with all broken rules.
+    Accepted rows are written to the fact (by feed date), rejected rows with
+    their reason and rejection time to a reject table (by batch); both are
+    returned read back."""
+    inp = _inputs(spark, folder, as_of, run_ts)
+    out = run_folder(spark, "quarantine_redemptions")
+    cols = (*redemptions.TXN_COLUMNS, "source_file", "line_no", "ingestion_ts", "rejection_reason")
+    judged = writes.materialize(
+        redemptions.quarantine(inp.flat_docs(), inp.current()).select(*cols, "batch_id"), f"{out}/_judged"
+    )
+    accepted = judged.where(F.col("rejection_reason").isNull())
+    writes.replace_partitions(accepted.drop("rejection_reason", "batch_id"), f"{out}/fact_redemption", "feed_date")
+    rejected = judged.where(F.col("rejection_reason").isNotNull()).withColumn(
+        "rejected_ts", F.lit(run_ts).cast("timestamp_ntz")
+    )
+    writes.replace_partitions(rejected, f"{out}/redemption_rejects", "batch_id")
+    fact = spark.read.schema(
+        "member_id string, txn_id string, txn_date date, partner string, miles_redeemed bigint, status string, "
+        "source_file string, line_no bigint, ingestion_ts timestamp_ntz, feed_date date"
+    ).parquet(f"{out}/fact_redemption").withColumn("rejection_reason", F.lit(None).cast("string"))
+    rejects = spark.read.parquet(f"{out}/redemption_rejects")
+    return fact.select(*cols).unionByName(rejects.select(*cols))
 
 
 def redemption_reject_counts(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:

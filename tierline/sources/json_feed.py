@@ -14,7 +14,9 @@ from tierline.operators.redemptions import DOC_SCHEMA
 def read_redemption_files(spark: SparkSession, path: str, multiline: bool = False):
     """(documents, corrupt) from JSON files under ``path``.
 
-    ``documents`` has member_id, feed_date, redemptions and source_file;
+    ``documents`` has member_id, feed_date, redemptions, source_file,
+    line_no (NULL: a split JSON-lines file gives no line positions) and
+    ingestion_ts (the file's modification time, when it landed);
     ``corrupt`` has source_file and corrupt_record for unreadable records.
     """
     schema = f"{DOC_SCHEMA}, corrupt_record string"
@@ -24,7 +26,12 @@ def read_redemption_files(spark: SparkSession, path: str, multiline: bool = Fals
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", "corrupt_record")
         .json(path)
-        .select("*", F.col("_metadata.file_path").alias("source_file"))
+        .select(
+            "*",
+            F.col("_metadata.file_path").alias("source_file"),
+            F.lit(None).cast("bigint").alias("line_no"),
+            F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("ingestion_ts"),
+        )
     )
     # Spark refuses queries over only the corrupt column of a raw JSON scan;
     # caching is its documented way around, a reliable checkpoint avoids it too.
