@@ -221,3 +221,23 @@ def test_daily_batch_rerun_leaves_tables_as_after_one_run(spark, sf001, some_bat
     for l in layers:
         assert rows_of_spark(spark.read.parquet(f"{root}/{l}")) == snap[l], l
     assert rows_of_spark(spark.read.parquet(jobs.VersionedTable(spark, f"{root}/dim_state").current_path())) == dim1
+
+
+def test_quarantine_members_rows_and_payloads(spark, sf001):
+    out = Q.quarantine_members(spark, sf001)
+    rejected = Q.split_valid_rejected(spark, sf001).where(F.col("side") == "rejected")
+    assert out.count() == rejected.count()
+    assert out.where(F.col("rejection_reason").isNull() | F.col("raw_payload").isNull()).count() == 0
+    aus = out.where(F.col("layout") == "aus").select(
+        "source_file", "line_no", F.from_json("raw_payload", "id string, enrollment_date string").alias("r")
+    ).select("source_file", "line_no", "r.id", "r.enrollment_date")
+    table = spark.read.parquet(f"{sf001}/members_aus.parquet").select("source_file", "line_no", "id", "enrollment_date")
+    assert aus.exceptAll(table).count() == 0
+
+
+def test_quarantine_redemptions_writes_both_sides(spark, sf001):
+    got = Q.quarantine_redemptions(spark, sf001)
+    assert got.count() == Q.flatten_redemptions_outer(spark, sf001).count()
+    reasons = {r[0] for r in got.select(F.explode(F.split("rejection_reason", ","))).collect()}
+    assert reasons <= {"missing_txn_id", "missing_member_id", "missing_feed_date", "invalid_miles", "bad_status",
+                       "orphan_member", "duplicate_txn_id"}
