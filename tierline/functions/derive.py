@@ -60,3 +60,11 @@ def folder_batch(path_col) -> Column:
 def folder_feed(path_col) -> Column:
     """The feed name: the folder right after ``landing/`` in a landed file path."""
     return F.nullif(F.regexp_extract(_col(path_col), r"landing/([^/]+)/", 1), F.lit(""))
+
+
+def ts_literal(ts) -> Column:
+    """A zone-less timestamp literal with exactly the given wall time."""
+    if isinstance(ts, Column):
+        return ts.cast("timestamp_ntz")
+    text = ts.isoformat(sep=" ") if isinstance(ts, _dt.datetime) else str(ts)
+    return F.lit(text).cast("timestamp_ntz")

@@ -18,7 +18,7 @@ Two forms are offered:
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierline.functions.derive import age_at, stale_at
+from tierline.functions.derive import age_at, stale_at, ts_literal
 from tierline.operators.ranking import descending, top_per_key
 
 # Attributes a merge copies from the winning record, in table order.
@@ -55,7 +55,7 @@ def upsert(current: DataFrame, source: DataFrame, run_ts) -> DataFrame:
     the dimension are returned unchanged; nothing is deleted.
     """
     src = source.select(
-        "member_id", *ATTRIBUTES, F.lit(run_ts).cast("timestamp_ntz").alias("updated_ts"), F.lit(True).alias("_hit")
+        "member_id", *ATTRIBUTES, ts_literal(run_ts).alias("updated_ts"), F.lit(True).alias("_hit")
     )
     tgt = current.select(*DIM_COLUMNS)
     joined = tgt.alias("t").join(src.alias("s"), on="member_id", how="full")

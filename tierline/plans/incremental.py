@@ -24,7 +24,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tierline.functions.derive import folder_batch, folder_feed
+from tierline.functions.derive import folder_batch, folder_feed, ts_literal
 from tierline.operators import dimension, quality, ranking, redemptions, staging
 from tierline.plans.inputs import DEFAULT_AS_OF, DEFAULT_RUN_TS, Inputs
 from tierline.sinks.versioned import VersionedTable
@@ -107,7 +107,7 @@ class Ledger:
         recorded id; numbering the run's files is a window over the file list,
         which is bounded by the number of files, not rows."""
         base = self.attempts().agg(F.max("attempt_id")).collect()[0][0] or 0
-        ts = F.lit(run_ts).cast("timestamp_ntz")
+        ts = ts_literal(run_ts)
         rows = files.select(
             (F.lit(base) + F.row_number().over(Window.orderBy("source_file"))).cast("bigint").alias("attempt_id"),
             "source_file", "feed", F.col("batch_id").alias("load_batch_id"), F.lit(status).alias("status"),

@@ -5,7 +5,6 @@ import datetime as _dt
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tierline.operators import dimension, quality, ranking, redemptions, staging
 from tierline.sources.landed import read_member_tables, read_table

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierline.functions.codes import MEMBER_FLAGS
-from tierline.functions.derive import folder_batch
+from tierline.functions.derive import folder_batch, ts_literal
 from tierline.operators import dimension, quality, ranking, redemptions, staging
 from tierline.operators.layouts import LAYOUTS, layout_for_country, raw_record
 from tierline.plans.inputs import DEFAULT_AS_OF, DEFAULT_RUN_TS, Inputs
@@ -106,7 +106,7 @@ def quarantine_rows(flagged: DataFrame, run_ts) -> DataFrame:
         "layout", "source_file", "line_no", "ingestion_ts", "batch_id", "member_id",
         quality.reasons().alias("rejection_reason"),
         F.col("raw_record").alias("raw_payload"),
-        F.lit(run_ts).cast("timestamp_ntz").alias("rejected_ts"),
+        ts_literal(run_ts).alias("rejected_ts"),
     )
 
 
@@ -172,7 +172,7 @@ def warehouse_load(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, run_ts
     store.publish(dim)
     current = store.read()
     fact = redemptions.flatten_variant(inp.table("redemption_json")).withColumn(
-        "ingestion_ts", F.lit(run_ts).cast("timestamp_ntz")
+        "ingestion_ts", ts_literal(run_ts)
     )
     fact.select(*tables.table_columns("fact_redemption")).write.insertInto(f"{db}.fact_redemption")
     redemptions.enrich(spark.table(f"{db}.fact_redemption"), current).createOrReplaceTempView(f"{db}_enriched")
@@ -219,9 +219,21 @@ def land_raw_redemptions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def create_layer_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """Create the six layer tables in a new folder and describe their columns."""
+    """Create the six layer tables in a new folder, land every member record
+    of the given tables into the raw landing table, and report each table's
+    columns, partition column and row count."""
     root = run_folder(spark, "layer_tables")
-    return tables.create_layer_tables(spark, root, database=f"tierline_{uuid.uuid4().hex[:12]}")
+    db = f"tierline_{uuid.uuid4().hex[:12]}"
+    columns = tables.create_layer_tables(spark, root, database=db)
+    landed = land_raw_members(spark, folder)
+    landed.select(*tables.table_columns("raw_landing")).write.insertInto(f"{db}.raw_landing")
+    counts = [(name, spark.table(f"{db}.{name}").count()) for name in tables.LAYER_TABLES]
+    sizes = spark.createDataFrame(counts, "table_name string, rows bigint")
+    summary = columns.groupBy("table_name").agg(
+        F.count(F.lit(1)).alias("columns"),
+        F.max(F.when(F.col("is_partition"), F.col("column_name"))).alias("partition_column"),
+    )
+    return summary.join(sizes, "table_name")
 
 
 def _staging_rows(inp: Inputs) -> DataFrame:
@@ -586,7 +598,7 @@ def run_daily_batch(spark: SparkSession, inp: Inputs, batch: str, root: str) ->
     writes.replace_partition(fact, f"{root}/fact_redemption", "batch_id", batch)
     flat = redemptions.flatten_outer(inp.table("redemption_docs").where(F.col("load_batch_id") == batch))
     rejects = redemptions.quarantine(flat, dim).where(F.col("rejection_reason").isNotNull()).select(
-        "member_id", "txn_id", "rejection_reason", F.lit(run_ts).cast("timestamp_ntz").alias("rejected_ts"),
+        "member_id", "txn_id", "rejection_reason", ts_literal(run_ts).alias("rejected_ts"),
         "source_file", "line_no", "batch_id",
     )
     writes.replace_partition(rejects, f"{root}/redemption_rejects", "batch_id", batch)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierline.functions.codes import MEMBER_FLAGS
-from tierline.functions.derive import age_at, batch_id_of, folder_batch, folder_feed, stale_at, stale_label
+from tierline.functions.derive import age_at, batch_id_of, stale_at, stale_label, ts_literal
 from tierline.functions.text import blank_to_null, clean_code
 from tierline.operators import dimension, quality, ranking, redemptions, reports, sketches, staging
 from tierline.operators.layouts import LAYOUTS, normalize
@@ -102,7 +102,7 @@ def audit_columns(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, run_ts=
     return usa.select(
         "source_file", "line_no", F.col("load_batch_id").alias("batch_id"),
         F.lit(batch_id_of(as_of)).alias("run_batch_id"),
-        F.lit(run_ts).cast("timestamp_ntz").alias("run_ts"),
+        ts_literal(run_ts).alias("run_ts"),
     )
 
 
@@ -206,7 +206,7 @@ def quarantine_members(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, ru
         *ROW_ID, "batch_id", "member_id",
         quality.reasons().alias("rejection_reason"),
         F.col("raw_record").alias("raw_payload"),
-        F.lit(run_ts).cast("timestamp_ntz").alias("rejected_ts"),
+        ts_literal(run_ts).alias("rejected_ts"),
     )
     out = f"{run_folder(spark, 'quarantine_members')}/member_rejects"
     writes.replace_partitions(rejects, out, "batch_id")
@@ -322,7 +322,7 @@ def quarantine_redemptions(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF
     accepted = judged.where(F.col("rejection_reason").isNull())
     writes.replace_partitions(accepted.drop("rejection_reason", "batch_id"), f"{out}/fact_redemption", "feed_date")
     rejected = judged.where(F.col("rejection_reason").isNotNull()).withColumn(
-        "rejected_ts", F.lit(run_ts).cast("timestamp_ntz")
+        "rejected_ts", ts_literal(run_ts)
     )
     writes.replace_partitions(rejected, f"{out}/redemption_rejects", "batch_id")
     fact = spark.read.schema(
