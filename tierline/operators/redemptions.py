@@ -196,14 +196,15 @@ def first_copy_flag(rows: DataFrame) -> DataFrame:
     first key are duplicates without further work.  Rows tied with it are
     exact copies of one landed element (same file, line and position), so
     they are collapsed with a count - again a partial aggregate - and
-    regenerated as one first copy plus ``count - 1`` duplicates.  No step
-    sends all rows of one id to one task.  Rows without an id bypass the join
+    regenerated as one first copy plus ``count - 1`` duplicates.  Joining
+    the first key back salts any hot id, so no step sends all rows of one id
+    to one task.  Rows without an id bypass the join
     instead of landing in one shuffle partition.
     """
     key = F.struct(*[F.col(c) for c in COPY_ORDER])
     keyed = rows.where(F.col("txn_id").isNotNull()).withColumn("_copy_key", key)
     firsts = keyed.groupBy("txn_id").agg(F.min("_copy_key").alias("_first_key"))
-    joined = keyed.join(firsts, "txn_id", "inner")
+    joined = join_spreading_hot_keys(keyed, firsts, "txn_id", "inner")
     later = joined.where(F.col("_copy_key") > F.col("_first_key")).withColumn("is_first_copy", F.lit(False))
     tied = (
         joined.where(F.col("_copy_key") == F.col("_first_key"))
