@@ -15,7 +15,7 @@ from tierline.functions.codes import REDEMPTION_RULES, STATUSES
 from tierline.functions.dates import compact_ymd_date
 from tierline.functions.derive import folder_batch
 from tierline.functions.text import blank_to_null, clean_code
-from tierline.operators.skew import join_spreading_hot_keys
+from tierline.operators.skew import hot_keys, join_spreading_hot_keys
 
 # Flattened transaction columns, in order.
 TXN_COLUMNS = ("member_id", "feed_date", "txn_id", "txn_date", "partner", "miles_redeemed", "status")
@@ -238,7 +238,11 @@ def quarantine(flat: DataFrame, dim: DataFrame) -> DataFrame:
     in rule order, comma-separated; NULL when accepted."""
     with_first = first_copy_flag(flat)
     known = dim.select("member_id").withColumn("_known", F.lit(True))
-    keyed = join_spreading_hot_keys(with_first.where(F.col("member_id").isNotNull()), known, "member_id", "left")
+    # Hot ids are read off the flattened input, a cheap scan, not the flagged rows.
+    hot = hot_keys(flat, "member_id")
+    keyed = join_spreading_hot_keys(
+        with_first.where(F.col("member_id").isNotNull()), known, "member_id", "left", hot
+    )
     nulls = with_first.where(F.col("member_id").isNull()).withColumn("_known", F.lit(None).cast("boolean"))
     both = keyed.select(*with_first.columns, "_known").unionByName(nulls)
     rules = redemption_rules(F.coalesce(F.col("_known"), F.lit(False)))

@@ -317,7 +317,7 @@ def quarantine_redemptions(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF
     out = run_folder(spark, "quarantine_redemptions")
     cols = (*redemptions.TXN_COLUMNS, "source_file", "line_no", "ingestion_ts", "rejection_reason")
     judged = writes.materialize(
-        redemptions.quarantine(inp.flat_docs(), inp.current()).select(*cols, "batch_id"), f"{out}/_judged"
+        redemptions.quarantine(_flat_once(inp, out), inp.current()).select(*cols, "batch_id"), f"{out}/_judged"
     )
     accepted = judged.where(F.col("rejection_reason").isNull())
     writes.replace_partitions(accepted.drop("rejection_reason", "batch_id"), f"{out}/fact_redemption", "feed_date")
@@ -333,9 +333,16 @@ def quarantine_redemptions(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF
     return fact.select(*cols).unionByName(rejects.select(*cols))
 
 
+def _flat_once(inp: Inputs, out: str) -> DataFrame:
+    """The flattened nested feed written once under ``out``: quarantine reads
+    it several times (hot-key sketches, first copies, the member join)."""
+    return writes.materialize(inp.flat_docs(), f"{out}/_flat")
+
+
 def redemption_reject_counts(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     inp = _inputs(spark, folder, as_of)
-    return redemptions.reason_counts(redemptions.quarantine(inp.flat_docs(), inp.current()))
+    flat = _flat_once(inp, run_folder(spark, "redemption_reject_counts"))
+    return redemptions.reason_counts(redemptions.quarantine(flat, inp.current()))
 
 
 def file_quality_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -414,7 +421,8 @@ def redemptions_by_partner_month(spark: SparkSession, folder: str, as_of=DEFAULT
     and upper-cased (blank as NULL); rows without a transaction date form a
     NULL month."""
     inp = _inputs(spark, folder, as_of)
-    accepted = redemptions.quarantine(inp.flat_docs(), inp.current()).where(F.col("rejection_reason").isNull())
+    flat = _flat_once(inp, run_folder(spark, "redemptions_by_partner_month"))
+    accepted = redemptions.quarantine(flat, inp.current()).where(F.col("rejection_reason").isNull())
     keyed = accepted.select(
         clean_code("partner").alias("partner"),
         F.trunc("txn_date", "month").alias("txn_month"),

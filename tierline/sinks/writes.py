@@ -24,17 +24,32 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def _cols(partition_by) -> list:
+    return [partition_by] if isinstance(partition_by, str) else list(partition_by)
+
+
+def rebalanced(df: DataFrame, partition_by) -> DataFrame:
+    """Group rows by the partition columns before a partitioned write.
+
+    Without it every task writes a file for every partition value it holds,
+    so tasks x values small files appear.  The ``rebalance`` hint shuffles by
+    the partition columns and lets adaptive execution split a value that is
+    too large for one task, so a hot value does not become one huge task.
+    """
+    return df.hint("rebalance", *_cols(partition_by))
+
+
 def write_snapshot(df: DataFrame, path: str, partition_by=None) -> None:
-    w = df.write.mode("overwrite")
     if partition_by:
-        w = w.partitionBy(*([partition_by] if isinstance(partition_by, str) else partition_by))
-    w.parquet(path)
+        rebalanced(df, partition_by).write.mode("overwrite").partitionBy(*_cols(partition_by)).parquet(path)
+    else:
+        df.write.mode("overwrite").parquet(path)
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by) -> None:
-    cols = [partition_by] if isinstance(partition_by, str) else list(partition_by)
+    cols = _cols(partition_by)
     (
-        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        rebalanced(df, cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy(*cols).parquet(path)
     )
 
@@ -48,10 +63,11 @@ def replace_partition(df: DataFrame, path: str, column: str, value) -> None:
 
 def append_by_name(df: DataFrame, path: str, columns, partition_by=None) -> None:
     """Append rows with the table's columns, matched by name, in table order."""
-    w = df.select(*columns).write.mode("append")
+    rows = df.select(*columns)
     if partition_by:
-        w = w.partitionBy(*([partition_by] if isinstance(partition_by, str) else partition_by))
-    w.parquet(path)
+        rebalanced(rows, partition_by).write.mode("append").partitionBy(*_cols(partition_by)).parquet(path)
+    else:
+        rows.write.mode("append").parquet(path)
 
 
 def read_partitioned(spark: SparkSession, path: str, schema) -> DataFrame:
