@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from tierline.sinks.writes import path_exists
 
 
+POINTER_SCHEMA = "seq long, path string, written string"
+
+
 class VersionedTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -29,7 +32,7 @@ class VersionedTable:
         if not path_exists(self.spark, self._pointers):
             return None
         rows = (
-            self.spark.read.json(self._pointers)
+            self.spark.read.schema(POINTER_SCHEMA).json(self._pointers)
             .orderBy(F.col("seq").desc(), F.col("path").desc()).limit(1).collect()
         )
         return rows[0]["path"] if rows else None
@@ -49,7 +52,7 @@ class VersionedTable:
             w = w.partitionBy(partition_by)
         w.parquet(path)
         pointer = self.spark.createDataFrame(
-            [(seq, path, _dt.datetime.now(_dt.timezone.utc).isoformat())], "seq long, path string, written string"
+            [(seq, path, _dt.datetime.now(_dt.timezone.utc).isoformat())], POINTER_SCHEMA
         )
         pointer.coalesce(1).write.mode("append").json(self._pointers)
         return path
@@ -57,5 +60,5 @@ class VersionedTable:
     def _next_seq(self) -> int:
         if not path_exists(self.spark, self._pointers):
             return 1
-        row = self.spark.read.json(self._pointers).agg(F.max("seq")).collect()[0][0]
+        row = self.spark.read.schema(POINTER_SCHEMA).json(self._pointers).agg(F.max("seq")).collect()[0][0]
         return int(row or 0) + 1
