@@ -130,7 +130,7 @@ def test_incremental_second_run_does_nothing(spark, sf001):
     ledger = incremental.Ledger(spark, f"{root}/load_log")
     ledger.seed(inp.table("load_log"))
     first = incremental.run_incremental(spark, inp, ledger, root)
-    same(first.select("source_file"), Q.pending_feed_files(spark, sf001).select("source_file"))
+    same(first.select("source_file"), incremental.pending_feed_files(spark, sf001).select("source_file"))
     assert incremental.run_incremental(spark, inp, ledger, root).count() == 0
 
 

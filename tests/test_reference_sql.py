@@ -6,6 +6,7 @@ import os
 import pytest
 
 from tierline.plans import queries as Q
+from tierline.plans.incremental import pending_feed_files
 from tierline.plans import reference_sql as R
 from tests.compare import assert_same, duck
 from tests.conftest import data_root
@@ -56,7 +57,7 @@ CASES = {
     "miles_by_country_tier": (Q.miles_by_country_tier, R.MILES_BY_COUNTRY_TIER_SQL),
     "stale_members_by_country": (Q.stale_members_by_country, R.STALE_MEMBERS_BY_COUNTRY_SQL),
     "member_key_skew": (Q.member_key_skew, R.MEMBER_KEY_SKEW_SQL),
-    "pending_feed_files": (Q.pending_feed_files, R.PENDING_FEED_FILES_SQL),
+    "pending_feed_files": (pending_feed_files, R.PENDING_FEED_FILES_SQL),
     "member_tier_changes": (Q.member_tier_changes, R.MEMBER_TIER_CHANGES_SQL),
     "redemptions_by_partner_month": (Q.redemptions_by_partner_month, R.REDEMPTIONS_BY_PARTNER_MONTH_SQL),
 }

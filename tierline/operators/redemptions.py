@@ -6,8 +6,6 @@ schemaless through Spark's VARIANT type.  Flattening is a narrow generator
 (``posexplode``), so it never shuffles, whatever the member skew.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -256,7 +254,3 @@ def reason_counts(quarantined: DataFrame) -> DataFrame:
         F.explode(F.split("rejection_reason", ",")).alias("reason")
     )
     return exploded.groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
-
-
-def _union_all(frames):
-    return reduce(lambda a, b: a.unionByName(b), frames)

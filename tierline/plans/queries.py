@@ -15,7 +15,6 @@ from tierline.functions.derive import age_at, batch_id_of, stale_at, stale_label
 from tierline.functions.text import blank_to_null, clean_code
 from tierline.operators import dimension, quality, ranking, redemptions, reports, sketches, staging
 from tierline.operators.layouts import LAYOUTS, normalize
-from tierline.plans.incremental import pending_feed_files
 from tierline.plans.inputs import DEFAULT_AS_OF, DEFAULT_RUN_TS, Inputs
 from tierline.sinks import writes
 from tierline.sinks.versioned import VersionedTable
@@ -369,9 +368,6 @@ def file_quality_metrics(spark: SparkSession, folder: str) -> DataFrame:
     ).withColumn("loaded_txns", F.col("txns") - F.col("txns_without_id"))
 
 
-__all__ = ["pending_feed_files"]
-
-
 # -- reports ----------------------------------------------------------------------
 
 def members_by_country(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:

@@ -56,9 +56,18 @@ def replace_partitions(df: DataFrame, path: str, partition_by) -> None:
 
 def replace_partition(df: DataFrame, path: str, column: str, value) -> None:
     """Replace the partition ``column=value`` with the rows of ``df`` for it,
-    emptying it when there are none."""
-    rows = df.where(F.col(column) == F.lit(value)).drop(column)
-    rows.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{column}={value}")
+    emptying it when there are none.
+
+    With rows, the write is a dynamic partition overwrite: files are staged
+    and swapped in when the job commits, so a job that fails half way (an
+    executor lost for good) leaves the previous partition intact.  Only an
+    empty corrected batch is written as an explicit empty partition.
+    """
+    rows = df.where(F.col(column) == F.lit(value))
+    if rows.isEmpty():
+        rows.drop(column).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{column}={value}")
+    else:
+        replace_partitions(rows, path, column)
 
 
 def append_by_name(df: DataFrame, path: str, columns, partition_by=None) -> None:
