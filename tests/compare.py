@@ -1,4 +1,4 @@
-"""Helpers to compare Spark results with DuckDB reference SQL."""
+"""Helpers to compare Spark results with DuckDB statements of the same result."""
 
 import datetime as dt
 import decimal
@@ -52,7 +52,7 @@ def assert_same(df, con, sql, ordered=False):
         extra = [r for r in got if r not in ws][:5]
         missing = [r for r in want if r not in gs][:5]
         raise AssertionError(
-            f"spark {len(got)} rows, reference {len(want)} rows\n extra: {extra}\n missing: {missing}"
+            f"spark {len(got)} rows, duckdb {len(want)} rows\n extra: {extra}\n missing: {missing}"
         )
     if ordered:
         assert [tuple(_norm(v) for v in r) for r in df.collect()] == [

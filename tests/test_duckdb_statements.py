@@ -1,4 +1,4 @@
-"""Every named query with a reference statement matches it at sf0.01 and on
+"""Every named query with a DuckDB statement of its result matches it at sf0.01 and on
 the small table copy with nulls, repeated rows and repeated keys."""
 
 import os
@@ -7,7 +7,7 @@ import pytest
 
 from tierline.plans import queries as Q
 from tierline.plans.incremental import pending_feed_files
-from tierline.plans import reference_sql as R
+from tierline.plans import duckdb_sql as R
 from tests.compare import assert_same, duck
 from tests.conftest import data_root
 
@@ -76,6 +76,6 @@ def con(folder):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference(spark, folder, con, name):
+def test_matches_duckdb_statement(spark, folder, con, name):
     fn, sql = CASES[name]
     assert_same(fn(spark, folder), con, sql, ordered=name in ORDERED)

@@ -45,7 +45,7 @@ def member_key_skew(docs: DataFrame, k: int) -> DataFrame:
 
     Per-id counts are a partial aggregate; the top-k selection is Spark's
     bounded ``TakeOrderedAndProject`` (k rows per task), and the table total
-    is a single scalar.  Nothing unbounded reaches one task or the driver.
+    is a single scalar.  Nothing unbounded reaches one task or Spark's driver.
     """
     ids = F.nullif(F.trim(F.col("member_id")), F.lit(""))
     total = docs.count()

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the named queries return.
+"""DuckDB statements of what the named queries return.
 
 Each constant is an independent statement of a query's result over the landed
 tables registered as views under their own names, for as-of date 2024-07-01

@@ -315,12 +315,12 @@ def quarantine_redemptions(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF
     inp = _inputs(spark, folder, as_of, run_ts)
     out = run_folder(spark, "quarantine_redemptions")
     cols = (*redemptions.TXN_COLUMNS, "source_file", "line_no", "ingestion_ts", "rejection_reason")
-    judged = writes.materialize(
-        redemptions.quarantine(_flat_once(inp, out), inp.current()).select(*cols, "batch_id"), f"{out}/_judged"
+    assessed = writes.materialize(
+        redemptions.quarantine(_flat_once(inp, out), inp.current()).select(*cols, "batch_id"), f"{out}/_assessed"
     )
-    accepted = judged.where(F.col("rejection_reason").isNull())
+    accepted = assessed.where(F.col("rejection_reason").isNull())
     writes.replace_partitions(accepted.drop("rejection_reason", "batch_id"), f"{out}/fact_redemption", "feed_date")
-    rejected = judged.where(F.col("rejection_reason").isNotNull()).withColumn(
+    rejected = assessed.where(F.col("rejection_reason").isNotNull()).withColumn(
         "rejected_ts", ts_literal(run_ts)
     )
     writes.replace_partitions(rejected, f"{out}/redemption_rejects", "batch_id")
