@@ -51,3 +51,22 @@ def test_country_filter_prunes_partitions(spark, sf001):
 def test_filters_reach_the_scan(spark, sf001):
     plan = plan_of(Q.check_future_dob(spark, sf001))
     assert "DataFilters: [" in plan and "PushedFilters" in plan
+
+
+def test_guarded_merge_reads_bucketed_state_without_shuffling_it(spark, sf001):
+    from tierline.operators import dimension, quality
+    from tierline.plans.inputs import Inputs
+    from tierline.sinks.versioned import VersionedTable
+
+    inp = Inputs(spark, sf001)
+    state = VersionedTable(spark, f"{run_folder(spark, 'plan_bucket')}/dim_state", bucket_key="member_id")
+    state.publish(dimension.state_from_current(inp.table("member_current")))
+    cands = dimension.candidates_from_staged(quality.eligible(inp.staged(), inp.as_of))
+    plan = plan_of(dimension.merge_guarded(state.read(), cands))
+    scan_lines = [i for i, line in enumerate(plan.splitlines()) if "tierline_state.v_" in line]
+    assert scan_lines
+    lines = plan.splitlines()
+    # The stored state's scan feeds the join directly: no exchange right above it.
+    above = lines[scan_lines[0] - 1]
+    assert "Exchange" not in above
+    assert len(re.findall(r"Exchange hashpartitioning\(member_id", plan)) == 1

@@ -154,7 +154,7 @@ def run_incremental(spark: SparkSession, inp: Inputs, ledger: Ledger, root: str,
     pending = pending_files(inp, ledger.attempts()).checkpoint(eager=True)
     if pending.isEmpty():
         return pending.select("source_file", "feed", "batch_id", F.col("rows").alias("rows_read"))
-    state = VersionedTable(spark, f"{root}/dim_state")
+    state = VersionedTable(spark, f"{root}/dim_state", bucket_key="member_id")
     apply_files(spark, inp, pending, root, run_id, state)
     ledger.record(pending, "SUCCEEDED", run_id, run_ts)
     return pending.select("source_file", "feed", "batch_id", F.col("rows").alias("rows_read"))
@@ -171,7 +171,7 @@ def incremental_load(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, run_
 
 def current_state(spark: SparkSession, root: str, as_of) -> DataFrame:
     """The dimension (rebuilt columns) from the latest published state."""
-    return dimension.finalize_state(VersionedTable(spark, f"{root}/dim_state").read(), as_of)
+    return dimension.finalize_state(VersionedTable(spark, f"{root}/dim_state", bucket_key="member_id").read(), as_of)
 
 
 def committed_rows(spark: SparkSession, ledger: Ledger, root: str, layer: str) -> DataFrame:

@@ -588,7 +588,7 @@ def run_daily_batch(spark: SparkSession, inp: Inputs, batch: str, root: str) ->
     writes.replace_partition(flagged.drop("raw_record", *MEMBER_FLAGS), f"{root}/stg_member", "batch_id", batch)
     writes.replace_partition(quarantine_rows(flagged, run_ts), f"{root}/member_rejects", "batch_id", batch)
 
-    state = VersionedTable(spark, f"{root}/dim_state")
+    state = VersionedTable(spark, f"{root}/dim_state", bucket_key="member_id")
     previous = state.read() if state.current_path() else dimension.state_from_current(inp.table("member_current"))
     cands = dimension.candidates_from_staged(flagged.where(~quality.any_flag()))
     state.publish(dimension.merge_guarded(previous, cands))

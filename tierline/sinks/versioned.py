@@ -5,8 +5,17 @@ transactions.  Each new version is written to its own folder; only after the
 write has succeeded is a small pointer record written that names it.  Readers
 follow the newest pointer, so they never see a half-written version.  One
 writer per table is assumed.
+
+With ``bucket_key`` every version is written bucketed by that key and
+registered in the session catalog.  A merge that joins the stored version
+with a batch on the key then reads the version already partitioned by it:
+only the (small) batch side is shuffled, not the whole stored table.  The
+merged output of such a join stays grouped by bucket, so writing the next
+version adds no shuffle either.
 """
 
+import hashlib
+
 import datetime as _dt
 import uuid
 
@@ -20,9 +29,11 @@ POINTER_SCHEMA = "seq long, path string, written string"
 
 
 class VersionedTable:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, bucket_key: str = None, buckets: int = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.bucket_key = bucket_key
+        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     @property
     def _pointers(self) -> str:
@@ -41,16 +52,42 @@ class VersionedTable:
         path = self.current_path()
         if path is None:
             raise FileNotFoundError(f"no published version under {self.root}")
+        if self.bucket_key:
+            return self.spark.table(self._register(path))
         return self.spark.read.parquet(path)
 
+    @staticmethod
+    def _table_name(path: str) -> str:
+        return "tierline_state.v_" + hashlib.sha1(path.encode("utf-8")).hexdigest()[:20]
+
+    def _register(self, path: str) -> str:
+        """Register a bucketed version in the catalog (once per session)."""
+        name = self._table_name(path)
+        if not self.spark.catalog.tableExists(name):
+            self.spark.sql("CREATE DATABASE IF NOT EXISTS tierline_state")
+            fields = self.spark.read.parquet(path).schema.fields
+            cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet "
+                f"CLUSTERED BY (`{self.bucket_key}`) INTO {self.buckets} BUCKETS LOCATION '{path}'"
+            )
+        return name
+
     def publish(self, df: DataFrame, partition_by=None) -> str:
         """Write ``df`` as a new version, then point readers at it."""
         seq = self._next_seq()
         path = f"{self.root}/v{seq:08d}-{uuid.uuid4().hex[:8]}"
-        w = df.write.mode("error")
-        if partition_by:
-            w = w.partitionBy(partition_by)
-        w.parquet(path)
+        if self.bucket_key:
+            self.spark.sql("CREATE DATABASE IF NOT EXISTS tierline_state")
+            (
+                df.write.mode("error").bucketBy(self.buckets, self.bucket_key)
+                .option("path", path).saveAsTable(self._table_name(path))
+            )
+        else:
+            w = df.write.mode("error")
+            if partition_by:
+                w = w.partitionBy(partition_by)
+            w.parquet(path)
         pointer = self.spark.createDataFrame(
             [(seq, path, _dt.datetime.now(_dt.timezone.utc).isoformat())], POINTER_SCHEMA
         )

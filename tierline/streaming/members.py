@@ -44,7 +44,7 @@ def staged_stream(spark: SparkSession, folders: dict, as_of, max_files_per_trigg
 
 def member_batch_writer(spark: SparkSession, root: str, as_of, current: DataFrame):
     """The ``foreachBatch`` function: quarantine and guarded merge."""
-    state = VersionedTable(spark, f"{root}/dim_state")
+    state = VersionedTable(spark, f"{root}/dim_state", bucket_key="member_id")
 
     def apply(batch: DataFrame, epoch: int) -> None:
         flagged = quality.with_flags(batch, as_of)
@@ -72,6 +72,6 @@ def run_member_stream(spark: SparkSession, folders: dict, current: DataFrame, ro
         .start()
     )
     query.awaitTermination()
-    state = VersionedTable(spark, f"{root}/dim_state")
+    state = VersionedTable(spark, f"{root}/dim_state", bucket_key="member_id")
     snapshot = state.read() if state.current_path() else dimension.state_from_current(current)
     return dimension.finalize_state(snapshot, as_of)

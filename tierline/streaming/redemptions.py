@@ -46,7 +46,7 @@ def merge_first_copies(stored: DataFrame, batch_firsts: DataFrame) -> DataFrame:
 
 
 def line_batch_writer(spark: SparkSession, root: str):
-    fact = VersionedTable(spark, f"{root}/fact_first_copy")
+    fact = VersionedTable(spark, f"{root}/fact_first_copy", bucket_key="txn_id")
 
     def apply(batch: DataFrame, epoch: int) -> None:
         redemptions.corrupt_lines(batch).write.mode("overwrite").parquet(f"{root}/corrupt_lines/epoch={epoch}")
@@ -70,4 +70,4 @@ def run_line_stream(spark: SparkSession, folder: str, root: str, checkpoint: str
         .start()
     )
     query.awaitTermination()
-    return VersionedTable(spark, f"{root}/fact_first_copy").read().select(*FIRST_COPY_COLUMNS)
+    return VersionedTable(spark, f"{root}/fact_first_copy", bucket_key="txn_id").read().select(*FIRST_COPY_COLUMNS)
