@@ -542,12 +542,16 @@ def replay_batches(spark: SparkSession, state: DataFrame, eligible_rows: DataFra
 
 def daily_upsert_replay(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Replay the daily batches in order with the guarded merge, starting
-    from the stored table; the result equals the full rebuild."""
-    from tierline.sinks.workspace import shared_folder
+    from the stored table; the result equals the full rebuild.
 
-    shared_folder(spark)
+    The eligible staged rows are written once, partitioned by batch, so each
+    step reads only its own batch's partition.
+    """
     inp = _inputs(spark, folder, as_of)
-    eligible = inp.eligible().checkpoint(eager=True)
+    path = f"{run_folder(spark, 'daily_upsert_replay')}/eligible"
+    eligible_rows = inp.eligible()
+    writes.replace_partitions(eligible_rows, path, "batch_id")
+    eligible = spark.read.schema(eligible_rows.schema).parquet(path)
     batches = sorted(r[0] for r in eligible.select("batch_id").distinct().collect())
     state = dimension.state_from_current(inp.table("member_current"))
     return replay_batches(spark, state, eligible, batches, as_of)
