@@ -60,11 +60,20 @@ class VersionedTable:
     def _table_name(path: str) -> str:
         return "tierline_state.v_" + hashlib.sha1(path.encode("utf-8")).hexdigest()[:20]
 
+    def _ensure_database(self) -> None:
+        """The catalog database for bucketed versions, kept in the shared
+        folder rather than a warehouse folder under the working directory."""
+        from tierline.sinks.workspace import shared_folder
+
+        self.spark.sql(
+            f"CREATE DATABASE IF NOT EXISTS tierline_state LOCATION '{shared_folder(self.spark)}/tierline/_catalog'"
+        )
+
     def _register(self, path: str) -> str:
         """Register a bucketed version in the catalog (once per session)."""
         name = self._table_name(path)
         if not self.spark.catalog.tableExists(name):
-            self.spark.sql("CREATE DATABASE IF NOT EXISTS tierline_state")
+            self._ensure_database()
             fields = self.spark.read.parquet(path).schema.fields
             cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
             self.spark.sql(
@@ -78,7 +87,7 @@ class VersionedTable:
         seq = self._next_seq()
         path = f"{self.root}/v{seq:08d}-{uuid.uuid4().hex[:8]}"
         if self.bucket_key:
-            self.spark.sql("CREATE DATABASE IF NOT EXISTS tierline_state")
+            self._ensure_database()
             (
                 df.write.mode("error").bucketBy(self.buckets, self.bucket_key)
                 .option("path", path).saveAsTable(self._table_name(path))
