@@ -4,7 +4,7 @@ restarts reach the rebuild, splits keep every row."""
 import pytest
 from pyspark.sql import functions as F
 
-from tierline.operators import dimension, quality
+from tierline.operators import dimension
 from tierline.plans import incremental, jobs, queries as Q
 from tierline.plans.inputs import Inputs
 from tests.compare import rows_of_spark

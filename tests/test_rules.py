@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tierline.functions import dates
 from tierline.functions.derive import age_at, stale_at, stale_label
 from tierline.operators import dimension, quality, ranking, redemptions, staging
-from tierline.operators.layouts import LAYOUTS, normalize, layout_for_country
+from tierline.operators.layouts import layout_for_country
 
 D = dt.date
 

@@ -3,8 +3,6 @@ loaded end to end as of 2022-08-15.  All names and values are made up."""
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from tierline.operators import dimension, quality, ranking, redemptions, reports, staging
 
 AS_OF = "2022-08-15"
