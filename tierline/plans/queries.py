@@ -297,14 +297,21 @@ def check_unknown_statuses(spark: SparkSession, folder: str) -> DataFrame:
     return redemptions.unknown_statuses(_inputs(spark, folder).fact())
 
 
+def _fact_once(inp: Inputs, label: str) -> DataFrame:
+    """The fact written once: the hot-key sketch and the join both read it,
+    instead of deriving it from the feeds twice."""
+    return writes.materialize(inp.fact(), f"{run_folder(inp.spark, label)}/fact")
+
+
 def check_orphan_redemptions(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     inp = _inputs(spark, folder, as_of)
-    return redemptions.orphans(inp.fact(), inp.current()).select(*redemptions.TXN_COLUMNS, "feed")
+    fact = _fact_once(inp, "check_orphan_redemptions")
+    return redemptions.orphans(fact, inp.current()).select(*redemptions.TXN_COLUMNS, "feed")
 
 
 def enrich_redemptions(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     inp = _inputs(spark, folder, as_of)
-    return redemptions.enrich(inp.fact(), inp.current())
+    return redemptions.enrich(_fact_once(inp, "enrich_redemptions"), inp.current())
 
 
 def quarantine_redemptions(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, run_ts=DEFAULT_RUN_TS) -> DataFrame:
