@@ -132,11 +132,13 @@ def filter_eligible_members(spark: SparkSession, folder: str, as_of=DEFAULT_AS_O
 
 
 def check_invalid_tier(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Staged rows whose tier is present but not PLT, GLD or SLV."""
     staged = _inputs(spark, folder, as_of).staged()
     return quality.check_invalid_tier(staged).select(*ROW_ID, "member_id", "tier_code")
 
 
 def check_flight_before_enrollment(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Staged rows whose last flight is dated strictly before their enrolment."""
     staged = _inputs(spark, folder, as_of).staged()
     return quality.check_flight_before_enrollment(staged).select(
         *ROW_ID, "member_id", "enrollment_date", "flight_date"
@@ -144,23 +146,28 @@ def check_flight_before_enrollment(spark: SparkSession, folder: str, as_of=DEFAU
 
 
 def check_future_dob(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Staged rows born after the as-of date."""
     staged = _inputs(spark, folder, as_of).staged(("usa", "ind", "formal"))
     return quality.check_future_dob(staged, as_of).select(*ROW_ID, "member_id", "dob")
 
 
 def check_missing_mandatory(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """One row: staged rows lacking a member id, a name or an enrolment date."""
     return quality.missing_mandatory(_inputs(spark, folder, as_of).staged())
 
 
 def check_duplicate_members(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Member ids in more than one staged row across all batches and layouts."""
     return quality.duplicate_members(_inputs(spark, folder, as_of).staged())
 
 
 def check_duplicates_in_batch(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Member ids repeated within one layout and batch."""
     return quality.duplicates_in_batch(_inputs(spark, folder, as_of).staged())
 
 
 def check_invalid_country(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Staged rows whose country is missing or not an active configured code."""
     inp = _inputs(spark, folder, as_of)
     return quality.check_invalid_country(inp.staged(), inp.table("country_codes")).select(
         *ROW_ID, "member_id", "country"
@@ -219,10 +226,12 @@ def quarantine_members(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, ru
 # -- ranking and the dimension ----------------------------------------------------
 
 def latest_record_wins(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Each member's best staged record of any quality."""
     return ranking.latest_record_wins(_inputs(spark, folder, as_of).staged()).select(*RANKED_COLUMNS)
 
 
 def latest_valid_record(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Each member's best eligible staged record (validated before ranking)."""
     cols = list(RANKED_COLUMNS)
     cols[11:11] = ["agent_name", "state", "post_code", "active_member"]
     return _inputs(spark, folder, as_of).latest_valid().select(*cols)
@@ -244,14 +253,17 @@ def upsert_current_members(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF
 
 
 def rebuild_current_members(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The dimension rebuilt from the stored table and every eligible staged record."""
     return _inputs(spark, folder, as_of).rebuilt()
 
 
 def refresh_age_and_staleness(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The stored dimension with age and staleness recomputed at the as-of date."""
     return dimension.refresh(_inputs(spark, folder, as_of).table("member_current"), as_of)
 
 
 def member_country_moves(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Members whose latest valid record is in another country than stored."""
     inp = _inputs(spark, folder, as_of)
     return dimension.country_moves(inp.table("member_current"), inp.latest_valid())
 
@@ -259,15 +271,18 @@ def member_country_moves(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF)
 # -- redemptions ----------------------------------------------------------------
 
 def flatten_redemptions_outer(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per transaction of the nested feed; empty documents keep one NULL row."""
     return _inputs(spark, folder).flat_docs().select(*redemptions.TXN_COLUMNS)
 
 
 def flatten_redemptions_variant(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions of partner JSON lines read by path; elements without an id drop out."""
     lines = _inputs(spark, folder).table("redemption_json")
     return redemptions.flatten_variant(lines).select(*redemptions.TXN_COLUMNS)
 
 
 def scan_redemption_json(spark: SparkSession, folder: str) -> DataFrame:
+    """Partner lines parsed with the fixed document schema; unreadable lines kept as corrupt."""
     lines = _inputs(spark, folder).table("redemption_json")
     return redemptions.parse_lines(lines).select(
         "source_file", "line_no", "member_id", "feed_date", "redemptions", "corrupt_record"
@@ -275,25 +290,30 @@ def scan_redemption_json(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def capture_corrupt_redemption_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Partner lines that are not well-formed JSON objects."""
     lines = _inputs(spark, folder).table("redemption_json")
     return redemptions.corrupt_lines(lines).select("source_file", "line_no", "ingestion_ts", "value")
 
 
 def load_redemption_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """The redemption fact: transactions with an id from both feeds."""
     return _inputs(spark, folder).fact().select(*redemptions.FACT_COLUMNS)
 
 
 def check_negative_miles(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows with negative miles."""
     return redemptions.negative_miles(_inputs(spark, folder).fact()).select(
         "txn_id", "member_id", "feed", "source_file", "line_no", "miles_redeemed"
     )
 
 
 def check_duplicate_txns(spark: SparkSession, folder: str) -> DataFrame:
+    """Transaction ids in more than one fact row."""
     return redemptions.duplicate_txns(_inputs(spark, folder).fact())
 
 
 def check_unknown_statuses(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct statuses outside COMPLETED, PENDING and CANCELLED."""
     return redemptions.unknown_statuses(_inputs(spark, folder).fact())
 
 
@@ -304,12 +324,14 @@ def _fact_once(inp: Inputs, label: str) -> DataFrame:
 
 
 def check_orphan_redemptions(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Fact rows whose member is NULL or not in the current dimension."""
     inp = _inputs(spark, folder, as_of)
     fact = _fact_once(inp, "check_orphan_redemptions")
     return redemptions.orphans(fact, inp.current()).select(*redemptions.TXN_COLUMNS, "feed")
 
 
 def enrich_redemptions(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Fact rows with their member's current name, country and tier."""
     inp = _inputs(spark, folder, as_of)
     return redemptions.enrich(_fact_once(inp, "enrich_redemptions"), inp.current())
 
@@ -346,6 +368,7 @@ def _flat_once(inp: Inputs, out: str) -> DataFrame:
 
 
 def redemption_reject_counts(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Quarantined redemption rows per broken rule."""
     inp = _inputs(spark, folder, as_of)
     flat = _flat_once(inp, run_folder(spark, "redemption_reject_counts"))
     return redemptions.reason_counts(redemptions.quarantine(flat, inp.current()))
@@ -378,27 +401,33 @@ def file_quality_metrics(spark: SparkSession, folder: str) -> DataFrame:
 # -- reports ----------------------------------------------------------------------
 
 def members_by_country(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Current members per country, ordered by country."""
     return reports.members_by_country(_inputs(spark, folder, as_of).current())
 
 
 def miles_by_country_tier(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Distinct redeeming members and total miles per current country and tier."""
     inp = _inputs(spark, folder, as_of)
     return reports.miles_by_country_tier(inp.current(), inp.fact())
 
 
 def stale_members_by_country(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Current members per country and staleness label at the as-of date."""
     return reports.stale_members_by_country(_inputs(spark, folder, as_of).current(), as_of)
 
 
 def member_key_skew(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The k member ids with the most nested-feed rows and their share."""
     return reports.member_key_skew(_inputs(spark, folder).table("redemption_docs"), k)
 
 
 def approx_member_key_skew(spark: SparkSession, folder: str) -> DataFrame:
+    """Heavy member ids of the nested feed found in one bounded-memory pass."""
     return sketches.heavy_members(_inputs(spark, folder).table("redemption_docs"))
 
 
 def approx_redeeming_members(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Estimated distinct redeeming members per current country and tier."""
     inp = _inputs(spark, folder, as_of)
     return sketches.approx_redeeming_members(inp.current(), inp.fact())
 
