@@ -70,3 +70,14 @@ def test_guarded_merge_reads_bucketed_state_without_shuffling_it(spark, sf001):
     above = lines[scan_lines[0] - 1]
     assert "Exchange" not in above
     assert len(re.findall(r"Exchange hashpartitioning\(member_id", plan)) == 1
+
+
+def test_enrichment_join_salts_the_pooled_account(spark, sf001):
+    from tierline.operators.skew import hot_keys
+    from tierline.plans.inputs import Inputs
+
+    fact = Inputs(spark, sf001).fact()
+    hot = hot_keys(fact, "member_id")
+    assert "99000000001" in hot and len(hot) <= 200
+    plan = plan_of(Q.enrich_redemptions(spark, sf001))
+    assert re.search(r"Join \[member_id#\d+, _salt#\d+\]", plan)
