@@ -220,3 +220,29 @@ def test_first_copy_keeps_exactly_one_copy(spark):
     ], "txn_id string, ingestion_ts timestamp_ntz, source_file string, line_no bigint, pos int")
     got = redemptions.first_copy_flag(rows).groupBy("txn_id").agg(F.count_if("is_first_copy").alias("n")).collect()
     assert {r[0]: r[1] for r in got} == {"RX1": 1, "RX2": 1, None: 0}
+
+
+def test_foreign_layout_table_is_refused(spark):
+    from tierline.operators.layouts import LAYOUTS, normalize
+
+    aus_like = spark.createDataFrame([("1", "A", "PLT", "6152022", None, "f", "20240101", 2, TS)],
+                                     "id string, name string, tier_code string, enrollment_date string, "
+                                     "flight_date string, source_file string, load_batch_id string, line_no bigint, "
+                                     "ingestion_ts timestamp_ntz")
+    with pytest.raises(ValueError):
+        normalize(aus_like, LAYOUTS["usa"])
+
+
+def test_country_job_rank_first_option(spark):
+    from tierline.plans.jobs import run_member_country_job
+
+    rows = [
+        ("1", "Old", "GLD", None, "2020-01-01", "2020-02-01", "f1", "20240101", 2, TS),
+        ("1", "New", "BRZ", None, "2022-01-01", "2022-02-01", "f2", "20240102", 2, TS),
+        ("2", "Two", "SLV", None, "2021-01-01", None, "f1", "20240101", 3, TS),
+    ]
+    valid, rejected = run_member_country_job(_usa(spark, rows), "USA", "2024-07-01")
+    assert sorted(r["member_name"] for r in valid.collect()) == ["Old", "Two"]
+    valid, _ = run_member_country_job(_usa(spark, rows), "USA", "2024-07-01", rank_first=True)
+    assert sorted(r["member_name"] for r in valid.collect()) == ["Two"]
+    assert [r["reasons"] for r in rejected.collect()] == ["dq_invalid_tier"]
