@@ -60,6 +60,7 @@ CASES = {
     "pending_feed_files": (pending_feed_files, R.PENDING_FEED_FILES_SQL),
     "member_tier_changes": (Q.member_tier_changes, R.MEMBER_TIER_CHANGES_SQL),
     "redemptions_by_partner_month": (Q.redemptions_by_partner_month, R.REDEMPTIONS_BY_PARTNER_MONTH_SQL),
+    "stale_members_report": (Q.stale_members_report, R.STALE_MEMBERS_REPORT_SQL),
 }
 
 ORDERED = {"members_by_country", "miles_by_country_tier", "member_key_skew"}

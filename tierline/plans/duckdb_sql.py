@@ -458,3 +458,10 @@ SELECT {_code('partner')} AS partner, date_trunc('month', txn_date)::DATE AS txn
        count(DISTINCT member_id) AS members, CAST(sum(miles_redeemed) AS BIGINT) AS total_miles
 FROM ({QUARANTINE_REDEMPTIONS_SQL}) WHERE rejection_reason IS NULL
 GROUP BY ALL"""
+
+STALE_MEMBERS_REPORT_SQL = f"""
+SELECT country, tier_code, count(*) AS stale_members,
+       round(avg(date_diff('day', flight_date, {_AS_OF})), 1) AS avg_days_since_flight,
+       CAST(max(date_diff('day', flight_date, {_AS_OF})) AS BIGINT) AS max_days_since_flight
+FROM ({CURRENT_DIMENSION_SQL}) WHERE {_stale('flight_date')}
+GROUP BY ALL"""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierline.functions.codes import MEMBER_FLAGS
-from tierline.functions.derive import age_at, batch_id_of, stale_at, stale_label, ts_literal
+from tierline.functions.derive import age_at, as_date, batch_id_of, stale_at, stale_label, ts_literal
 from tierline.functions.text import blank_to_null, clean_code
 from tierline.operators import dimension, quality, ranking, redemptions, reports, sketches, staging
 from tierline.operators.layouts import LAYOUTS, normalize
@@ -465,3 +465,16 @@ def redemptions_by_partner_month(spark: SparkSession, folder: str, as_of=DEFAULT
         F.count_distinct("member_id").alias("members"),
         F.sum("miles_redeemed").cast("bigint").alias("total_miles"),
     )
+
+
+def stale_members_report(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Stale current members per country and tier, with the mean and largest
+    number of days since their last flight, for re-engagement campaigns."""
+    dim = _inputs(spark, folder, as_of).current()
+    days = F.datediff(as_date(as_of), F.col("flight_date"))
+    stale = dim.where(stale_at("flight_date", as_of)).select("country", "tier_code", days.alias("days"))
+    return stale.groupBy("country", "tier_code").agg(
+        F.count(F.lit(1)).alias("stale_members"),
+        F.round(F.avg("days"), 1).alias("avg_days_since_flight"),
+        F.max("days").cast("bigint").alias("max_days_since_flight"),
+    )
