@@ -5,7 +5,7 @@ Each function takes the session and the folder that holds the tables.
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tierline.llm import packing, page_text, token_files, warc
+from tierline.llm import byte_repeats, language, outliers, packing, page_text, token_files, warc, word_repeats
 from tierline.llm.batches import written
 from tierline.llm.tokens import tokenizer_file
 from tierline.sinks.workspace import run_folder
@@ -40,3 +40,33 @@ def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
     pages = spark.read.parquet(f"{folder}/pages.parquet")
     templates = written(page_text.site_templates(pages), "site_templates")
     return page_text.extract(pages, templates).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Statistics of every document, the fixed quality rules, and whether it is
+    kept among the documents of its language and source."""
+    judged = outliers.judge(spark.read.parquet(f"{folder}/documents.parquet"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict the language of every document with models learnt from the
+    labelled ones outside the held-out quarter."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    docs = spark.read.parquet(f"{folder}/documents.parquet").withColumn("held_out", held_out)
+    models = language.learn(docs.where(~F.col("held_out")))
+    return language.score(docs, models, "doc_id", "held_out")
+
+
+def repeated_bytes_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove from all documents the bytes of strings of 100 bytes that stand
+    earlier in the corpus, and describe what is left of each."""
+    left = byte_repeats.without_repeats(spark.read.parquet(f"{folder}/documents.parquet"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove from all documents the windows of 35 words that stand anywhere
+    else in the corpus, and describe what is left of each."""
+    left = word_repeats.without_repeats(spark.read.parquet(f"{folder}/documents.parquet"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
