@@ -5,7 +5,7 @@ Each function takes the session and the folder that holds the tables.
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tierline.llm import byte_repeats, language, outliers, packing, page_text, token_files, warc, word_repeats
+from tierline.llm import byte_repeats, language, ngram_join, outliers, packing, page_text, token_files, warc, word_repeats
 from tierline.llm.batches import written
 from tierline.llm.tokens import tokenizer_file
 from tierline.sinks.workspace import run_folder
@@ -70,3 +70,9 @@ def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     else in the corpus, and describe what is left of each."""
     left = word_repeats.without_repeats(spark.read.parquet(f"{folder}/documents.parquet"))
     return left.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group all documents whose sets of five-word shingles have a Jaccard
+    similarity of 0.75 or more."""
+    return ngram_join.similar_documents(spark.read.parquet(f"{folder}/documents.parquet"))
