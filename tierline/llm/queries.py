@@ -5,7 +5,7 @@ Each function takes the session and the folder that holds the tables.
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tierline.llm import byte_repeats, language, ngram_join, outliers, packing, page_text, token_files, warc, word_repeats
+from tierline.llm import byte_repeats, language, latent_search, ngram_join, outliers, packing, page_text, token_files, warc, word_repeats
 from tierline.llm.batches import written
 from tierline.llm.tokens import tokenizer_file
 from tierline.sinks.workspace import run_folder
@@ -76,3 +76,9 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group all documents whose sets of five-word shingles have a Jaccard
     similarity of 0.75 or more."""
     return ngram_join.similar_documents(spark.read.parquet(f"{folder}/documents.parquet"))
+
+
+def benchmark_passages_found(spark: SparkSession, folder: str) -> DataFrame:
+    """Find every document that holds a passage of the benchmark, as it stands
+    or reworded, with the place of the passage."""
+    return latent_search.find_passages(spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/benchmark.parquet"))
