@@ -62,3 +62,10 @@ def test_repeated_rows_and_null_ids(spark):
     assert [r.n_removed for r in byte_repeats.without_repeats(docs.where("doc_id = 1")).collect()] == [0, 0]
     assert [r.n_removed for r in word_repeats.without_repeats(docs).collect()] == [60, 60, 60]
     assert byte_repeats.without_repeats(docs.limit(0)).count() == 0 == word_repeats.without_repeats(docs.limit(0)).count()
+
+
+def test_texts_of_a_repeated_id_stay_apart(spark):
+    text = " ".join(f"w{k}" for k in range(60))
+    rows = [(1, text), (1, "short"), (1, "other " * 3 + " ".join(f"v{k}" for k in range(90))), (2, text)]
+    found = {(r.doc_id, r.n_bytes): r.n_removed for r in byte_repeats.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {(d, len(t)): len(t) if d == 2 else 0 for d, t in rows}

@@ -9,10 +9,10 @@ place of every long string without sorting the corpus itself.
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, functions as F
 
 from tierline.llm.batches import slices
-from tierline.llm.repeats import Windows, covered, numbered, repeated_windows
+from tierline.llm.repeats import NO_ID, Windows, covered, placed, repeated_windows
 
 _TABLE = np.random.default_rng(7).integers(0, 2**64, 256, dtype=np.uint64)
 
@@ -48,8 +48,8 @@ def without_repeats(docs: DataFrame, length: int = 100, trigger: int = 24) -> Da
             for text, runs in zip(batch.column("text").to_pylist(), batch.column("runs").to_pylist(), strict=True):
                 data = _encoded(text)
                 if runs:
-                    gone = covered(len(data), runs, length)
-                    spans = int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
+                    gone = covered(text, len(data), runs, length)
+                    spans = int(gone[:1].sum()) + int((gone[1:] & ~gone[:-1]).sum())
                     kept = np.frombuffer(data, np.uint8)[~gone].tobytes()
                     rows.append((kept, len(data), len(data) - len(kept), spans))
                 else:
@@ -57,5 +57,5 @@ def without_repeats(docs: DataFrame, length: int = 100, trigger: int = 24) -> Da
             columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.binary(), pa.int64(), pa.int64(), pa.int64()), strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
 
-    rows = numbered(docs)
-    return rows.join(repeated_windows(rows, kind, first_stays=True), "row_id", "left").select("doc_id", "text", "runs").mapInArrow(remove, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
+    rows = placed(docs)
+    return rows.join(repeated_windows(rows, kind, first_stays=True), "place", "left").select(F.when(F.col("place") != NO_ID, F.col("place")).alias("doc_id"), "text", "runs").mapInArrow(remove, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")

@@ -21,10 +21,13 @@ from pyspark.sql import DataFrame, functions as F
 from tierline.llm.batches import slices
 
 #: From so many runs on, the runs of one anchor are dealt as single windows.
-COMMON_ANCHOR = 2_000
+COMMON_ANCHOR = 20_000
 #: Strings that a task remembers to have sent, and symbols compared at once.
 STRINGS_KEPT, SYMBOLS_AT_ONCE = 300_000, 1_000_000
 
+#: Stands for a null doc_id.
+NO_ID = -(2**63)
+
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -78,21 +81,25 @@ def runs(hashes: np.ndarray, starts: np.ndarray, kind: Windows) -> tuple[np.ndar
 
 def classes(numbers: np.ndarray, length: int) -> np.ndarray:
     """Equal numbers for equal windows: ranks of ever longer prefixes, each from
-    the ranks of its two halves, as when a suffix array is built."""
+    the ranks of its parts, as when a suffix array is built."""
     ranks, done = numbers.astype(np.uint64), 1
     while done < length:
-        top = int(ranks.max(initial=0)).bit_length()
+        top = max(int(ranks.max(initial=0)).bit_length(), 1)
         if top > 32:
             ranks = np.unique(ranks, return_inverse=True)[1].astype(np.uint64)
-            top = int(ranks.max(initial=0)).bit_length()
-        step = min(done, length - done)
-        ranks, done = (ranks[:-step] << np.uint64(top)) | ranks[step:], done + step
+            top = max(int(ranks.max(initial=0)).bit_length(), 1)
+        # As many prefixes as fit into one number; the last may overlap.
+        steps = [min(done * k, length - done) for k in range(1, 64 // top) if done * (k - 1) < length - done]
+        joined = ranks[: len(ranks) - steps[-1]]
+        for step in steps:
+            joined = (joined << np.uint64(top)) | ranks[step : len(ranks) - steps[-1] + step]
+        ranks, done = joined, done + steps[-1]
     return ranks
 
 
 def repeated_windows(docs: DataFrame, kind: Windows, first_stays: bool) -> DataFrame:
-    """For each ``row_id`` of ``docs`` (row_id, doc_id, text) with repeated
-    windows, their ``runs``: an array of (start, n).
+    """For each ``place`` in the order of ``docs`` (see ``placed``) with repeated
+    windows, their ``runs``: an array of (text_id, start, n).
 
     With ``first_stays`` a window counts only if an equal one starts earlier, in
     a smaller doc_id (null is least) or earlier in the same document; without,
@@ -102,33 +109,37 @@ def repeated_windows(docs: DataFrame, kind: Windows, first_stays: bool) -> DataF
         for batch in slices(batches):
             hashes, starts = kind.hashes(batch.column("text").to_pylist())
             keys, texts, first, n = runs(hashes, starts, kind)
-            yield pa.RecordBatch.from_arrays([pa.array(keys), batch.column("row_id").take(pa.array(texts)), pa.array(first.astype(np.int32)), pa.array(n.astype(np.int32))], ["anchor", "row_id", "start", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(keys), batch.column("place").take(pa.array(texts)), pa.array(first * 256 + n)], ["anchor", "place", "run"])
 
     def cut(batches):
         sent: dict[int, list] = {}
         for batch in slices(batches):
             out = []
-            for row_id, doc_id, text, found in zip(*(batch.column(c).to_pylist() for c in ("row_id", "doc_id", "text", "found")), strict=True):
-                symbols = kind.symbols(text)
-                for start, n, anchor in {(x["start"], x["n"], x["anchor"]) for x in found}:
-                    for at, count in [(start + i, 1) for i in range(n)] if anchor is None else [(start, n)]:
+            for place, text, found in zip(*(batch.column(c).to_pylist() for c in ("place", "text", "found")), strict=True):
+                symbols, text_id, again = kind.symbols(text), text_number(text), []
+                for start, n, anchor in sorted({(x["run"] // 256, x["run"] % 256, x["anchor"]) for x in found}, key=lambda x: x[:2]):
+                    n = min(n, len(symbols) - kind.length + 1 - start)  # another text of a repeated doc_id may be longer
+                    for at, count in [(start + i, 1) for i in range(n)] if anchor is None else [(start, n)] if n > 0 else []:
                         string = kind.join(symbols[at : at + count + kind.length - 1])
                         digest = xxhash.xxh3_128_intdigest(string)
                         bucket = anchor if anchor is not None else (digest & 0x7FFFFFFFFFFFFFFF)
                         before = sent.get(digest)
                         if before is None:
-                            sent[digest] = [doc_id, at, False]
-                            out.append((bucket, row_id, doc_id, at, count, string))
-                        elif not first_stays:
-                            out.append((row_id, row_id, doc_id, at, count, None))
-                            if not before[2]:
+                            sent[digest] = [place, at, False]
+                            out.append((bucket, place, text_id, at, count, string))
+                        elif first_stays and (place, at) <= (before[0], before[1]):
+                            if (place, at) != (before[0], before[1]):
+                                before[:2] = place, at
+                                out.append((bucket, place, text_id, at, count, string))
+                        else:
+                            if again and again[-1][0] + again[-1][1] == at:
+                                again[-1][1] += count
+                            else:
+                                again.append([at, count])
+                            if not first_stays and not before[2]:
                                 before[2] = True
                                 out.append((bucket, None, None, at, count, string))
-                        elif (doc_id, at) > (before[0], before[1]):
-                            out.append((row_id, row_id, doc_id, at, count, None))
-                        elif (doc_id, at) < (before[0], before[1]):
-                            before[:2] = doc_id, at
-                            out.append((bucket, row_id, doc_id, at, count, string))
+                out += [(text_id, place, text_id, at, count, None) for at, count in again]
                 if len(sent) > STRINGS_KEPT:
                     sent.clear()
                 if len(out) > 20_000:
@@ -141,9 +152,9 @@ def repeated_windows(docs: DataFrame, kind: Windows, first_stays: bool) -> DataF
         for batch in batches:
             found = []
             for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                bucket, row_id, _, at, count, string = row
+                bucket, place, text_id, at, count, string = row
                 if string is None:
-                    found.append((row_id, at, count))
+                    found.append((place, text_id, at, count))
                     continue
                 if size > SYMBOLS_AT_ONCE and bucket != last:  # all strings of a bucket stay together
                     yield from matched(held)
@@ -155,15 +166,17 @@ def repeated_windows(docs: DataFrame, kind: Windows, first_stays: bool) -> DataF
             yield from matched(held)
 
     def matched(rows):
-        _, row_ids, doc_ids, starts, counts, strings = zip(*rows, strict=True)
+        # In the order of the corpus, so that the first of equal windows is the earliest.
+        rows = sorted(rows, key=lambda row: (row[1] is None, row[1], row[3]))
+        _, places, text_ids, starts, counts, strings = zip(*rows, strict=True)
         numbers, sizes = kind.numbers(strings)
         counts, owner = np.array(counts), np.repeat(np.arange(len(rows)), counts)
         offset = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
         window = classes(numbers, kind.length)[np.repeat(np.cumsum(sizes) - sizes, counts) + offset]
         at = np.array(starts)[owner] + offset
         if first_stays:
-            doc = np.array(doc_ids)[owner]
-            order = np.lexsort((at, doc, window))
+            doc = np.array(places)[owner]
+            order = np.argsort(window, kind="stable")
             new = np.concatenate([[True], window[order][1:] != window[order][:-1]])
             first = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
             repeated = np.zeros(len(owner), bool)
@@ -173,36 +186,40 @@ def repeated_windows(docs: DataFrame, kind: Windows, first_stays: bool) -> DataF
             repeated = often[same] > 1
         begins = np.flatnonzero(repeated & ~(np.concatenate([[False], repeated[:-1]]) & (offset > 0)))
         ends = np.flatnonzero(repeated & ~np.concatenate([(repeated & (offset > 0))[1:], [False]]))
-        yield batch_of([(row_ids[owner[a]], int(at[a]), int(b - a + 1)) for a, b in zip(begins, ends, strict=True) if row_ids[owner[a]] is not None], mark_types)
+        yield batch_of([(places[owner[a]], text_ids[owner[a]], int(at[a]), int(b - a + 1)) for a, b in zip(begins, ends, strict=True) if places[owner[a]] is not None], mark_types)
 
     def batch_of(rows, types):
         columns = zip(*rows, strict=True) if rows else [[]] * len(types)
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types.values(), strict=True)], list(types))
 
-    mark_types = {"row_id": pa.int64(), "start": pa.int32(), "n": pa.int32()}
-    cut_types = {"bucket": pa.int64(), "row_id": pa.int64(), "doc_id": pa.int64(), "start": pa.int32(), "n": pa.int32(), "string": pa.binary()}
+    mark_types = {"place": pa.int64(), "text_id": pa.int64(), "start": pa.int32(), "n": pa.int32()}
+    cut_types = {"bucket": pa.int64(), "place": pa.int64(), "text_id": pa.int64(), "start": pa.int32(), "n": pa.int32(), "string": pa.binary()}
 
-    anchors = docs.select("row_id", "text").mapInArrow(find, "anchor long, row_id long, start int, n int")
+    anchors = docs.select("place", "text").mapInArrow(find, "anchor long, place long, run long")
     recurring = anchors.groupBy("anchor").agg(F.count("*").alias("copies")).where("copies > 1")
-    run = F.struct("start", "n", F.when(F.col("copies") < COMMON_ANCHOR, F.col("anchor")).alias("anchor"))
-    found = anchors.join(recurring, "anchor").groupBy("row_id").agg(F.collect_list(run).alias("found"))
-    placed = docs.select("row_id", F.coalesce("doc_id", F.lit(-(2**63))).alias("doc_id"), "text")
-    strings = placed.join(found, "row_id").mapInArrow(cut, "bucket long, row_id long, doc_id long, start int, n int, string binary")
-    marks = strings.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(compare, "row_id long, start int, n int")
-    return marks.groupBy("row_id").agg(F.collect_list(F.struct("start", "n")).alias("runs"))
-
-
-def numbered(docs: DataFrame) -> DataFrame:
-    """``doc_id, text`` with a ``row_id`` made from both, which holds also where
-    doc_ids are null or repeated."""
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
-    return docs.withColumn("row_id", F.xxhash64("doc_id", "text"))
-
-
-def covered(size: int, found, length: int) -> np.ndarray:
-    """Which of ``size`` symbols lie in one of the ``found`` runs of windows."""
-    steps = np.zeros(size + 1, np.int32)
-    for run in found or ():
-        steps[run["start"]] += 1
-        steps[run["start"] + run["n"] + length - 1] -= 1
+    run = F.struct("run", F.when(F.col("copies") < COMMON_ANCHOR, F.col("anchor")).alias("anchor"))
+    found = anchors.join(recurring, "anchor").groupBy("place").agg(F.collect_list(run).alias("found"))
+    # The caller joins ``docs`` by place too, so its texts are shuffled once.
+    strings = docs.join(found, "place").mapInArrow(cut, "bucket long, place long, text_id long, start int, n int, string binary")
+    marks = strings.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(compare, "place long, text_id long, start int, n int")
+    return marks.groupBy("place").agg(F.collect_list(F.struct("text_id", "start", "n")).alias("runs"))
+
+
+def placed(docs: DataFrame) -> DataFrame:
+    """``place, text``: the doc_id, or the least number for null."""
+    return docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("place"), "text")
+
+
+def text_number(text) -> int:
+    """Tells the texts of a repeated doc_id apart."""
+    return xxhash.xxh3_64_intdigest(text or "") - 2**63
+
+
+def covered(text, size: int, found, length: int) -> np.ndarray:
+    """Which of the ``size`` symbols of a text lie in one of its ``found`` runs."""
+    steps, text_id = np.zeros(size + 1, np.int32), text_number(text)
+    for run in found:
+        if run["text_id"] == text_id:
+            steps[run["start"]] += 1
+            steps[run["start"] + run["n"] + length - 1] -= 1
     return np.cumsum(steps[:-1]) > 0
