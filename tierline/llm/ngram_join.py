@@ -16,14 +16,15 @@ import math
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tierline.llm.batches import slices, written
 from tierline.llm.components import components
 from tierline.llm.word_repeats import word_hashes
 
-#: Groups that n-grams are dealt into; more of them bound the overlap more tightly.
-GROUPS = 256
+#: Groups that the n-grams of a set are dealt into, by the size of the set: with
+#: one or two in a group, the bound on the overlap is tight.
+LEAST_GROUPS, MOST_GROUPS = 64, 65_536
 #: Frequent n-grams that all tasks know and rank last; how many changes only the speed.
 FREQUENT_KNOWN, FREQUENT_FROM = 300_000, 16
 
@@ -60,13 +61,28 @@ def _identity(grams: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(grams.tobytes()) - 2**63
 
 
+def _counts(grams: np.ndarray) -> np.ndarray:
+    """How many n-grams fall into each group, 255 for that many or more."""
+    groups = min(max(1 << (len(grams) // 2).bit_length(), LEAST_GROUPS), MOST_GROUPS)
+    return np.minimum(np.bincount((grams % np.uint64(groups)).astype(np.int64), minlength=groups), 255).astype(np.uint8)
+
+
+def most_shared(left: np.ndarray, right: np.ndarray) -> float:
+    """How many n-grams two sets may share by their counts.  Where one has more
+    groups, several of them make one group of the other."""
+    if (left == 255).any() or (right == 255).any():
+        return math.inf
+    groups = min(len(left), len(right))
+    left, right = (x.reshape(-1, groups).sum(axis=0, dtype=np.int64) if len(x) > groups else x for x in (left, right))
+    return int(np.minimum(left, right).sum(dtype=np.int64))
+
+
 def _points(docs: DataFrame, n: int) -> DataFrame:
-    """``doc_id, row_id, set_id, size, counts`` (a byte for each group, 255 for
-    that many or more) of each row."""
+    """``doc_id, row_id, set_id, size, counts`` (a byte for each group) of each row."""
     def point(batches):
         for batch in slices(batches):
             sets = ngram_sets(batch.column("text").to_pylist(), n)
-            counts = [np.minimum(np.bincount((s % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS), 255).astype(np.uint8).tobytes() for s in sets]
+            counts = [_counts(s).tobytes() for s in sets]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("row_id"), pa.array([_identity(s) for s in sets], pa.int64()), pa.array(map(len, sets), pa.int64()), pa.array(counts, pa.binary())],
                                              ["doc_id", "row_id", "set_id", "size", "counts"])
 
@@ -112,11 +128,9 @@ def _possible(pairs: DataFrame, points: DataFrame, similarity: float) -> DataFra
     """The ``pairs`` (a, b) of sets whose points allow that similarity."""
     def bounded(batches):
         for batch in batches:
-            left, right = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, GROUPS) for c in ("counts_a", "counts_b"))
+            left, right = ([np.frombuffer(x.as_buffer(), np.uint8) for x in batch.column(c)] for c in ("counts_a", "counts_b"))
             sizes = sum(batch.column(c).to_numpy() for c in ("size_a", "size_b"))
-            # A full group may hold any number more.
-            overlap = np.where(((left == 255) & (right == 255)).any(axis=1), sizes, np.minimum(left, right).sum(axis=1, dtype=np.int64))
-            may = overlap * (1 + similarity) >= similarity * sizes - 1e-6
+            may = np.array([most_shared(a, b) for a, b in zip(left, right, strict=True)], float) * (1 + similarity) >= similarity * sizes - 1e-6
             yield pa.RecordBatch.from_arrays([batch.column("a").filter(pa.array(may)), batch.column("b").filter(pa.array(may))], ["a", "b"])
 
     def side(name: str) -> DataFrame:
@@ -172,7 +186,10 @@ def similar_documents(docs: DataFrame, n: int = 5, similarity: float = 0.75) ->
     def judged(pairs: DataFrame) -> DataFrame:
         return _linked(written(_possible(pairs, points, similarity), "possible_pairs"), docs, points, n, similarity)
 
-    stars = found.select("set_id", F.explode(F.array("low", "high")).alias("other")).where("set_id != other").select(*pair(F.col("set_id"), F.col("other"))).distinct()
+    # Of those two, the ones that a set meets under most of its n-grams.
+    met = found.select("set_id", F.explode(F.array("low", "high")).alias("other")).where("set_id != other").groupBy("set_id", "other").agg(F.count("*").alias("times"))
+    order = Window.partitionBy("set_id").orderBy(F.desc("times"), "other")
+    stars = met.withColumn("n", F.row_number().over(order)).where("n <= 2").select(*pair(F.col("set_id"), F.col("other"))).distinct()
     links = judged(stars)
     joined = written(components(links), "components")
     member = found.select("gram", "set_id").join(joined.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
