@@ -58,13 +58,15 @@ def flatten_outer(docs: DataFrame) -> DataFrame:
 
 
 def is_json_object(text) -> Column:
-    """True when the text is one complete, well-formed JSON object."""
-    t = F.col(text) if isinstance(text, str) else text
-    return t.rlike(r"^\s*\{") & F.try_parse_json(t).isNotNull()
-
+    """True when the text is one complete, well-formed JSON object.
 
-def _vtext(v: Column, path: str) -> Column:
-    return F.try_variant_get(v, path, "string")
+    As the only element of an array nothing may follow it, and as the only
+    value of an object it may not close that object early.  Repeated keys and
+    large documents are well-formed.
+    """
+    t = F.col(text) if isinstance(text, str) else text
+    alone = (F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == 1) & (F.size(F.json_object_keys(F.concat(F.lit('{"v":'), t, F.lit("}")))) == 1)
+    return F.coalesce(t.rlike(r"^\s*\{") & alone, F.lit(False))
 
 
 def flatten_variant(lines: DataFrame, value_col: str = "value") -> DataFrame:
@@ -75,25 +77,28 @@ def flatten_variant(lines: DataFrame, value_col: str = "value") -> DataFrame:
     JSON integer or a string holding one.  Lineage columns as in
     ``flatten_outer``; the batch is the file's date folder.
     """
-    parsed = lines.select(
-        F.when(F.col(value_col).rlike(r"^\s*\{"), F.try_parse_json(value_col)).alias("v"),
-        "source_file", "line_no", "ingestion_ts",
-    )
+    # Elements stay JSON text, so 7000.0 does not pass for an integer.
+    document = F.from_json(value_col, "member_id string, feed_date string, redemptions array<string>")
+    parsed = lines.where(is_json_object(value_col)).select(document.alias("v"), "source_file", "line_no", "ingestion_ts")
     exploded = parsed.select(
-        blank_to_null(_vtext(F.col("v"), "$.member_id")).alias("member_id"),
-        compact_ymd_date(_vtext(F.col("v"), "$.feed_date")).alias("feed_date"),
-        F.posexplode(F.try_variant_get("v", "$.redemptions", "array<variant>")).alias("pos", "e"),
+        blank_to_null(F.col("v.member_id")).alias("member_id"),
+        compact_ymd_date(F.col("v.feed_date")).alias("feed_date"),
+        F.posexplode("v.redemptions").alias("pos", "e"),
         "source_file", "line_no", "ingestion_ts",
     )
-    miles_text = _vtext(F.col("e"), "$.miles_redeemed")
+
+    def field(name: str) -> Column:
+        return F.get_json_object("e", f"$.{name}")
+
+    miles_text = field("miles_redeemed")
     out = exploded.select(
         "member_id",
         "feed_date",
-        blank_to_null(_vtext(F.col("e"), "$.txn_id")).alias("txn_id"),
-        compact_ymd_date(_vtext(F.col("e"), "$.txn_date")).alias("txn_date"),
-        _vtext(F.col("e"), "$.partner").alias("partner"),
+        blank_to_null(field("txn_id")).alias("txn_id"),
+        compact_ymd_date(field("txn_date")).alias("txn_date"),
+        field("partner").alias("partner"),
         F.when(miles_text.rlike(_INTEGER_TEXT), miles_text.try_cast("bigint")).alias("miles_redeemed"),
-        clean_code(_vtext(F.col("e"), "$.status")).alias("status"),
+        clean_code(field("status")).alias("status"),
         "source_file", "line_no", "ingestion_ts",
         folder_batch("source_file").alias("batch_id"),
         "pos",

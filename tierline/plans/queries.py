@@ -357,7 +357,7 @@ def quarantine_redemptions(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF
         "member_id string, txn_id string, txn_date date, partner string, miles_redeemed bigint, status string, "
         "source_file string, line_no bigint, ingestion_ts timestamp_ntz, feed_date date"
     ).parquet(f"{out}/fact_redemption").withColumn("rejection_reason", F.lit(None).cast("string"))
-    rejects = spark.read.parquet(f"{out}/redemption_rejects")
+    rejects = spark.read.schema(rejected.schema).parquet(f"{out}/redemption_rejects")
     return fact.select(*cols).unionByName(rejects.select(*cols))
 
 
@@ -381,12 +381,12 @@ def file_quality_metrics(spark: SparkSession, folder: str) -> DataFrame:
     per_line = lines.select(
         "source_file",
         ok.alias("ok"),
-        F.when(ok, F.try_variant_get(F.try_parse_json("value"), "$.redemptions", "array<variant>")).alias("arr"),
+        F.when(ok, F.from_json("value", "redemptions array<string>")["redemptions"]).alias("arr"),
     ).select(
         "source_file", "ok",
         F.coalesce(F.size("arr"), F.lit(0)).alias("n"),
         F.coalesce(
-            F.size(F.filter("arr", lambda e: blank_to_null(F.try_variant_get(e, "$.txn_id", "string")).isNull())),
+            F.size(F.filter("arr", lambda e: blank_to_null(F.get_json_object(e, "$.txn_id")).isNull())),
             F.lit(0),
         ).alias("n_no_id"),
     )

@@ -47,7 +47,7 @@ LAYER_TABLES = {
 
 
 def create_layer_tables(spark: SparkSession, root: str, database: str = "tierline", reset: bool = False) -> DataFrame:
-    """Create (or with ``reset`` recreate) the layer tables under ``root``.
+    """Create (with ``reset`` also empty) the layer tables under ``root``.
 
     Returns one row per table column: table_name, column_name, data_type,
     nullable, is_partition.
@@ -55,12 +55,14 @@ def create_layer_tables(spark: SparkSession, root: str, database: str = "tierlin
     root = root.rstrip("/")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{root}'")
     for name, (cols, part) in LAYER_TABLES.items():
-        if reset:
-            spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
         parted = f" PARTITIONED BY ({part})" if part else ""
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {database}.{name} ({cols}) USING parquet{parted} LOCATION '{root}/{name}'"
         )
+        if reset:
+            # Dropping a table with a location leaves its files; overwriting empties it.
+            none = spark.createDataFrame([], spark.table(f"{database}.{name}").schema)
+            none.write.mode("overwrite").option("partitionOverwriteMode", "static").insertInto(f"{database}.{name}")
     rows = []
     for name in LAYER_TABLES:
         for c in spark.catalog.listColumns(f"{database}.{name}"):

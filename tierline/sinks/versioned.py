@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tierline.sinks.writes import path_exists
 
 
-POINTER_SCHEMA = "seq long, path string, written string"
+POINTER_SCHEMA = "seq long, path string, written string, buckets int"
 
 
 class VersionedTable:
@@ -40,21 +40,28 @@ class VersionedTable:
         return f"{self.root}/_versions"
 
     def current_path(self):
+        """Folder of the newest version, None before the first."""
+        newest = self._newest()
+        return newest and newest["path"]
+
+    def _newest(self):
         if not path_exists(self.spark, self._pointers):
             return None
         rows = (
             self.spark.read.schema(POINTER_SCHEMA).json(self._pointers)
             .orderBy(F.col("seq").desc(), F.col("path").desc()).limit(1).collect()
         )
-        return rows[0]["path"] if rows else None
+        return rows[0] if rows else None
 
     def read(self) -> DataFrame:
-        path = self.current_path()
-        if path is None:
+        newest = self._newest()
+        if newest is None:
             raise FileNotFoundError(f"no published version under {self.root}")
-        if self.bucket_key:
-            return self.spark.table(self._register(path))
-        return self.spark.read.parquet(path)
+        # Files must be read with the bucket count they were written with; a
+        # version that does not tell it is read as plain Parquet.
+        if self.bucket_key and newest["buckets"]:
+            return self.spark.table(self._register(newest["path"], newest["buckets"]))
+        return self.spark.read.parquet(newest["path"])
 
     @staticmethod
     def _table_name(path: str) -> str:
@@ -69,7 +76,7 @@ class VersionedTable:
             f"CREATE DATABASE IF NOT EXISTS tierline_state LOCATION '{shared_folder(self.spark)}/tierline/_catalog'"
         )
 
-    def _register(self, path: str) -> str:
+    def _register(self, path: str, buckets: int) -> str:
         """Register a bucketed version in the catalog (once per session)."""
         name = self._table_name(path)
         if not self.spark.catalog.tableExists(name):
@@ -78,7 +85,7 @@ class VersionedTable:
             cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet "
-                f"CLUSTERED BY (`{self.bucket_key}`) INTO {self.buckets} BUCKETS LOCATION '{path}'"
+                f"CLUSTERED BY (`{self.bucket_key}`) INTO {buckets} BUCKETS LOCATION '{path}'"
             )
         return name
 
@@ -98,7 +105,7 @@ class VersionedTable:
                 w = w.partitionBy(partition_by)
             w.parquet(path)
         pointer = self.spark.createDataFrame(
-            [(seq, path, _dt.datetime.now(_dt.timezone.utc).isoformat())], POINTER_SCHEMA
+            [(seq, path, _dt.datetime.now(_dt.timezone.utc).isoformat(), self.buckets if self.bucket_key else None)], POINTER_SCHEMA
         )
         pointer.coalesce(1).write.mode("append").json(self._pointers)
         return path

@@ -14,9 +14,9 @@ from pyspark.sql import SparkSession
 def shared_folder(spark: SparkSession) -> str:
     """The session's shared checkpoint folder.
 
-    When the session names none (a local session, as in tests), a private
-    folder is created and set as the checkpoint folder, so later calls and
-    ``DataFrame.checkpoint`` agree on it.
+    When a local session names none, a private folder is created and set as
+    the checkpoint folder, so later calls and ``DataFrame.checkpoint`` agree on
+    it.  On a cluster executors do not share local folders, so one must be named.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -24,6 +24,8 @@ def shared_folder(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     folder = tempfile.mkdtemp(prefix="tierline-")
     spark.sparkContext.setCheckpointDir(folder)
     return folder

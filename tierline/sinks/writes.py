@@ -40,8 +40,10 @@ def rebalanced(df: DataFrame, partition_by) -> DataFrame:
 
 
 def write_snapshot(df: DataFrame, path: str, partition_by=None) -> None:
+    """Replace everything under ``path``, whatever the session's own mode of
+    overwriting partitions: a member that moved must leave the old partition."""
     if partition_by:
-        rebalanced(df, partition_by).write.mode("overwrite").partitionBy(*_cols(partition_by)).parquet(path)
+        rebalanced(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*_cols(partition_by)).parquet(path)
     else:
         df.write.mode("overwrite").parquet(path)
 
