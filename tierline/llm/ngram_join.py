@@ -27,6 +27,8 @@ from tierline.llm.word_repeats import word_hashes
 LEAST_GROUPS, MOST_GROUPS = 64, 65_536
 #: Frequent n-grams that all tasks know and rank last; how many changes only the speed.
 FREQUENT_KNOWN, FREQUENT_FROM = 300_000, 16
+#: Rounds in which sets are compared with few others, before the rest is.
+STAR_ROUNDS = 2
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _CASE = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
@@ -140,12 +142,18 @@ def _possible(pairs: DataFrame, points: DataFrame, similarity: float) -> DataFra
     return pairs.join(side("a"), "a").join(side("b"), "b").where(near).select("a", "b", "size_a", "size_b", "counts_a", "counts_b").mapInArrow(bounded, "a long, b long")
 
 
-def _linked(pairs: DataFrame, docs: DataFrame, points: DataFrame, n: int, similarity: float) -> DataFrame:
-    """The ``pairs`` (a, b) of sets that reach the similarity exactly."""
+def _sets(needed: DataFrame, docs: DataFrame, points: DataFrame, n: int) -> DataFrame:
+    """The n-grams of each of the ``needed`` (set_id)."""
     def sets(batches):
         for batch in slices(batches):
             yield pa.RecordBatch.from_arrays([batch.column("set_id"), pa.array([s.tobytes() for s in ngram_sets(batch.column("text").to_pylist(), n)], pa.binary())], ["set_id", "grams"])
 
+    chosen = needed.join(points, "set_id").select("set_id", "row_id")
+    return written(docs.select("row_id", "text").join(chosen, "row_id").dropDuplicates(["set_id"]).select("set_id", "text").mapInArrow(sets, "set_id long, grams binary"), "ngram_sets")
+
+
+def _linked(pairs: DataFrame, held: DataFrame, similarity: float) -> DataFrame:
+    """The ``pairs`` (a, b) of sets that reach the similarity exactly."""
     def exact(batches):
         for batch in batches:
             found = []
@@ -155,9 +163,6 @@ def _linked(pairs: DataFrame, docs: DataFrame, points: DataFrame, n: int, simila
                 found.append(shared >= similarity * (len(left) + len(right) - shared) - 1e-9)
             yield pa.RecordBatch.from_arrays([batch.column("a").filter(pa.array(found, pa.bool_())), batch.column("b").filter(pa.array(found, pa.bool_()))], ["a", "b"])
 
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    chosen = needed.join(points, "set_id").select("set_id", "row_id")
-    held = written(docs.select("row_id", "text").join(chosen, "row_id").dropDuplicates(["set_id"]).select("set_id", "text").mapInArrow(sets, "set_id long, grams binary"), "ngram_sets")
     joined = pairs.join(held.toDF("a", "grams_a"), "a").join(held.toDF("b", "grams_b"), "b")
     return written(joined.select("a", "b", "grams_a", "grams_b").mapInArrow(exact, "a long, b long"), "similar_sets")
 
@@ -171,28 +176,42 @@ def similar_documents(docs: DataFrame, n: int = 5, similarity: float = 0.75) ->
     is linked with nothing and is its own component, as is a null doc_id that
     has no link.  Repeated rows stay.
     """
+    spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     docs = docs.withColumn("row_id", F.xxhash64("doc_id", "text"))
     rows = written(_points(docs, n), "set_points")
     points = written(rows.where("size > 0").groupBy("set_id").agg(F.min("row_id").alias("row_id"), F.first("size").alias("size"), F.first("counts").alias("counts")), "sets")
 
     grams = _rarest(docs, n, similarity, _frequent(docs, n))
-    common = grams.groupBy("gram").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low != high")
+    common = grams.groupBy("gram").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low != high").select("gram")
     found = written(grams.join(common, "gram").distinct(), "common_grams")
+    held = _sets(found.select("set_id").distinct(), docs, points, n)
 
     def pair(left: Column, right: Column) -> list[Column]:
         return [F.least(left, right).alias("a"), F.greatest(left, right).alias("b")]
 
     def judged(pairs: DataFrame) -> DataFrame:
-        return _linked(written(_possible(pairs, points, similarity), "possible_pairs"), docs, points, n, similarity)
-
-    # Of those two, the ones that a set meets under most of its n-grams.
-    met = found.select("set_id", F.explode(F.array("low", "high")).alias("other")).where("set_id != other").groupBy("set_id", "other").agg(F.count("*").alias("times"))
-    order = Window.partitionBy("set_id").orderBy(F.desc("times"), "other")
-    stars = met.withColumn("n", F.row_number().over(order)).where("n <= 2").select(*pair(F.col("set_id"), F.col("other"))).distinct()
-    links = judged(stars)
-    joined = written(components(links), "components")
-    member = found.select("gram", "set_id").join(joined.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+        return _linked(written(_possible(pairs, points, similarity), "possible_pairs"), held, similarity)
+
+    def members(joined: DataFrame) -> DataFrame:
+        named = joined.withColumnRenamed("node", "set_id")
+        return found.join(named, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+
+    links = spark.createDataFrame([], "a long, b long")
+    joined = spark.createDataFrame([], "node long, component long")
+    for turn in range(STAR_ROUNDS):
+        # Each set meets one of the least and one of the greatest component under
+        # its n-grams, another one in each round; most of them are the same few.
+        member = members(joined)
+        named = F.struct("component", F.xxhash64("set_id", F.lit(turn)).alias("turn"), "set_id")
+        ends = member.groupBy("gram").agg(F.min(named).alias("low"), F.max(named).alias("high")).where("low.component != high.component")
+        other = F.explode(F.array("low", "high")).alias("other")
+        met = member.join(ends, "gram").select("set_id", "component", other).where("component != other.component").groupBy("set_id", F.col("other.set_id").alias("other")).agg(F.count("*").alias("times"))
+        order = Window.partitionBy("set_id").orderBy(F.desc("times"), "other")
+        stars = met.withColumn("n", F.row_number().over(order)).where("n <= 2").select(*pair(F.col("set_id"), F.col("other"))).distinct()
+        links = links.union(judged(stars))
+        joined = written(components(links), "components")
+    member = members(joined)
     split = member.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("gram")
     member = written(member.join(split, "gram").join(points.select("set_id", "size"), "set_id"), "open_grams")
     left, right = member.alias("l"), member.alias("r")
