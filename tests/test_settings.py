@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from tierline.operators import redemptions
+from tierline.plans import queries
 from tierline.sinks import tables, writes
 from tierline.sinks.versioned import VersionedTable
 
@@ -54,3 +55,11 @@ def test_reset_empties_the_tables(spark, tmp_path):
         assert spark.table(f"{name}.{table}").count() == 1
     tables.create_layer_tables(spark, str(tmp_path), database=name, reset=True)
     assert all(spark.table(f"{name}.{table}").count() == 0 for table in tables.LAYER_TABLES)
+
+
+def test_feed_lag_counts_from_the_folder_date(spark, tmp_path):
+    rows = [("p/20240315/a.json", "2024-03-16 01:00:05.9"), ("p/20240315/a.json", "2024-03-20 00:00:00"), ("p/20240315/b.json", "2024-03-14 23:59:59.5"), ("p/20241399/c.json", "2024-03-14 00:00:00")]
+    frame = spark.createDataFrame(rows, "source_file string, t string").withColumn("ingestion_ts", F.to_timestamp_ntz("t"))
+    frame.withColumns({"line_no": F.lit(1), "value": F.lit("x")}).write.parquet(str(tmp_path / "redemption_json.parquet"))
+    found = {r.source_file: r.lag_seconds for r in queries.partner_feed_lag(spark, str(tmp_path)).collect()}
+    assert found == {"p/20240315/a.json": 90005, "p/20240315/b.json": -1, "p/20241399/c.json": None}

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierline.functions.codes import MEMBER_FLAGS
-from tierline.functions.derive import age_at, as_date, batch_id_of, stale_at, stale_label, ts_literal
+from tierline.functions.dates import compact_ymd_date
+from tierline.functions.derive import age_at, as_date, batch_id_of, folder_batch, stale_at, stale_label, ts_literal
 from tierline.functions.text import blank_to_null, clean_code
 from tierline.operators import dimension, quality, ranking, redemptions, reports, sketches, staging
 from tierline.operators.layouts import LAYOUTS, normalize
@@ -478,3 +479,14 @@ def stale_members_report(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF)
         F.round(F.avg("days"), 1).alias("avg_days_since_flight"),
         F.max("days").cast("bigint").alias("max_days_since_flight"),
     )
+
+
+def partner_feed_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Per partner file, the seconds from the start of its folder's date to its
+    first landing: negative when early, NULL without a valid date."""
+    files = _inputs(spark, folder).table("redemption_json").groupBy("source_file").agg(F.min("ingestion_ts").alias("landed_ts"))
+    dated = files.withColumn("feed_date", compact_ymd_date(folder_batch("source_file")))
+    # By calendar fields, so that no time zone plays a part.
+    of_day = F.hour("landed_ts") * 3600 + F.minute("landed_ts") * 60 + F.second("landed_ts")
+    lag = F.datediff("landed_ts", "feed_date").cast("bigint") * 86400 + of_day
+    return dated.select("source_file", "feed_date", "landed_ts", lag.alias("lag_seconds"))
