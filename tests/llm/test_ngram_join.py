@@ -3,6 +3,8 @@ texts made up for the test."""
 
 import random
 
+import pytest
+
 from tierline.llm import ngram_join
 from tierline.llm.components import components
 
@@ -27,8 +29,10 @@ def plain(rows):
     return {d: (len(s), least[d]) for d, s in sets.items()}
 
 
-def test_groups_match_a_full_comparison(spark, monkeypatch):
+@pytest.mark.parametrize("crowded", [4, 1000])
+def test_groups_match_a_full_comparison(spark, monkeypatch, crowded):
     monkeypatch.setattr(ngram_join, "FREQUENT_FROM", 4)
+    monkeypatch.setattr(ngram_join, "CROWDED", crowded)
     rng = random.Random(4)
     word = lambda: rng.choice("ABcdefghij") + rng.choice("klmnopqr") + rng.choice("stuvé")
     passage = [word() for _ in range(30)]

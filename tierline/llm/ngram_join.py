@@ -29,6 +29,9 @@ LEAST_GROUPS, MOST_GROUPS = 64, 65_536
 FREQUENT_KNOWN, FREQUENT_FROM = 300_000, 16
 #: Rounds in which sets are compared with few others, before the rest is.
 STAR_ROUNDS = 2
+#: From so many sets under one n-gram on, the n-grams that each has alone are
+#: counted to refuse pairs before they are formed; changes only the speed.
+CROWDED = 50
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _CASE = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
@@ -152,6 +155,19 @@ def _sets(needed: DataFrame, docs: DataFrame, points: DataFrame, n: int) -> Data
     return written(docs.select("row_id", "text").join(chosen, "row_id").dropDuplicates(["set_id"]).select("set_id", "text").mapInArrow(sets, "set_id long, grams binary"), "ngram_sets")
 
 
+def _alone(chosen: DataFrame, held: DataFrame) -> DataFrame:
+    """``set_id, alone``: how many n-grams of each ``chosen`` set no other of
+    them has.  Two of them share none of these, which bounds their similarity."""
+    def grams(batches):
+        for batch in slices(batches, "grams"):
+            sets = [np.frombuffer(x.as_buffer(), np.int64) for x in batch.column("grams")]
+            owners = np.repeat(batch.column("set_id").to_numpy(), [len(s) for s in sets])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([np.zeros(0, np.int64), *sets])), pa.array(owners)], ["gram", "set_id"])
+
+    single = held.join(chosen, "set_id").select("set_id", "grams").mapInArrow(grams, "gram long, set_id long").groupBy("gram").agg(F.count("*").alias("sets"), F.min("set_id").alias("set_id")).where("sets = 1")
+    return chosen.join(single.groupBy("set_id").agg(F.count("*").alias("alone")), "set_id", "left").select("set_id", F.coalesce("alone", F.lit(0)).alias("alone"))
+
+
 def _linked(pairs: DataFrame, held: DataFrame, similarity: float) -> DataFrame:
     """The ``pairs`` (a, b) of sets that reach the similarity exactly."""
     def exact(batches):
@@ -197,25 +213,37 @@ def similar_documents(docs: DataFrame, n: int = 5, similarity: float = 0.75) ->
         named = joined.withColumnRenamed("node", "set_id")
         return found.join(named, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
 
+    # The centre of a group of near copies has few n-grams of its own, so most of
+    # its rarest ones are common.  It links to more of the group than others do.
+    central = found.groupBy("set_id").agg(F.count("*").alias("common")).join(points.select("set_id", "size"), "set_id")
+    found = written(found.join(central.select("set_id", "size", F.round(F.col("common") / F.col("size"), 3).alias("central")), "set_id"), "central_grams")
+    centre = F.max(F.struct("central", "component", "set_id"))
+
     links = spark.createDataFrame([], "a long, b long")
     joined = spark.createDataFrame([], "node long, component long")
     for turn in range(STAR_ROUNDS):
-        # Each set meets one of the least and one of the greatest component under
-        # its n-grams, another one in each round; most of them are the same few.
+        # Each set meets one of the least component under its n-grams, and the
+        # centre, later one of the greatest component; most are the same few.
         member = members(joined)
         named = F.struct("component", F.xxhash64("set_id", F.lit(turn)).alias("turn"), "set_id")
-        ends = member.groupBy("gram").agg(F.min(named).alias("low"), F.max(named).alias("high")).where("low.component != high.component")
-        other = F.explode(F.array("low", "high")).alias("other")
+        ends = member.groupBy("gram").agg(F.min(named).alias("low"), F.max(named).alias("high"), centre.alias("centre")).where("low.component != high.component")
+        other = F.explode(F.array(*[F.struct(f"{end}.component", f"{end}.set_id") for end in ("low", "high" if turn else "centre")])).alias("other")
         met = member.join(ends, "gram").select("set_id", "component", other).where("component != other.component").groupBy("set_id", F.col("other.set_id").alias("other")).agg(F.count("*").alias("times"))
         order = Window.partitionBy("set_id").orderBy(F.desc("times"), "other")
         stars = met.withColumn("n", F.row_number().over(order)).where("n <= 2").select(*pair(F.col("set_id"), F.col("other"))).distinct()
         links = links.union(judged(stars))
         joined = written(components(links), "components")
+    # What is left are pairs of different components.  The centre's component is
+    # compared with the others only, not with itself.
     member = members(joined)
-    split = member.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("gram")
-    member = written(member.join(split, "gram").join(points.select("set_id", "size"), "set_id"), "open_grams")
-    left, right = member.alias("l"), member.alias("r")
-    apart = (F.col("l.gram") == F.col("r.gram")) & (F.col("l.component") < F.col("r.component")) & (F.least("l.size", "r.size") >= similarity * F.greatest("l.size", "r.size") - 1e-6)
+    split = member.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high"), centre.alias("centre"), F.count("*").alias("sets")).where("low != high")
+    member = written(member.join(split.select("gram", F.col("centre.component").alias("main"), (F.col("sets") >= CROWDED).alias("crowded")), "gram"), "open_grams")
+    alone = written(_alone(member.where("crowded").select("set_id").distinct(), held), "own_grams")
+    member = member.join(alone, "set_id", "left").where(~F.col("crowded") | (F.col("size") - F.col("alone") >= similarity * F.col("size") - 1e-6))
+    left, right = member.where("component != main").alias("l"), member.alias("r")
+    most = F.least(F.col("l.size") - F.col("l.alone"), F.col("r.size") - F.col("r.alone"))
+    may = F.coalesce(most >= similarity * (most + F.col("l.alone") + F.col("r.alone")) - 1e-6, F.lit(True))
+    apart = (F.col("l.gram") == F.col("r.gram")) & ((F.col("r.component") == F.col("r.main")) | (F.col("l.component") < F.col("r.component"))) & (F.least("l.size", "r.size") >= similarity * F.greatest("l.size", "r.size") - 1e-6) & may
     rest = left.join(right, apart).select(*pair(F.col("l.set_id"), F.col("r.set_id"))).distinct()
     joined = components(links.union(judged(rest)))
 
