@@ -190,7 +190,13 @@ def unknown_statuses(fact: DataFrame) -> DataFrame:
 COPY_ORDER = ("ingestion_ts", "source_file", "line_no", "pos")
 
 
-def first_copy_flag(rows: DataFrame) -> DataFrame:
+def first_copies(rows: DataFrame) -> DataFrame:
+    """``txn_id`` and the COPY_ORDER columns of the first copy of each non-NULL id."""
+    firsts = rows.where(F.col("txn_id").isNotNull()).groupBy("txn_id").agg(F.min(F.struct(*COPY_ORDER)).alias("first"))
+    return firsts.select("txn_id", "first.*")
+
+
+def first_copy_flag(rows: DataFrame, stored: DataFrame = None) -> DataFrame:
     """Adds ``is_first_copy``: true for exactly one row per non-NULL txn_id,
     the first under COPY_ORDER; NULL for rows without an id.
 
@@ -203,10 +209,16 @@ def first_copy_flag(rows: DataFrame) -> DataFrame:
     the first key back salts any hot id, so no step sends all rows of one id
     to one task.  Rows without an id bypass the join
     instead of landing in one shuffle partition.
+
+    ``stored`` holds first copies loaded before (see ``first_copies``); an id
+    whose first copy is among them has none in ``rows``.
     """
     key = F.struct(*[F.col(c) for c in COPY_ORDER])
     keyed = rows.where(F.col("txn_id").isNotNull()).withColumn("_copy_key", key)
     firsts = keyed.groupBy("txn_id").agg(F.min("_copy_key").alias("_first_key"))
+    if stored is not None:
+        known = stored.join(firsts.select("txn_id"), "txn_id", "left_semi").select("txn_id", key.alias("_first_key"))
+        firsts = firsts.unionByName(known).groupBy("txn_id").agg(F.min("_first_key").alias("_first_key"))
     joined = join_spreading_hot_keys(keyed, firsts, "txn_id", "inner")
     later = joined.where(F.col("_copy_key") > F.col("_first_key")).withColumn("is_first_copy", F.lit(False))
     tied = (
@@ -236,10 +248,11 @@ def redemption_rules(dim_member_known: Column) -> dict:
     }
 
 
-def quarantine(flat: DataFrame, dim: DataFrame) -> DataFrame:
+def quarantine(flat: DataFrame, dim: DataFrame, stored: DataFrame = None) -> DataFrame:
     """Every flattened transaction with ``rejection_reason``: the broken rules
-    in rule order, comma-separated; NULL when accepted."""
-    with_first = first_copy_flag(flat)
+    in rule order, comma-separated; NULL when accepted.  ``stored`` holds the
+    first copies of transactions loaded before."""
+    with_first = first_copy_flag(flat, stored)
     known = dim.select("member_id").withColumn("_known", F.lit(True))
     # Hot ids are read off the flattened input, a cheap scan, not the flagged rows.
     hot = hot_keys(flat, "member_id")

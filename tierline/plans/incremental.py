@@ -95,12 +95,9 @@ class Ledger:
     def attempts(self) -> DataFrame:
         return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.path)
 
-    def committed_runs(self) -> list:
-        rows = (
-            self.attempts().where((F.col("status") == "SUCCEEDED") & F.col("run_id").isNotNull())
-            .select("run_id").distinct().collect()
-        )
-        return sorted(r[0] for r in rows)
+    def committed_runs(self) -> DataFrame:
+        """``run_id`` of every run that recorded its success."""
+        return self.attempts().where((F.col("status") == "SUCCEEDED") & F.col("run_id").isNotNull()).select("run_id").distinct()
 
     def record(self, files: DataFrame, status: str, run_id: str, run_ts) -> None:
         """Append one attempt per file.  Attempt ids continue after the largest
@@ -118,8 +115,8 @@ class Ledger:
 
 def apply_files(spark: SparkSession, inp: Inputs, files: DataFrame, root: str, run_id: str,
                 state: VersionedTable) -> DataFrame:
-    """Stage, quarantine and merge the member rows and flatten the redemption
-    rows of ``files`` under ``root``/<layer>/run_id=<run_id>; publish the
+    """Stage all member rows, quarantine the flagged ones, merge the others and
+    flatten the redemption rows of ``files`` under ``root``/<layer>/run_id=<run_id>; publish the
     merged dimension state.  Returns ``files``."""
     keys = files.select("source_file")
     member_parts = []
@@ -129,7 +126,7 @@ def apply_files(spark: SparkSession, inp: Inputs, files: DataFrame, root: str, r
             member_parts.append(staging.stage_layout(rows, layout, inp.as_of, keep_raw=True))
     staged = reduce(DataFrame.unionByName, member_parts)
     flagged = quality.with_flags(staged, inp.as_of)
-    flagged.where(~quality.any_flag()).drop("raw_record", *[c for c in flagged.columns if c.startswith("dq_")]) \
+    flagged.drop("raw_record", *[c for c in flagged.columns if c.startswith("dq_")]) \
         .write.mode("overwrite").parquet(f"{root}/stg_member/run_id={run_id}")
     flagged.where(quality.any_flag()).select(
         "layout", "source_file", "line_no", "ingestion_ts", "batch_id", "member_id",
@@ -150,7 +147,7 @@ def apply_files(spark: SparkSession, inp: Inputs, files: DataFrame, root: str, r
 def run_incremental(spark: SparkSession, inp: Inputs, ledger: Ledger, root: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     """Process every pending file once and record its success.  Returns one
     row per processed file: source_file, feed, batch_id, rows_read."""
-    run_id = uuid.uuid4().hex[:12]
+    run_id = f"run-{uuid.uuid4().hex[:12]}"  # never read back as a number
     pending = pending_files(inp, ledger.attempts()).checkpoint(eager=True)
     if pending.isEmpty():
         return pending.select("source_file", "feed", "batch_id", F.col("rows").alias("rows_read"))
@@ -176,5 +173,4 @@ def current_state(spark: SparkSession, root: str, as_of) -> DataFrame:
 
 def committed_rows(spark: SparkSession, ledger: Ledger, root: str, layer: str) -> DataFrame:
     """A layer's rows from committed runs only."""
-    paths = [f"{root}/{layer}/run_id={r}" for r in ledger.committed_runs()]
-    return spark.read.option("basePath", f"{root}/{layer}").parquet(*paths)
+    return spark.read.parquet(f"{root}/{layer}").join(ledger.committed_runs(), "run_id", "left_semi")

@@ -39,6 +39,11 @@ STAGING_SCHEMA = (
     "ingestion_ts timestamp_ntz, batch_id string"
 )
 
+# First copy of each transaction id of a batch, kept to know repeats in later ones.
+FIRST_COPY_SCHEMA = (
+    "txn_id string, ingestion_ts timestamp_ntz, source_file string, line_no bigint, pos int, batch_id string"
+)
+
 FACT_SCHEMA = (
     "member_id string, txn_id string, txn_date date, partner string, miles_redeemed bigint, status string, "
     "feed string, source_file string, line_no bigint, ingestion_ts timestamp_ntz, pos int, feed_date date, "
@@ -155,29 +160,43 @@ def redemption_flatten_job(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- warehouse load ---------------------------------------------------------------
 
-def warehouse_load(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, run_ts=DEFAULT_RUN_TS) -> DataFrame:
+def warehouse_load(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, run_ts=DEFAULT_RUN_TS,
+                   database: str = None, root: str = None) -> DataFrame:
     """Stage the formal layout, merge each member's latest eligible formal
     record into the current dimension, load partner transactions into the
     fact and expose enriched redemptions and one view per country.  Returns
-    the new dimension."""
+    the new dimension.
+
+    Name a ``database`` (and the ``root`` folder of its tables) to keep the
+    warehouse: its tables are created only if absent, a later load replaces
+    staging and fact and merges into the stored dimension, and the views
+    ``enriched_redemptions``, ``table_india``, ``table_usa`` and ``table_aus``
+    lie in it.  Without a name each load makes a new one.
+    """
     inp = _inputs(spark, folder, as_of, run_ts)
-    root = run_folder(spark, "warehouse_load")
-    db = f"tierline_{uuid.uuid4().hex[:12]}"
-    tables.create_layer_tables(spark, f"{root}/tables", database=db)
-    formal = staging.stage_layout(inp.table("members_formal"), "formal", as_of)
-    formal.select(*[c for c in tables.table_columns("stg_member")]).write.insertInto(f"{db}.stg_member")
+    run = run_folder(spark, "warehouse_load")
+    db = database or f"tierline_{uuid.uuid4().hex[:12]}"
+    tables.create_layer_tables(spark, root or f"{run}/tables", database=db)
+
+    def fill(rows: DataFrame, name: str) -> None:
+        rows = rows.select(*tables.table_columns(name))
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "static").insertInto(f"{db}.{name}")
+
+    fill(staging.stage_layout(inp.table("members_formal"), "formal", as_of), "stg_member")
     source = ranking.latest_valid_record(quality.eligible(spark.table(f"{db}.stg_member"), as_of))
-    dim = dimension.upsert(inp.table("member_current"), source, run_ts)
-    store = VersionedTable(spark, f"{root}/dim_member_current")
-    store.publish(dim)
-    current = store.read()
-    fact = redemptions.flatten_variant(inp.table("redemption_json")).withColumn(
-        "ingestion_ts", ts_literal(run_ts)
+    stored = spark.table(f"{db}.dim_member_current")
+    # The table can't be overwritten while it is read, so the merge is written first.
+    merged = dimension.upsert(inp.table("member_current") if stored.isEmpty() else stored, source, run_ts)
+    fill(writes.materialize(merged, f"{run}/merged"), "dim_member_current")
+    fill(redemptions.flatten_variant(inp.table("redemption_json")).withColumn("ingestion_ts", ts_literal(run_ts)), "fact_redemption")
+
+    current = spark.table(f"{db}.dim_member_current")
+    for view, code in COUNTRY_VIEWS:
+        spark.sql(f"CREATE OR REPLACE VIEW {db}.{view} AS SELECT * FROM {db}.dim_member_current WHERE country = '{code}'")
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {db}.enriched_redemptions AS SELECT f.*, d.member_name, d.tier_code, d.country "
+        f"FROM {db}.fact_redemption f JOIN {db}.dim_member_current d ON f.member_id = d.member_id"
     )
-    fact.select(*tables.table_columns("fact_redemption")).write.insertInto(f"{db}.fact_redemption")
-    redemptions.enrich(spark.table(f"{db}.fact_redemption"), current).createOrReplaceTempView(f"{db}_enriched")
-    for code, view in (("IND", "table_india"), ("USA", "table_usa"), ("AUS", "table_aus")):
-        current.where(F.col("country") == code).createOrReplaceTempView(f"{db}_{view}")
     return current.select(*dimension.DIM_COLUMNS)
 
 
@@ -292,15 +311,19 @@ def write_redemptions_by_feed_date(spark: SparkSession, folder: str, feed_date:
     return back.select(*redemptions.TXN_COLUMNS)
 
 
-def idempotent_member_batch_rerun(spark: SparkSession, folder: str, batch: str = "20240315", as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Load every batch into staging once, then rerun one batch twice; the
-    rerun replaces only its own partition."""
-    staged = _staging_rows(_inputs(spark, folder, as_of))
-    out = f"{run_folder(spark, 'idempotent_member_batch_rerun')}/stg_member"
-    writes.replace_partitions(staged, out, "batch_id")
-    for _ in range(2):
-        writes.replace_partition(staged, out, "batch_id", batch)
-    return spark.read.schema(STAGING_SCHEMA).parquet(out).select(*STAGING_TABLE_COLUMNS)
+def idempotent_member_batch_rerun(spark: SparkSession, folder: str, batch: str = "20240315", as_of=DEFAULT_AS_OF,
+                                  run_ts=DEFAULT_RUN_TS, root: str = None) -> DataFrame:
+    """Load every batch into staging and quarantine once, then rerun one batch
+    twice; the rerun replaces only its own partition in both.  Returns staging;
+    the layers lie under ``root`` (a new folder unless given)."""
+    root = root or run_folder(spark, "idempotent_member_batch_rerun")
+    staged = staging.stage_all(_inputs(spark, folder, as_of).member_tables(), as_of, keep_raw=True)
+    rejects = quarantine_rows(quality.with_flags(staged, as_of), run_ts)
+    for layer, rows in (("stg_member", staged.select(*STAGING_TABLE_COLUMNS)), ("member_rejects", rejects)):
+        writes.replace_partitions(rows, f"{root}/{layer}", "batch_id")
+        for _ in range(2):
+            writes.replace_partition(rows, f"{root}/{layer}", "batch_id", batch)
+    return spark.read.schema(STAGING_SCHEMA).parquet(f"{root}/stg_member").select(*STAGING_TABLE_COLUMNS)
 
 
 def idempotent_redemption_rerun(spark: SparkSession, folder: str, batch: str = "20240315") -> DataFrame:
@@ -506,10 +529,11 @@ def correct_batch(spark: SparkSession, inp: Inputs, batch: str, state_dim: DataF
     remaining eligible record; members left without a candidate drop out.
     Returns the corrected dimension (rebuilt columns)."""
     staged = inp.staged()
-    writes.replace_partitions(staged, f"{root}/stg_member", "batch_id")
-    empty = staged.limit(0)
-    writes.replace_partition(empty, f"{root}/stg_member", "batch_id", batch)
-    writes.replace_partition(empty.select("member_id", "source_file", "batch_id"), f"{root}/member_rejects", "batch_id", batch)
+    raw = staging.stage_all(inp.member_tables(), inp.as_of, keep_raw=True)
+    rejects = quarantine_rows(quality.with_flags(raw, inp.as_of), inp.run_ts)
+    for layer, rows in (("stg_member", staged), ("member_rejects", rejects)):
+        writes.replace_partitions(rows, f"{root}/{layer}", "batch_id")
+        writes.replace_partition(rows.limit(0), f"{root}/{layer}", "batch_id", batch)
     remaining = spark.read.schema(staged.schema).parquet(f"{root}/stg_member")
     affected = staged.where(F.col("batch_id") == batch).where(F.col("member_id").isNotNull()).select(
         "member_id"
@@ -566,7 +590,8 @@ def run_daily_batch(spark: SparkSession, inp: Inputs, batch: str, root: str) ->
     Lands the batch's raw member records and partner lines, stages and flags
     its member rows (rejects to the quarantine), merges its latest valid
     records into the dimension state with the recency guard, loads its fact
-    rows, quarantines its bad redemption rows and stores its audit row.
+    rows, quarantines its bad redemption rows (repeats of transactions from
+    other batches loaded before included) and stores its audit row.
     Every layer write replaces exactly the batch's partition and the merge is
     idempotent, so running the same batch again leaves every table as after
     one run.  Returns the audit row.
@@ -602,11 +627,16 @@ def run_daily_batch(spark: SparkSession, inp: Inputs, batch: str, root: str) ->
     fact = inp.fact().where(F.col("batch_id") == batch)
     writes.replace_partition(fact, f"{root}/fact_redemption", "batch_id", batch)
     flat = redemptions.flatten_outer(inp.table("redemption_docs").where(F.col("load_batch_id") == batch))
-    rejects = redemptions.quarantine(flat, dim).where(F.col("rejection_reason").isNotNull()).select(
+    ids = f"{root}/redemption_ids"
+    stored = None
+    if writes.path_exists(spark, ids):
+        stored = spark.read.schema(FIRST_COPY_SCHEMA).parquet(ids).where(F.col("batch_id") != batch)
+    rejects = redemptions.quarantine(flat, dim, stored).where(F.col("rejection_reason").isNotNull()).select(
         "member_id", "txn_id", "rejection_reason", ts_literal(run_ts).alias("rejected_ts"),
         "source_file", "line_no", "batch_id",
     )
     writes.replace_partition(rejects, f"{root}/redemption_rejects", "batch_id", batch)
+    writes.replace_partition(redemptions.first_copies(flat).withColumn("batch_id", F.lit(batch)), ids, "batch_id", batch)
     return record_batch_metrics(spark, inp, batch, f"{root}/metrics")
 
 
