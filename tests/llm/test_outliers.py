@@ -34,9 +34,21 @@ def test_outliers_of_a_group_go_and_the_rest_stays(spark):
     found = {r.doc_id: r for r in outliers.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, distance string")).collect()}
     assert len(found) == len(rows)
     assert all(found[k].kept for k in range(300)) and not any(found[1000 + k].kept for k in range(20))
-    assert found[2000].kept and found[2000].distance is None
+    assert not found[2000].kept  # the only one of its language, judged by the corpus
     assert found[3000].base_failed and found[3001].base_failed and not found[3001].kept
 
 
+def test_small_groups_are_judged_by_their_language_or_the_corpus(spark):
+    rng = random.Random(6)
+    word = lambda n: "".join(rng.choice("abcdefgh") for _ in range(rng.randint(n, n + 6)))
+    text = lambda n, mark="": " ".join(word(n) + mark for _ in range(rng.randint(60, 400)))
+    # No source has more than two texts; words of the second language are long.
+    rows = [(k, text(2), "a", f"s{k // 2}") for k in range(300)] + [(1000 + k, text(12), "b", f"s{k // 2}") for k in range(60)]
+    rows += [(2000, text(2, "%%%%"), "a", "s0"), (2001, text(12, "%%%%"), "b", None), (2002, text(2, "%%%%"), None, None), (2003, text(2), None, None), (2004, text(12), "a", None)]
+    found = {r.doc_id: r for r in outliers.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()}
+    assert len(found) == len(rows) and all(r.distance is not None for r in found.values())
+    assert {k for k, r in found.items() if not r.kept} == {2000, 2001, 2002, 2004}
+
+
 def test_empty_table(spark):
     assert outliers.judge(spark.createDataFrame([], "doc_id long, text string, lang string, source string")).count() == 0

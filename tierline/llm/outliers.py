@@ -4,6 +4,7 @@ Fixed rules reject texts that are too short or mostly repeat themselves.  The
 others are judged against their own language and source: the minimum covariance
 determinant gives the centre and spread of the densest part of each group, and
 documents whose statistics lie far outside by Mahalanobis distance are rejected.
+Small groups are judged by their language, or else by the whole corpus.
 All of it is DataFrame expressions.
 """
 
@@ -72,9 +73,10 @@ def _fit(spread: DataFrame) -> DataFrame:
 
 
 def _measured(rows: DataFrame, fits: DataFrame, how: str = "inner") -> DataFrame:
-    """``rows`` with their squared Mahalanobis distance in ``_distance``."""
+    """``rows`` with their squared Mahalanobis distance in ``_distance``.  The fits
+    go to every task, as one group may hold most of the rows."""
     parts = [sum((F.col(f"w_{i}_{j}") * (F.col(f) - F.col(f"m_{j}")) for j, f in enumerate(list(FEATURES)[: i + 1])), F.lit(0.0)) ** 2 for i in range(len(FEATURES))]
-    return rows.join(fits, "_group", how).withColumn("_distance", sum(parts, F.lit(0.0)))
+    return rows.join(F.broadcast(fits), "_group", how).withColumn("_distance", sum(parts, F.lit(0.0)))
 
 
 def judge(docs: DataFrame, keys: tuple[str, ...] = ("lang", "source"), id_column: str = "doc_id", dense_share: float = 0.75, steps: int = 3,
@@ -85,32 +87,40 @@ def judge(docs: DataFrame, keys: tuple[str, ...] = ("lang", "source"), id_column
     words, or more than ``max_repeated`` of them in repeated windows),
     ``distance`` (squared, scaled so that its median is that of normal data;
     null where not measured) and ``kept``.  Rows pass the second test unless
-    their distance exceeds ``limit``; groups of fewer than ``least_group`` rows
-    are not measured.  Null keys form groups of their own; repeated rows are
-    judged alike; null and empty texts fail the base rules.
+    their distance exceeds ``limit``.  Where fewer than ``least_group`` rows of a
+    group pass the base rules, they are judged by all rows with the same keys but
+    the last, and so on up to the whole corpus; only a corpus that is itself
+    smaller has nothing to judge by.  Null keys form groups of their own; repeated
+    rows are judged alike; null and empty texts fail the base rules.
 
     Each of the ``steps`` refits mean and covariance to the ``dense_share`` of a
     group that lies nearest to the previous fit, starting from the quartiles.
     """
     names = list(FEATURES)
-    keyed = docs.withColumn("_group", F.to_json(F.struct(*keys)))
+    # From the narrowest group to the whole corpus; the number keeps levels apart.
+    levels = [F.concat(F.lit(f"{k} "), F.to_json(F.struct(*keys[:k]))) for k in range(len(keys), 0, -1)] + [F.lit("0")]
+    keyed = docs.withColumn("_groups", F.array(*levels))
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeated * F.col("n_words"))
-    rows = text_statistics(keyed, id_column, "_group").withColumn("base_failed", failed)
+    rows = text_statistics(keyed, id_column, "_groups").withColumn("base_failed", failed)
     rows = written(rows.withColumns({name: F.when(~F.col("base_failed"), make()) for name, (make, _) in FEATURES.items()}), "text_statistics")
-    passed = rows.where(~F.col("base_failed"))
+    members = rows.where(~F.col("base_failed")).withColumn("_group", F.explode("_groups"))
 
-    quartiles = passed.groupBy("_group").agg(F.count("*").alias("n"), *[F.percentile_approx(f, [0.25, 0.5, 0.75]).alias(f) for f in names]).where(F.col("n") >= least_group)
+    quartiles = written(members.groupBy("_group").agg(F.count("*").alias("n"), *[F.percentile_approx(f, [0.25, 0.5, 0.75]).alias(f) for f in names]).where(F.col("n") >= least_group), "group_quartiles")
+    for k in range(len(levels)):
+        rows = rows.join(F.broadcast(quartiles.select(F.col("_group").alias(f"_level_{k}"))), F.get("_groups", F.lit(k)) == F.col(f"_level_{k}"), "left")
+    rows = rows.withColumn("_group", F.coalesce(*[f"_level_{k}" for k in range(len(levels))]))
+    quartiles = quartiles.join(rows.where(~F.col("base_failed")).select("_group").distinct(), "_group")
     fits = written(_fit(quartiles.select(
         "_group", *[F.get(f, F.lit(1)).alias(f"m_{i}") for i, f in enumerate(names)],
         *[(((F.get(f, F.lit(2)) - F.get(f, F.lit(0))) / 1.349) ** 2 if i == j else F.lit(0.0)).alias(f"c_{i}_{j}") for i, f in enumerate(names) for j in range(i + 1)])), "group_fits")
     for _ in range(steps):
-        reach = written(_measured(passed, fits).groupBy("_group").agg(F.percentile_approx("_distance", dense_share).alias("_reach")), "group_reach")
-        dense = _measured(passed, fits).join(reach, "_group").where("_distance <= _reach")
+        reach = written(_measured(members, fits).groupBy("_group").agg(F.percentile_approx("_distance", dense_share).alias("_reach")), "group_reach")
+        dense = _measured(members, fits).join(F.broadcast(reach), "_group").where("_distance <= _reach")
         fits = written(_fit(dense.groupBy("_group").agg(
             *[F.avg(f).alias(f"m_{i}") for i, f in enumerate(names)],
             *[F.covar_pop(f, names[j]).alias(f"c_{i}_{j}") for i, f in enumerate(names) for j in range(i + 1)])), "group_fits")
-    scale = written(_measured(passed, fits).groupBy("_group").agg(F.greatest(F.lit(1.0), F.percentile_approx("_distance", 0.5) / MEDIAN_DISTANCE).alias("_scale")), "group_scale")
+    scale = written(_measured(members, fits).groupBy("_group").agg(F.greatest(F.lit(1.0), F.percentile_approx("_distance", 0.5) / MEDIAN_DISTANCE).alias("_scale")), "group_scale")
     distance = F.when(~F.col("base_failed"), F.col("_distance") / F.col("_scale"))
-    return _measured(rows, fits, "left").join(scale, "_group", "left").select(
+    return _measured(rows, fits, "left").join(F.broadcast(scale), "_group", "left").select(
         id_column, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", distance.alias("distance"),
         (~F.col("base_failed") & F.coalesce(distance <= limit, F.lit(True))).alias("kept"))
