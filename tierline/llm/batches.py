@@ -4,7 +4,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tierline.sinks.workspace import run_folder
 
@@ -27,6 +27,12 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text", at_once: int
             yield batch.slice(begin)
 
 
+def row_identity() -> Column:
+    """A number for each doc_id and text: texts of a repeated or null doc_id
+    differ in it, and only a row that stands there twice has it twice."""
+    return F.xxhash64(F.col("doc_id").cast("long"), "text")
+
+
 def written(frame: DataFrame, label: str) -> DataFrame:
     """``frame`` written once in the session's shared folder and read back, so
     that later steps neither repeat its work nor depend on lost executors."""

@@ -18,7 +18,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from tierline.llm.batches import slices, written
+from tierline.llm.batches import row_identity, slices, written
 from tierline.llm.components import components
 from tierline.llm.word_repeats import word_hashes
 
@@ -183,18 +183,12 @@ def _linked(pairs: DataFrame, held: DataFrame, similarity: float) -> DataFrame:
     return written(joined.select("a", "b", "grams_a", "grams_b").mapInArrow(exact, "a long, b long"), "similar_sets")
 
 
-def similar_documents(docs: DataFrame, n: int = 5, similarity: float = 0.75) -> DataFrame:
-    """Link documents whose sets of word n-grams have that Jaccard similarity.
-
-    Returns for each row of ``docs`` (doc_id, text) its ``doc_id``, the size of
-    its set (``n_shingles``) and ``component_id``: the least doc_id that links
-    lead to.  Rows with equal sets are linked; a null text or one without words
-    is linked with nothing and is its own component, as is a null doc_id that
-    has no link.  Repeated rows stay.
-    """
+def _members(docs: DataFrame, n: int, similarity: float) -> DataFrame:
+    """``doc_id, row_id, size, component`` of each row of ``docs`` (doc_id, text):
+    linked rows have the same component, those without words none."""
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    docs = docs.withColumn("row_id", F.xxhash64("doc_id", "text"))
+    docs = docs.withColumn("row_id", row_identity())
     rows = written(_points(docs, n), "set_points")
     points = written(rows.where("size > 0").groupBy("set_id").agg(F.min("row_id").alias("row_id"), F.first("size").alias("size"), F.first("counts").alias("counts")), "sets")
 
@@ -247,6 +241,28 @@ def similar_documents(docs: DataFrame, n: int = 5, similarity: float = 0.75) ->
     rest = left.join(right, apart).select(*pair(F.col("l.set_id"), F.col("r.set_id"))).distinct()
     joined = components(links.union(judged(rest)))
 
-    placed = rows.join(joined.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.when(F.col("size") > 0, F.coalesce("component", "set_id")))
+    return rows.join(joined.withColumnRenamed("node", "set_id"), "set_id", "left").select("doc_id", "row_id", "size", F.when(F.col("size") > 0, F.coalesce("component", "set_id")).alias("component"))
+
+
+def similar_documents(docs: DataFrame, n: int = 5, similarity: float = 0.75) -> DataFrame:
+    """Link documents whose sets of word n-grams have that Jaccard similarity.
+
+    Returns for each row of ``docs`` (doc_id, text) its ``doc_id``, the size of
+    its set (``n_shingles``) and ``component_id``: the least doc_id that links
+    lead to.  Rows with equal sets are linked; a null text or one without words
+    is linked with nothing and is its own component, as is a null doc_id that
+    has no link.  Repeated rows stay.
+    """
+    placed = _members(docs, n, similarity)
     least = placed.where("size > 0").groupBy("component").agg(F.min("doc_id").alias("least"))
     return placed.join(least, "component", "left").select("doc_id", F.col("size").alias("n_shingles"), F.coalesce("least", "doc_id").alias("component_id"))
+
+
+def one_of_each(docs: DataFrame, n: int = 5, similarity: float = 0.75) -> DataFrame:
+    """The rows of ``docs`` (doc_id, text and any others) without near copies:
+    of all that links lead to, the one of the least doc_id (null last) stays.
+    Of a row that stands there twice one stays, also if it has no words."""
+    alone = F.when(F.col("size") == 0, F.col("row_id")).alias("alone")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_id")
+    first = _members(docs, n, similarity).groupBy("component", alone).agg(F.min(order)["row_id"].alias("_row"))
+    return docs.withColumn("_row", row_identity()).dropDuplicates(["_row"]).join(written(first.select("_row"), "first_rows"), "_row", "left_semi").select(docs.columns)
