@@ -69,3 +69,25 @@ def test_texts_of_a_repeated_id_stay_apart(spark):
     rows = [(1, text), (1, "short"), (1, "other " * 3 + " ".join(f"v{k}" for k in range(90))), (2, text)]
     found = {(r.doc_id, r.n_bytes): r.n_removed for r in byte_repeats.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert found == {(d, len(t)): len(t) if d == 2 else 0 for d, t in rows}
+
+
+def test_words_that_stand_once_stay_in_texts_of_one_id(spark):
+    rng = random.Random(8)
+    # Many texts of one id and of none share anchors, as their few words recur.
+    texts = [" ".join(rng.choice("abc") for _ in range(rng.randint(10, 40))) for _ in range(60)]
+    rows = [(None if k % 2 else 1, t) for k, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    windows = Counter(tuple(t.split()[i : i + 8]) for t in texts for i in range(len(t.split()) - 7))
+    wanted = []
+    for doc, text in rows:
+        words = text.split()
+        gone = {k for i in range(len(words) - 7) if windows[tuple(words[i : i + 8])] > 1 for k in range(i, i + 8)}
+        wanted.append((str(doc), " ".join(w for i, w in enumerate(words) if i not in gone)))
+    found = word_repeats.without_repeats(docs, length=8, minimiser=2).collect()
+    assert sorted((str(r.doc_id), r.kept) for r in found) == sorted(wanted)
+
+
+def test_bytes_shared_by_texts_without_an_id_stay_once(spark):
+    shared = " ".join(f"w{k}" for k in range(60))
+    docs = spark.createDataFrame([(None, shared + " one"), (None, shared + " two")], "doc_id long, text string")
+    assert sorted(r.n_removed for r in byte_repeats.without_repeats(docs).collect()) == [0, len(shared) + 1]

@@ -36,9 +36,10 @@ def without_repeats(docs: DataFrame, length: int = 100, trigger: int = 24) -> Da
 
     Returns ``doc_id, kept`` (the other bytes, joined), ``n_bytes``,
     ``n_removed`` and ``n_spans`` (removed stretches).  Earlier means in a
-    smaller doc_id, null first, or at an earlier place of the same document;
-    rows alike in doc_id and text don't make each other repeated.  A null text
-    is empty; texts shorter than ``length`` stay whole.
+    smaller doc_id, null first, or at an earlier place of the same text; texts
+    of one doc_id, or of none, follow each other in a fixed order.  Rows alike in
+    doc_id and text don't make each other repeated.  A null text is empty; texts
+    shorter than ``length`` stay whole.
     """
     kind = Windows(length, trigger, _hashes, _encoded, bytes, _numbers)
 
@@ -48,7 +49,7 @@ def without_repeats(docs: DataFrame, length: int = 100, trigger: int = 24) -> Da
             for text, runs in zip(batch.column("text").to_pylist(), batch.column("runs").to_pylist(), strict=True):
                 data = _encoded(text)
                 if runs:
-                    gone = covered(text, len(data), runs, length)
+                    gone = covered(len(data), runs, length)
                     spans = int(gone[:1].sum()) + int((gone[1:] & ~gone[:-1]).sum())
                     kept = np.frombuffer(data, np.uint8)[~gone].tobytes()
                     rows.append((kept, len(data), len(data) - len(kept), spans))
@@ -58,4 +59,4 @@ def without_repeats(docs: DataFrame, length: int = 100, trigger: int = 24) -> Da
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
 
     rows = placed(docs)
-    return rows.join(repeated_windows(rows, kind, first_stays=True), "place", "left").select(F.when(F.col("place") != NO_ID, F.col("place")).alias("doc_id"), "text", "runs").mapInArrow(remove, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
+    return rows.join(repeated_windows(rows, kind, first_stays=True), "row_id", "left").select(F.when(F.col("place") != NO_ID, F.col("place")).alias("doc_id"), "text", "runs").mapInArrow(remove, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")

@@ -18,7 +18,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, functions as F
 
-from tierline.llm.batches import slices
+from tierline.llm.batches import row_identity, slices
 
 #: From so many runs on, the runs of one anchor are dealt as single windows.
 COMMON_ANCHOR = 20_000
@@ -98,48 +98,48 @@ def classes(numbers: np.ndarray, length: int) -> np.ndarray:
 
 
 def repeated_windows(docs: DataFrame, kind: Windows, first_stays: bool) -> DataFrame:
-    """For each ``place`` in the order of ``docs`` (see ``placed``) with repeated
-    windows, their ``runs``: an array of (text_id, start, n).
+    """For each ``row_id`` of ``docs`` (see ``placed``) with repeated windows,
+    their ``runs``: an array of (start, n).
 
     With ``first_stays`` a window counts only if an equal one starts earlier, in
-    a smaller doc_id (null is least) or earlier in the same document; without,
-    if one starts anywhere else, also in a repeated row.
+    a smaller doc_id (null is least), in a text of the same doc_id with a smaller
+    row_id, or earlier in the same text; without, if one starts anywhere else,
+    also in a repeated row.
     """
     def find(batches):
         for batch in slices(batches):
             hashes, starts = kind.hashes(batch.column("text").to_pylist())
             keys, texts, first, n = runs(hashes, starts, kind)
-            yield pa.RecordBatch.from_arrays([pa.array(keys), batch.column("place").take(pa.array(texts)), pa.array(first * 256 + n)], ["anchor", "place", "run"])
+            yield pa.RecordBatch.from_arrays([pa.array(keys), batch.column("row_id").take(pa.array(texts)), pa.array(first * 256 + n)], ["anchor", "row_id", "run"])
 
     def cut(batches):
         sent: dict[int, list] = {}
         for batch in slices(batches):
             out = []
-            for place, text, found in zip(*(batch.column(c).to_pylist() for c in ("place", "text", "found")), strict=True):
-                symbols, text_id, again = kind.symbols(text), text_number(text), []
-                for start, n, anchor in sorted({(x["run"] // 256, x["run"] % 256, x["anchor"]) for x in found}, key=lambda x: x[:2]):
-                    n = min(n, len(symbols) - kind.length + 1 - start)  # another text of a repeated doc_id may be longer
-                    for at, count in [(start + i, 1) for i in range(n)] if anchor is None else [(start, n)] if n > 0 else []:
+            for place, row_id, text, found in zip(*(batch.column(c).to_pylist() for c in ("place", "row_id", "text", "found")), strict=True):
+                symbols, again = kind.symbols(text), []
+                for start, n, anchor in sorted(((x["run"] // 256, x["run"] % 256, x["anchor"]) for x in found), key=lambda x: x[:2]):
+                    for at, count in [(start + i, 1) for i in range(n)] if anchor is None else [(start, n)]:
                         string = kind.join(symbols[at : at + count + kind.length - 1])
                         digest = xxhash.xxh3_128_intdigest(string)
                         bucket = anchor if anchor is not None else (digest & 0x7FFFFFFFFFFFFFFF)
                         before = sent.get(digest)
                         if before is None:
-                            sent[digest] = [place, at, False]
-                            out.append((bucket, place, text_id, at, count, string))
-                        elif first_stays and (place, at) <= (before[0], before[1]):
-                            if (place, at) != (before[0], before[1]):
-                                before[:2] = place, at
-                                out.append((bucket, place, text_id, at, count, string))
+                            sent[digest] = [(place, row_id, at), False]
+                            out.append((bucket, place, row_id, at, count, string))
+                        elif first_stays and (place, row_id, at) <= before[0]:
+                            if (place, row_id, at) != before[0]:
+                                before[0] = place, row_id, at
+                                out.append((bucket, place, row_id, at, count, string))
                         else:
                             if again and again[-1][0] + again[-1][1] == at:
                                 again[-1][1] += count
                             else:
                                 again.append([at, count])
-                            if not first_stays and not before[2]:
-                                before[2] = True
+                            if not first_stays and not before[1]:
+                                before[1] = True
                                 out.append((bucket, None, None, at, count, string))
-                out += [(text_id, place, text_id, at, count, None) for at, count in again]
+                out += [(row_id, None, row_id, at, count, None) for at, count in again]
                 if len(sent) > STRINGS_KEPT:
                     sent.clear()
                 if len(out) > 20_000:
@@ -152,9 +152,9 @@ def repeated_windows(docs: DataFrame, kind: Windows, first_stays: bool) -> DataF
         for batch in batches:
             found = []
             for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                bucket, place, text_id, at, count, string = row
+                bucket, _, row_id, at, count, string = row
                 if string is None:
-                    found.append((place, text_id, at, count))
+                    found.append((row_id, at, count))
                     continue
                 if size > SYMBOLS_AT_ONCE and bucket != last:  # all strings of a bucket stay together
                     yield from matched(held)
@@ -167,15 +167,15 @@ def repeated_windows(docs: DataFrame, kind: Windows, first_stays: bool) -> DataF
 
     def matched(rows):
         # In the order of the corpus, so that the first of equal windows is the earliest.
-        rows = sorted(rows, key=lambda row: (row[1] is None, row[1], row[3]))
-        _, places, text_ids, starts, counts, strings = zip(*rows, strict=True)
+        rows = sorted(rows, key=lambda row: (row[1] is None, row[1:4]))
+        _, _, row_ids, starts, counts, strings = zip(*rows, strict=True)
         numbers, sizes = kind.numbers(strings)
         counts, owner = np.array(counts), np.repeat(np.arange(len(rows)), counts)
         offset = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
         window = classes(numbers, kind.length)[np.repeat(np.cumsum(sizes) - sizes, counts) + offset]
         at = np.array(starts)[owner] + offset
         if first_stays:
-            doc = np.array(places)[owner]
+            doc = np.array(row_ids)[owner]
             order = np.argsort(window, kind="stable")
             new = np.concatenate([[True], window[order][1:] != window[order][:-1]])
             first = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
@@ -186,40 +186,36 @@ def repeated_windows(docs: DataFrame, kind: Windows, first_stays: bool) -> DataF
             repeated = often[same] > 1
         begins = np.flatnonzero(repeated & ~(np.concatenate([[False], repeated[:-1]]) & (offset > 0)))
         ends = np.flatnonzero(repeated & ~np.concatenate([(repeated & (offset > 0))[1:], [False]]))
-        yield batch_of([(places[owner[a]], text_ids[owner[a]], int(at[a]), int(b - a + 1)) for a, b in zip(begins, ends, strict=True) if places[owner[a]] is not None], mark_types)
+        yield batch_of([(row_ids[owner[a]], int(at[a]), int(b - a + 1)) for a, b in zip(begins, ends, strict=True) if row_ids[owner[a]] is not None], mark_types)
 
     def batch_of(rows, types):
         columns = zip(*rows, strict=True) if rows else [[]] * len(types)
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types.values(), strict=True)], list(types))
 
-    mark_types = {"place": pa.int64(), "text_id": pa.int64(), "start": pa.int32(), "n": pa.int32()}
-    cut_types = {"bucket": pa.int64(), "place": pa.int64(), "text_id": pa.int64(), "start": pa.int32(), "n": pa.int32(), "string": pa.binary()}
+    mark_types = {"row_id": pa.int64(), "start": pa.int32(), "n": pa.int32()}
+    cut_types = {"bucket": pa.int64(), "place": pa.int64(), "row_id": pa.int64(), "start": pa.int32(), "n": pa.int32(), "string": pa.binary()}
 
-    anchors = docs.select("place", "text").mapInArrow(find, "anchor long, place long, run long")
+    anchors = docs.select("row_id", "text").mapInArrow(find, "anchor long, row_id long, run long")
     recurring = anchors.groupBy("anchor").agg(F.count("*").alias("copies")).where("copies > 1")
     run = F.struct("run", F.when(F.col("copies") < COMMON_ANCHOR, F.col("anchor")).alias("anchor"))
-    found = anchors.join(recurring, "anchor").groupBy("place").agg(F.collect_list(run).alias("found"))
-    # The caller joins ``docs`` by place too, so its texts are shuffled once.
-    strings = docs.join(found, "place").mapInArrow(cut, "bucket long, place long, text_id long, start int, n int, string binary")
-    marks = strings.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(compare, "place long, text_id long, start int, n int")
-    return marks.groupBy("place").agg(F.collect_list(F.struct("text_id", "start", "n")).alias("runs"))
+    # As sets, since the rows of a text that landed often have the same runs.
+    found = anchors.join(recurring, "anchor").groupBy("row_id").agg(F.collect_set(run).alias("found"))
+    # The caller joins ``docs`` by row_id too, so its texts are shuffled once.
+    strings = docs.join(found, "row_id").mapInArrow(cut, "bucket long, place long, row_id long, start int, n int, string binary")
+    marks = strings.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(compare, "row_id long, start int, n int")
+    return marks.groupBy("row_id").agg(F.collect_set(F.struct("start", "n")).alias("runs"))
 
 
 def placed(docs: DataFrame) -> DataFrame:
-    """``place, text``: the doc_id, or the least number for null."""
-    return docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("place"), "text")
+    """``place, row_id, text``: the doc_id, or the least number for null, and
+    what tells the texts of one doc_id apart."""
+    return docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("place"), row_identity().alias("row_id"), "text")
 
 
-def text_number(text) -> int:
-    """Tells the texts of a repeated doc_id apart."""
-    return xxhash.xxh3_64_intdigest(text or "") - 2**63
-
-
-def covered(text, size: int, found, length: int) -> np.ndarray:
+def covered(size: int, found, length: int) -> np.ndarray:
     """Which of the ``size`` symbols of a text lie in one of its ``found`` runs."""
-    steps, text_id = np.zeros(size + 1, np.int32), text_number(text)
+    steps = np.zeros(size + 1, np.int32)
     for run in found:
-        if run["text_id"] == text_id:
-            steps[run["start"]] += 1
-            steps[run["start"] + run["n"] + length - 1] -= 1
+        steps[run["start"]] += 1
+        steps[run["start"] + run["n"] + length - 1] -= 1
     return np.cumsum(steps[:-1]) > 0

@@ -66,10 +66,10 @@ def without_repeats(docs: DataFrame, length: int = 35, minimiser: int = 8) -> Da
             rows = []
             for text, runs in zip(batch.column("text").to_pylist(), batch.column("runs").to_pylist(), strict=True):
                 words = split_words(text)
-                kept = [w for w, gone in zip(words, covered(text, len(words), runs, length).tolist(), strict=True) if not gone] if runs else words
+                kept = [w for w, gone in zip(words, covered(len(words), runs, length).tolist(), strict=True) if not gone] if runs else words
                 rows.append((b" ".join(kept).decode(), len(words), len(words) - len(kept)))
             columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.string(), pa.int64(), pa.int64()), strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "kept", "n_words", "n_removed"])
 
     rows = placed(docs)
-    return rows.join(repeated_windows(rows, kind, first_stays=False), "place", "left").select(F.when(F.col("place") != NO_ID, F.col("place")).alias("doc_id"), "text", "runs").mapInArrow(remove, "doc_id long, kept string, n_words long, n_removed long")
+    return rows.join(repeated_windows(rows, kind, first_stays=False), "row_id", "left").select(F.when(F.col("place") != NO_ID, F.col("place")).alias("doc_id"), "text", "runs").mapInArrow(remove, "doc_id long, kept string, n_words long, n_removed long")
