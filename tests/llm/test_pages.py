@@ -28,8 +28,8 @@ def test_empty_tables(spark, tmp_path):
     assert page_text.extract(none, page_text.site_templates(none)).count() == 0
 
 
-def text(html, template=(), within=()):
-    return page_text.Page(html).main_text(set(template), set(within))
+def text(html):
+    return page_text.Page(html).main_text(set())
 
 
 def test_blocks_and_references():
@@ -49,8 +49,18 @@ def test_recurring_subtrees_go_but_copied_paragraphs_stay(spark):
     rows = [(k, "http://Site.example/x", page.format(k, k, "Shared words." if k % 3 == 0 else "Own.")) for k in range(30)]
     rows += [(90, None, None), (91, "http://other.example", "<div><p>Call us.</p></div>"), (91, "http://other.example", "<div><p>Call us.</p></div>")]
     pages = spark.createDataFrame([(*r, "clash") for r in rows], "page_id long, url string, html string, template string")
-    found = page_text.extract(pages, page_text.site_templates(pages, share_within=0.9)).collect()
+    found = page_text.extract(pages, page_text.site_templates(pages)).collect()
     assert len(found) == 33
     texts = {r.page_id: r.text for r in found}
     assert texts[3] == "Site 3\nText 3.\nShared words." and texts[4] == "Site 4\nText 4.\nOwn."
     assert texts[90] == "" and texts[91] == "Call us."
+
+
+def test_copies_of_one_article_keep_their_text(spark):
+    marked = "<body><div>Call us.</div><div><article><p>Copied.</p><p>Whole.</p></article></div></body>"
+    plain = "<body><div><p>Copied.</p><p>Whole.</p></div><aside>{}</aside></body>"
+    rows = [(k, "http://marked.example/", marked) for k in range(30)] + [(100 + k, "http://plain.example/", plain.format(k)) for k in range(30)]
+    rows += [(200 + k, "http://site.example/", f"<body><div>Call us.</div><p>Text {k}.</p></body>") for k in range(30)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in page_text.extract(pages, page_text.site_templates(pages)).collect()}
+    assert found == {k: f"Text {k - 200}." if k >= 200 else "Copied.\nWhole." for k, _, _ in rows}

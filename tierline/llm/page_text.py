@@ -3,7 +3,8 @@
 Every element of a page gets a hash of its whole subtree.  Spark counts on how
 many pages of a host each subtree stands; those that recur on many belong to the
 site's template and are deleted, as are elements whose tag, class or role says
-that they are no part of the article.
+that they are no part of the article.  What an article or main element holds is
+never template, however often it is copied.
 """
 
 import html as entities
@@ -41,8 +42,8 @@ class Page:
 
     def __init__(self, html: str):
         self.texts: list[str | None] = []
-        self.elements: list[tuple[int, int, int, bool, bool]] = []  # begin, end, hash, dropped, within an article
-        self._open: list[list] = []  # tag, begin, digest so far, dropped, within an article
+        self.elements: list[tuple[int, int, int, bool, bool]] = []  # begin, end, hash, dropped, in or around an article
+        self._open: list[list] = []  # tag, begin, digest so far, dropped, within an article, around one
         at = 0
         while at < len(html):
             mark = _MARKUP.search(html, at)
@@ -83,7 +84,7 @@ class Page:
         names = {w for m in _NAMES.findall(attributes) for w in re.split(r"[^a-z]+", m.lower())} if attributes else ()
         within = bool(self._open) and self._open[-1][4]
         dropped = tag in DROPPED_TAGS or tag == "header" and not within or tag not in ("html", "body") and not DROPPED_WORDS.isdisjoint(names) or bool(attributes and _HIDDEN.search(attributes))
-        self._open.append([tag, len(self.texts), xxhash.xxh3_64(tag), dropped, within or tag in ARTICLE_TAGS])
+        self._open.append([tag, len(self.texts), xxhash.xxh3_64(tag), dropped, within or tag in ARTICLE_TAGS, False])
 
     def _end(self, tag: str):
         for k in range(len(self._open) - 1, -1, -1):
@@ -93,26 +94,37 @@ class Page:
                 return
 
     def _close(self):
-        tag, begin, digest, dropped, within = self._open.pop()
+        tag, begin, digest, dropped, within, around = self._open.pop()
         value = digest.intdigest()
         if self._open:
             self._open[-1][2].update(value.to_bytes(8))
-        self.elements.append((begin, len(self.texts), value - 2**63, dropped, within))
+            self._open[-1][5] |= around or tag in ARTICLE_TAGS
+        self.elements.append((begin, len(self.texts), value - 2**63, dropped, within or around))
         if tag in BLOCK_TAGS:
             self.texts.append(None)
 
-    def subtrees(self) -> set[tuple[int, bool]]:
-        """Hashes of the elements that hold text, and whether in an article."""
-        return {(value, within) for begin, end, value, _, within in self.elements if any(self.texts[begin : begin + 8]) or end > begin + 8}
-
-    def main_text(self, template: set[int], template_within: set[int]) -> str:
-        """The text left without dropped elements and those of the template."""
+    def _left(self, template) -> list[str | None]:
         left = list(self.texts)
-        for begin, end, value, dropped, within in self.elements:
-            if dropped or value in (template_within if within else template):
+        for begin, end, value, dropped, article in self.elements:
+            if dropped or not article and value in template:
                 left[begin:end] = [None] * (end - begin)
+        return left
+
+    def subtrees(self) -> set[int]:
+        """Hashes of the elements that hold text, but none of an article."""
+        return {value for begin, end, value, _, article in self.elements if not article and (any(self.texts[begin : begin + 8]) or end > begin + 8)}
+
+    def copy_of(self) -> int | None:
+        """Equal for pages with equal text; None where an article is marked, as
+        what stands around it is then known."""
+        if any(e[4] for e in self.elements):
+            return None
+        return xxhash.xxh3_64_intdigest(" ".join(" ".join(t.split()) for t in self._left(frozenset()) if t)) - 2**63
+
+    def main_text(self, template: set[int]) -> str:
+        """The text left without dropped elements and those of the template."""
         blocks, block = [], []
-        for text in [*left, None]:
+        for text in [*self._left(template), None]:
             if text is not None:
                 block.append(text)
             elif block:
@@ -127,27 +139,29 @@ def host(url):
     return F.coalesce(F.lower(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
 
 
-def site_templates(pages: DataFrame, share: float = 0.05, share_within: float = 0.5, least: int = 10) -> DataFrame:
+def site_templates(pages: DataFrame, share: float = 0.05, least: int = 10) -> DataFrame:
     """Subtrees that recur across a host: those on at least ``least`` pages and
-    the ``share`` of its pages, or ``share_within`` for parts of an article,
-    where copies of a text must not count as template.  The shares bound the
-    list of each host by the elements of a page over the share."""
+    the ``share`` of its pages.  Where no article is marked, pages with equal text
+    count as one, so that copies of a text are no template.  The share bounds
+    the list of each host by the elements of a page over the share."""
     def subtrees(batches):
         for batch in slices(batches, "html"):
-            hosts, values, within = [], [], []
+            hosts, values, copies = [], [], []
             for name, text in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist(), strict=True):
-                found = [(0, None), *Page(text or "").subtrees()]  # None: the page itself
+                page = Page(text or "")
+                found = [None, *page.subtrees()]  # None: the page itself
                 hosts += [name] * len(found)
-                values += [x[0] for x in found]
-                within += [x[1] for x in found]
-            yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(values, pa.int64()), pa.array(within, pa.bool_())], ["host", "subtree", "within"])
+                values += found
+                copies += [page.copy_of()] * len(found)
+            yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(values, pa.int64()), pa.array(copies, pa.int64())], ["host", "subtree", "copy_of"])
 
-    counts = pages.select(host(F.col("url")).alias("host"), "html").mapInArrow(subtrees, "host string, subtree long, within boolean").groupBy("host", "subtree", "within").agg(F.count("*").alias("n"))
+    counts = pages.select(host(F.col("url")).alias("host"), "html").mapInArrow(subtrees, "host string, subtree long, copy_of long").groupBy("host", "subtree", "copy_of").agg(F.count("*").alias("n"))
+    counts = counts.groupBy("host", "subtree").agg(F.sum(F.when(F.col("copy_of").isNull(), F.col("n")).otherwise(1)).alias("n"))
     # Only subtrees on enough pages can pass; the host's own count is among them.
-    counts = written(counts.where(f"within is null or n >= {int(least)}"), "subtree_counts")
-    sizes = counts.where("within is null").select("host", F.col("n").alias("pages"))
-    kept = counts.where("within is not null").join(sizes, "host").where(F.col("n") >= F.when(F.col("within"), share_within).otherwise(share) * F.col("pages"))
-    return kept.groupBy("host").agg(F.collect_set(F.when(~F.col("within"), F.col("subtree"))).alias("template"), F.collect_set(F.when(F.col("within"), F.col("subtree"))).alias("template_within"))
+    counts = written(counts.where(f"subtree is null or n >= {int(least)}"), "subtree_counts")
+    sizes = counts.where("subtree is null").select("host", F.col("n").alias("pages"))
+    kept = counts.where("subtree is not null").join(sizes, "host").where(F.col("n") >= share * F.col("pages"))
+    return kept.groupBy("host").agg(F.collect_set("subtree").alias("template"))
 
 
 def extract(pages: DataFrame, templates: DataFrame) -> DataFrame:
@@ -159,9 +173,9 @@ def extract(pages: DataFrame, templates: DataFrame) -> DataFrame:
     """
     def texts(batches):
         for batch in slices(batches, "html"):
-            columns = (batch.column(c).to_pylist() for c in ("html", "template", "template_within"))
-            found = [Page(h or "").main_text(set(a or ()), set(b or ())) for h, a, b in zip(*columns, strict=True)]
+            columns = (batch.column(c).to_pylist() for c in ("html", "template"))
+            found = [Page(h or "").main_text(set(a or ())) for h, a in zip(*columns, strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(found, pa.string())], ["page_id", "url", "text"])
 
     keyed = pages.select(F.col("page_id").cast("long"), "url", "html", host(F.col("url")).alias("host"))
-    return keyed.join(templates, "host", "left").select("page_id", "url", "html", "template", "template_within").mapInArrow(texts, "page_id long, url string, text string")
+    return keyed.join(templates, "host", "left").select("page_id", "url", "html", "template").mapInArrow(texts, "page_id long, url string, text string")
