@@ -64,3 +64,17 @@ def test_copies_of_one_article_keep_their_text(spark):
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     found = {r.page_id: r.text for r in page_text.extract(pages, page_text.site_templates(pages)).collect()}
     assert found == {k: f"Text {k - 200}." if k >= 200 else "Copied.\nWhole." for k, _, _ in rows}
+
+
+def test_a_head_ends_where_the_body_begins():
+    assert text("<html><head><title>t</title><meta charset=utf-8><body><p>Body.</p>") == "Body."
+    assert text("<head><title>t</title><p>Body.</p>") == text("<head><title>t</title>\n Body.") == "Body."
+    assert text("<head><template><p>no</p></template><style>p {}</style></head><p>Body.") == "Body."
+
+
+def test_elements_that_hold_the_article_stay():
+    assert text("<div class='content no-sidebar'><p>Body.</p><div class='left sidebar-1'>side</div></div>") == "Body."
+    assert text("<div class=has-sidebar><p>Body.</p></div><div id='site-footer'>f</div>") == "Body."
+    assert text("<form><div class='content-sidebar-wrap'><main><p>Body.</p></main><div class=sidebar>side</div></div></form>") == "Body."
+    assert text("<div class='sidebar-layout'><article><p>Long body.</p></article></div><p>End") == "Long body.\nEnd"
+    assert text("<p>The text of the page.</p><div class=related><article>Other</article></div>") == "The text of the page."

@@ -22,7 +22,11 @@ DROPPED_TAGS = frozenset("head script style noscript template nav footer aside f
 DROPPED_WORDS = frozenset("""ad ads advert adverts advertisement advertising sponsor sponsored promo banner cookie cookies consent gdpr notice notices alert popup modal overlay
     nav navbar navigation menu breadcrumb breadcrumbs sidebar complementary footer contentinfo masthead share sharing social related recommended newsletter subscribe signup login search
     comment comments disqus replies pagination pager skip""".split())
+#: Words that make a class tell of other elements, such as "no-sidebar".
+OTHER_WORDS = frozenset("no not non has have with without".split())
 ARTICLE_TAGS = frozenset(["article", "main"])
+#: Elements that may stand in a head; any other ends it.
+HEAD_TAGS = frozenset("base basefont bgsound link meta noscript script style template title".split())
 BLOCK_TAGS = frozenset("""address article aside blockquote body br caption center dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html li main nav ol
     option p pre section summary table tbody td tfoot th thead tr ul""".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -33,16 +37,31 @@ CONTAINERS = frozenset("article aside body div footer form header main nav secti
 
 _MARKUP = re.compile(r"""<!--(?:.*?-->|.*\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*')*+)>|<[a-zA-Z/!][^>]*\Z|</?[a-zA-Z][^>]*>""", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
+_PARTS = re.compile(r"[^a-z]+")
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 
 
+def _names_other(attributes: str) -> bool:
+    """Whether a class, id or role says that an element is no part of the article."""
+    for names in _NAMES.findall(attributes):
+        for name in names.strip("\"'").lower().split():
+            parts = _PARTS.split(name)
+            if not DROPPED_WORDS.isdisjoint(parts) and OTHER_WORDS.isdisjoint(parts):
+                return True
+    return False
+
+
 class Page:
     """A page as a list of texts (None: a block ends) and its elements, each
     with its range in that list, its subtree hash and what is known of it."""
 
+    #: Why an element is dropped: for its name, which may mislead, or for certain.
+    NAMED, CERTAIN = 1, 2
+
     def __init__(self, html: str):
         self.texts: list[str | None] = []
-        self.elements: list[tuple[int, int, int, bool, bool]] = []  # begin, end, hash, dropped, in or around an article
+        self.elements: list[tuple[int, int, int, int, bool]] = []  # begin, end, hash, dropped, in or around an article
+        self.articles: list[tuple[bool, int, int]] = []  # whether main, begin, end
         self._open: list[list] = []  # tag, begin, digest so far, dropped, within an article, around one
         at = 0
         while at < len(html):
@@ -61,14 +80,19 @@ class Page:
                         at = close.start() if close else len(html)
         while self._open:
             self._close()
+        self._keep_article()
 
     def _text(self, text: str):
         if text:
+            if self._open and self._open[-1][0] == "head" and not text.isspace():
+                self._close()
             self.texts.append(text)
             if self._open:
                 self._open[-1][2].update(" ".join(text.split()))
 
     def _begin(self, tag: str, attributes: str):
+        if self._open and self._open[-1][0] == "head" and tag not in HEAD_TAGS:
+            self._close()
         if tag in BLOCK_TAGS:
             ends = ENDS_OPEN.get(tag, {"p"} if tag != "br" else ())
             for k in range(len(self._open) - 1, -1, -1):
@@ -81,9 +105,12 @@ class Page:
             self.texts.append(None)
         if tag in VOID_TAGS:
             return
-        names = {w for m in _NAMES.findall(attributes) for w in re.split(r"[^a-z]+", m.lower())} if attributes else ()
         within = bool(self._open) and self._open[-1][4]
-        dropped = tag in DROPPED_TAGS or tag == "header" and not within or tag not in ("html", "body") and not DROPPED_WORDS.isdisjoint(names) or bool(attributes and _HIDDEN.search(attributes))
+        dropped = 0
+        if tag in DROPPED_TAGS and tag != "form" or tag == "header" and not within or attributes and _HIDDEN.search(attributes):
+            dropped = self.CERTAIN
+        elif tag == "form" or attributes and tag not in ("html", "body") and _names_other(attributes):
+            dropped = self.NAMED
         self._open.append([tag, len(self.texts), xxhash.xxh3_64(tag), dropped, within or tag in ARTICLE_TAGS, False])
 
     def _end(self, tag: str):
@@ -100,9 +127,22 @@ class Page:
             self._open[-1][2].update(value.to_bytes(8))
             self._open[-1][5] |= around or tag in ARTICLE_TAGS
         self.elements.append((begin, len(self.texts), value - 2**63, dropped, within or around))
+        if tag == "main" or tag == "article" and not dropped:
+            self.articles.append((tag == "main", begin, len(self.texts)))
         if tag in BLOCK_TAGS:
             self.texts.append(None)
 
+    def _keep_article(self):
+        """Elements dropped for their name stay if they hold the article: the
+        main element, or an article longer than all that is left without it."""
+        if not self.articles or not any(e[3] == self.NAMED for e in self.elements):
+            return
+        size = lambda texts: sum(len(t) for t in texts if t and not t.isspace())
+        main, first, last = max(self.articles, key=lambda a: (a[0], size(self.texts[a[1] : a[2]])))
+        holds = [e[3] == self.NAMED and e[0] <= first and last <= e[1] for e in self.elements]
+        if any(holds) and (main or size(self.texts[first:last]) > size(self._left(frozenset()))):
+            self.elements = [(*e[:3], 0, e[4]) if held else e for e, held in zip(self.elements, holds, strict=True)]
+
     def _left(self, template) -> list[str | None]:
         left = list(self.texts)
         for begin, end, value, dropped, article in self.elements:
