@@ -1,10 +1,8 @@
 """Removal of byte strings that stand earlier in the corpus.
 
-The corpus is parsed at content-defined triggers, the places of least rolling
-hash, into phrases with enough of what follows to hold every string that begins
-in them.  Equal phrases are stored once, as a dictionary; ranks of the suffixes
-of its phrases, together with where each phrase first stands, give the first
-place of every long string without sorting the corpus itself.
+Strings of a fixed length are grouped by the short sequence of least rolling hash
+in them, which equal strings share, and compared exactly within each group, so
+the corpus itself is never sorted.
 """
 
 import numpy as np
