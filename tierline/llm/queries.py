@@ -3,9 +3,11 @@
 Each function takes the session and the folder that holds the tables.
 """
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tierline.llm import byte_repeats, language, latent_search, ngram_join, outliers, packing, page_text, token_files, warc, word_repeats
+from tierline.llm import byte_repeats, filter_audit, language, latent_search, ngram_join, outliers, packing, page_text, ranked_search, token_counts, token_files, warc, word_repeats
 from tierline.llm.batches import written
 from tierline.llm.tokens import tokenizer_file
 from tierline.sinks.workspace import run_folder
@@ -82,3 +84,21 @@ def benchmark_passages_found(spark: SparkSession, folder: str) -> DataFrame:
     """Find every document that holds a passage of the benchmark, as it stands
     or reworded, with the place of the passage."""
     return latent_search.find_passages(spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five document filters remove from each language, step by step in
+    every order, and each filter's fair share of it."""
+    return filter_audit.audit(spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/labels.parquet"))
+
+
+def best_documents_for_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best by its words."""
+    return ranked_search.search(spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def document_token_counts(spark: SparkSession, folder: str, limit: int = 4096) -> DataFrame:
+    """Count the tokens of every document, and tell which exceed a context."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    counted = token_counts.count_prefixes(spark.read.parquet(f"{folder}/documents.parquet"), model, "doc_id")
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))

@@ -36,7 +36,7 @@ def words(text: str) -> list[str]:
     return [first, *[" " + x for x in rest]]
 
 
-class _Numbers(dict):
+class Numbers(dict):
     """Numbers pieces in the order in which they are first asked for."""
 
     def __missing__(self, piece):
@@ -56,7 +56,7 @@ class PieceCache:
         self._forget()
 
     def _forget(self):
-        self.numbers = _Numbers()
+        self.numbers = Numbers()
         self.ids, self.starts = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
     def encode(self, texts) -> tuple[np.ndarray, np.ndarray]:
