@@ -13,6 +13,7 @@ number of filters for each part of the corpus.
 import re
 from collections.abc import Iterator
 from fractions import Fraction
+from hashlib import sha256
 from itertools import permutations
 from math import comb, factorial
 
@@ -104,11 +105,13 @@ def document_failures(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches):
             text = rows.column("text").fill_null("")
-            fails = list(map(text_failures, text.cast("binary").to_pylist(), pa.compute.utf8_length(text).to_pylist()))
-            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), rows.column("part"), pa.array(fails, pa.int32()), rows.column("digest")], ["doc_id", "part", "fails", "digest"])
+            plain = text.cast("binary").to_pylist()
+            fails = pa.array(map(text_failures, plain, pa.compute.utf8_length(text).to_pylist()), pa.int32())
+            digest = pa.array([sha256(x).digest() for x in plain], pa.binary())
+            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), rows.column("part"), fails, digest], ["doc_id", "part", "fails", "digest"])
 
-    own = docs.select(F.col("doc_id").cast("long"), F.coalesce("lang", F.lit("")).alias("part"), "text", F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest"))
-    return own.mapInArrow(run, "doc_id long, part string, fails int, digest string")
+    own = docs.select(F.col("doc_id").cast("long"), F.coalesce("lang", F.lit("")).alias("part"), "text")
+    return own.mapInArrow(run, "doc_id long, part string, fails int, digest binary")
 
 
 def count_failures(failures: DataFrame, labels: DataFrame) -> DataFrame:
@@ -121,19 +124,14 @@ def count_failures(failures: DataFrame, labels: DataFrame) -> DataFrame:
     # A document with several labels is good or toxic if any of them says so.
     marks = labels.where("doc_id is not null").groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(
         F.max(F.coalesce((F.col("quality") == 1).cast("long"), F.lit(0))).alias("good"), F.max(F.coalesce((F.col("toxic") == 1).cast("long"), F.lit(0))).alias("toxic"))
-    known = failures.where("doc_id is not null").join(marks, "doc_id", "left").fillna(0, ["good", "toxic"])
-    nameless = failures.where("doc_id is null").withColumns({"good": F.lit(0).cast("long"), "toxic": F.lit(0).cast("long")})
-    first = failures.groupBy("digest").agg(F.min("doc_id").alias("doc_id")).where("doc_id is not null")
-    originals = known.join(first, ["doc_id", "digest"], "left_semi")
-    sums = [F.sum(c).alias(c) for c in ("n", "good", "toxic")]
-
-    def counted(rows: DataFrame, bit: int, sign: int) -> DataFrame:
-        return rows.select("part", F.col("fails").bitwiseOR(F.lit(bit)).alias("fails"), F.lit(sign).cast("long").alias("n"), (F.col("good") * sign).alias("good"), (F.col("toxic") * sign).alias("toxic"))
-
-    copy = 1 << FILTERS.index("E")
-    # All named rows count as copies, and originals are then moved.
-    parts = [counted(known, copy, 1), counted(originals, copy, -1), counted(originals, 0, 1), counted(nameless, 0, 1)]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2]).unionByName(parts[3]).groupBy("part", "fails").agg(*sums)
+    first = failures.groupBy("digest").agg(F.min("doc_id").alias("doc_id")).where("doc_id is not null").withColumn("first", F.lit(True))
+    known = failures.where("doc_id is not null").join(marks, "doc_id", "left").join(first, ["doc_id", "digest"], "left")
+    copy = F.when(F.col("first").isNull(), F.lit(1 << FILTERS.index("E"))).otherwise(0)
+    judged = known.select("part", F.col("fails").bitwiseOR(copy).alias("fails"), "good", "toxic")
+    # Rows without an id would meet in one task of the joins, which can't change them.
+    nameless = failures.where("doc_id is null").select("part", "fails")
+    return judged.unionByName(nameless, allowMissingColumns=True).groupBy("part", "fails").agg(
+        F.count("*").alias("n"), *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("good", "toxic")])
 
 
 def audit(docs: DataFrame, labels: DataFrame) -> DataFrame:
