@@ -68,7 +68,7 @@ class PrefixCounter:
         start, end = 0, 1
         while end <= len(word):
             # Mostly the last token grows by the character; else look for its begin.
-            for begin in (start, *range(max(0, end - longest), end)):
+            for begin in (start, *range(end - 1, max(0, end - longest) - 1, -1)):
                 token = word[begin:end]
                 if token in ids:
                     known = follow[begin].get(token)
