@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from tierline.plans import queries as Q
+from tierline.plans import quarantine, queries as Q
 from tierline.plans.incremental import pending_feed_files
 from tierline.plans import duckdb_sql as R
 from tests.compare import assert_same, duck
@@ -40,6 +40,7 @@ CASES = {
     "upsert_current_members": (Q.upsert_current_members, R.CURRENT_DIMENSION_SQL),
     "rebuild_current_members": (Q.rebuild_current_members, R.REBUILT_DIMENSION_SQL),
     "refresh_age_and_staleness": (Q.refresh_age_and_staleness, R.REFRESHED_DIMENSION_SQL),
+    "member_history": (Q.member_history, R.MEMBER_HISTORY_SQL),
     "member_country_moves": (Q.member_country_moves, R.MEMBER_COUNTRY_MOVES_SQL),
     "flatten_redemptions_outer": (Q.flatten_redemptions_outer, R.FLATTEN_REDEMPTIONS_OUTER_SQL),
     "flatten_redemptions_variant": (Q.flatten_redemptions_variant, R.FLATTEN_REDEMPTIONS_VARIANT_SQL),
@@ -50,7 +51,9 @@ CASES = {
     "check_unknown_statuses": (Q.check_unknown_statuses, R.CHECK_UNKNOWN_STATUSES_SQL),
     "check_orphan_redemptions": (Q.check_orphan_redemptions, R.CHECK_ORPHAN_REDEMPTIONS_SQL),
     "enrich_redemptions": (Q.enrich_redemptions, R.ENRICH_REDEMPTIONS_SQL),
-    "quarantine_redemptions": (Q.quarantine_redemptions, R.QUARANTINE_REDEMPTIONS_SQL),
+    "quarantine_redemptions": (quarantine.quarantine_redemptions, R.QUARANTINE_REDEMPTIONS_SQL),
+    "release_orphan_redemptions": (quarantine.release_orphan_redemptions, R.RELEASED_ORPHANS_SQL),
+    "redemptions_at_txn_date": (Q.redemptions_at_txn_date, R.REDEMPTIONS_AT_TXN_DATE_SQL),
     "redemption_reject_counts": (Q.redemption_reject_counts, R.REDEMPTION_REJECT_COUNTS_SQL),
     "file_quality_metrics": (Q.file_quality_metrics, R.FILE_QUALITY_METRICS_SQL),
     "members_by_country": (Q.members_by_country, R.MEMBERS_BY_COUNTRY_SQL),

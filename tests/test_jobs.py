@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tierline.operators import dimension
-from tierline.plans import incremental, jobs, queries as Q
+from tierline.plans import incremental, jobs, quarantine, queries as Q
 from tierline.plans.inputs import Inputs
 from tests.compare import rows_of_spark
 
@@ -236,7 +236,7 @@ def test_quarantine_members_rows_and_payloads(spark, sf001):
 
 
 def test_quarantine_redemptions_writes_both_sides(spark, sf001):
-    got = Q.quarantine_redemptions(spark, sf001)
+    got = quarantine.quarantine_redemptions(spark, sf001)
     assert got.count() == Q.flatten_redemptions_outer(spark, sf001).count()
     reasons = {r[0] for r in got.select(F.explode(F.split("rejection_reason", ","))).collect()}
     assert reasons <= {"missing_txn_id", "missing_member_id", "missing_feed_date", "invalid_miles", "bad_status",

@@ -36,8 +36,8 @@ def test_rerun_replaces_quarantine_too(spark, sf0001):
 
 
 def test_repeats_of_earlier_batches_are_quarantined(spark):
-    columns = "txn_id string, ingestion_ts timestamp_ntz, source_file string, line_no long, pos int"
-    row = lambda txn, line: (txn, None, "f", line, 0)
+    columns = "txn_id string, ingestion_ts timestamp_ntz, source_file string, line_no long, pos int, row_id long"
+    row = lambda txn, line: (txn, None, "f", line, 0, line)
     first = spark.createDataFrame([row("a", 1), row("a", 2), row("b", 3), row(None, 4)], columns)
     later = spark.createDataFrame([row("a", 5), row("c", 6), row("c", 7), row(None, 8)], columns)
     found = redemptions.first_copy_flag(later, redemptions.first_copies(first))

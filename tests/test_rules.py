@@ -218,7 +218,7 @@ def test_first_copy_keeps_exactly_one_copy(spark):
         ("RX1", TS, "f", 1, 0), ("RX1", TS, "f", 1, 0), ("RX1", TS, "f", 2, 0), ("RX2", TS, "g", 1, 0),
         (None, TS, "h", 1, 0),
     ], "txn_id string, ingestion_ts timestamp_ntz, source_file string, line_no bigint, pos int")
-    got = redemptions.first_copy_flag(rows).groupBy("txn_id").agg(F.count_if("is_first_copy").alias("n")).collect()
+    got = redemptions.first_copy_flag(redemptions.numbered(rows)).groupBy("txn_id").agg(F.count_if("is_first_copy").alias("n")).collect()
     assert {r[0]: r[1] for r in got} == {"RX1": 1, "RX2": 1, None: 0}
 
 

@@ -78,16 +78,20 @@ def state_from_current(current: DataFrame) -> DataFrame:
     )
 
 
-def candidates_from_staged(eligible_rows: DataFrame) -> DataFrame:
-    """Eligible staged rows as merge candidates, best one per member."""
-    cands = eligible_rows.where(F.col("member_id").isNotNull()).select(
+def staged_states(eligible_rows: DataFrame) -> DataFrame:
+    """Every eligible staged row in the columns of the merge state."""
+    return eligible_rows.where(F.col("member_id").isNotNull()).select(
         "member_id", *ATTRIBUTES,
         F.lit(True).alias("from_feed"),
         F.col("ingestion_ts").cast("timestamp_ntz").alias("src_ingestion_ts"),
         F.col("source_file").alias("src_file"),
         F.col("line_no").alias("src_line"),
     )
-    return top_per_key(cands, "member_id", descending(STATE_ORDER))
+
+
+def candidates_from_staged(eligible_rows: DataFrame) -> DataFrame:
+    """Eligible staged rows as merge candidates, best one per member."""
+    return top_per_key(staged_states(eligible_rows), "member_id", descending(STATE_ORDER))
 
 
 def merge_guarded(state: DataFrame, candidates: DataFrame) -> DataFrame:

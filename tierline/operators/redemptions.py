@@ -138,6 +138,15 @@ def fact_rows(docs: DataFrame, partner_lines: DataFrame) -> DataFrame:
     return a.select(*cols).unionByName(b.select(*cols))
 
 
+def document_members(docs: DataFrame, partner_lines: DataFrame = None) -> DataFrame:
+    """The ``member_id`` of every feed document.  How transactions are spread over
+    members can be read off it without flattening or storing them."""
+    ids = docs.select(blank_to_null("member_id").alias("member_id"))
+    if partner_lines is None:
+        return ids
+    return ids.unionByName(partner_lines.select(blank_to_null(F.get_json_object("value", "$.member_id")).alias("member_id")))
+
+
 def enrich(fact: DataFrame, dim: DataFrame, hot=None) -> DataFrame:
     """Each transaction with its member's current name, country and tier;
     transactions without a current member drop out.
@@ -158,15 +167,9 @@ def enrich(fact: DataFrame, dim: DataFrame, hot=None) -> DataFrame:
 
 
 def orphans(fact: DataFrame, dim: DataFrame, hot=None) -> DataFrame:
-    """Fact rows whose member is NULL or not in the dimension.
-
-    NULL ids are orphans by definition and are taken without a join; the rest
-    go through an anti join with hot ids salted, so neither NULL keys nor a
-    pooled account pile up in one shuffle partition."""
-    keyed = join_spreading_hot_keys(
-        fact.where(F.col("member_id").isNotNull()), dim.select("member_id"), "member_id", "left_anti", hot
-    )
-    return fact.where(F.col("member_id").isNull()).unionByName(keyed.select(*fact.columns))
+    """Fact rows whose member is NULL or not in the dimension.  The anti join
+    spreads NULL and hot ids over many tasks."""
+    return join_spreading_hot_keys(fact, dim.select("member_id"), "member_id", "left_anti", hot).select(*fact.columns)
 
 
 def negative_miles(fact: DataFrame) -> DataFrame:
@@ -196,40 +199,33 @@ def first_copies(rows: DataFrame) -> DataFrame:
     return firsts.select("txn_id", "first.*")
 
 
+def numbered(flat: DataFrame) -> DataFrame:
+    """Flattened rows with a ``row_id``, which tells exact copies apart.  Store
+    them before use: the numbers are only fixed once written."""
+    return flat.withColumn("row_id", F.monotonically_increasing_id())
+
+
 def first_copy_flag(rows: DataFrame, stored: DataFrame = None) -> DataFrame:
     """Adds ``is_first_copy``: true for exactly one row per non-NULL txn_id,
     the first under COPY_ORDER; NULL for rows without an id.
 
-    The first key per id comes from a partial ``min`` aggregate (combined
-    map-side, so even a hot id costs one small row per task).  Rows after the
-    first key are duplicates without further work.  Rows tied with it are
-    exact copies of one landed element (same file, line and position), so
-    they are collapsed with a count - again a partial aggregate - and
-    regenerated as one first copy plus ``count - 1`` duplicates.  Joining
-    the first key back salts any hot id, so no step sends all rows of one id
-    to one task.  Rows without an id bypass the join
-    instead of landing in one shuffle partition.
+    ``rows`` must carry a fixed ``row_id`` (see ``numbered``).  The first row of
+    each id comes from a partial ``min`` aggregate, combined in every task, so a
+    hot id costs one small row a task.  Its row_id then marks the row in one
+    join whose keys are all different.
 
     ``stored`` holds first copies loaded before (see ``first_copies``); an id
     whose first copy is among them has none in ``rows``.
     """
-    key = F.struct(*[F.col(c) for c in COPY_ORDER])
-    keyed = rows.where(F.col("txn_id").isNotNull()).withColumn("_copy_key", key)
-    firsts = keyed.groupBy("txn_id").agg(F.min("_copy_key").alias("_first_key"))
+    order = F.struct(*COPY_ORDER)
+    firsts = rows.where(F.col("txn_id").isNotNull()).groupBy("txn_id").agg(F.min(F.struct(order.alias("order"), "row_id")).alias("first"))
     if stored is not None:
-        known = stored.join(firsts.select("txn_id"), "txn_id", "left_semi").select("txn_id", key.alias("_first_key"))
-        firsts = firsts.unionByName(known).groupBy("txn_id").agg(F.min("_first_key").alias("_first_key"))
-    joined = join_spreading_hot_keys(keyed, firsts, "txn_id", "inner")
-    later = joined.where(F.col("_copy_key") > F.col("_first_key")).withColumn("is_first_copy", F.lit(False))
-    tied = (
-        joined.where(F.col("_copy_key") == F.col("_first_key"))
-        .groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies"))
-        .select(*rows.columns, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"))
-        .withColumn("is_first_copy", F.col("_copy") == 1)
-    )
-    nulls = rows.where(F.col("txn_id").isNull()).withColumn("is_first_copy", F.lit(None).cast("boolean"))
-    cols = (*rows.columns, "is_first_copy")
-    return later.select(*cols).unionByName(tied.select(*cols)).unionByName(nulls.select(*cols))
+        earlier = stored.select("txn_id", order.alias("_earlier"))
+        firsts = firsts.join(earlier.join(firsts, "txn_id").where(F.col("_earlier") <= F.col("first.order")), "txn_id", "left_anti")
+    marks = firsts.select("first.row_id", F.lit(True).alias("_first"))
+    marked = rows.join(marks, "row_id", "left")
+    flag = F.when(F.col("txn_id").isNotNull(), F.coalesce("_first", F.lit(False)))
+    return marked.select(*rows.columns, flag.alias("is_first_copy"))
 
 
 def redemption_rules(dim_member_known: Column) -> dict:
@@ -250,20 +246,19 @@ def redemption_rules(dim_member_known: Column) -> dict:
 
 def quarantine(flat: DataFrame, dim: DataFrame, stored: DataFrame = None) -> DataFrame:
     """Every flattened transaction with ``rejection_reason``: the broken rules
-    in rule order, comma-separated; NULL when accepted.  ``stored`` holds the
-    first copies of transactions loaded before."""
-    with_first = first_copy_flag(flat, stored)
+    in rule order, comma-separated; NULL when accepted.
+
+    ``flat`` must carry a fixed ``row_id`` (see ``numbered``).  ``stored`` holds
+    the first copies of transactions loaded before; batches are expected in the
+    order of their files, as a transaction accepted from a later file is not
+    judged again when an earlier file arrives.
+    """
     known = dim.select("member_id").withColumn("_known", F.lit(True))
     # Hot ids are read off the flattened input, a cheap scan, not the flagged rows.
-    hot = hot_keys(flat, "member_id")
-    keyed = join_spreading_hot_keys(
-        with_first.where(F.col("member_id").isNotNull()), known, "member_id", "left", hot
-    )
-    nulls = with_first.where(F.col("member_id").isNull()).withColumn("_known", F.lit(None).cast("boolean"))
-    both = keyed.select(*with_first.columns, "_known").unionByName(nulls)
+    joined = join_spreading_hot_keys(first_copy_flag(flat, stored), known, "member_id", "left", hot_keys(flat, "member_id"))
     rules = redemption_rules(F.coalesce(F.col("_known"), F.lit(False)))
     reason = F.nullif(F.concat_ws(",", *[F.when(rules[n], F.lit(n)) for n in REDEMPTION_RULES]), F.lit(""))
-    return both.withColumn("rejection_reason", reason).drop("_known", "is_first_copy")
+    return joined.select(*flat.columns, reason.alias("rejection_reason"))
 
 
 def reason_counts(quarantined: DataFrame) -> DataFrame:

@@ -8,8 +8,8 @@ key gets ``ceil(share * partitions)`` salt values: its left rows are spread
 over them by a hash of the row, and its single right row is repeated once
 per salt value.  The join on (key, salt) then gives every task about
 ``rows / partitions`` rows however hot a key is, reads each side once, and
-repeats at most ``partitions`` right rows per hot key.  Other keys, and NULL
-keys, take salt 0 and keep their ordinary join semantics.
+repeats at most ``partitions`` right rows per hot key.  Rows with a NULL key
+match nothing, so they are spread over all tasks; other keys take salt 0.
 """
 
 import math
@@ -41,15 +41,16 @@ def join_spreading_hot_keys(left: DataFrame, right: DataFrame, key: str, how: st
     with hot keys of ``left`` salted over several tasks.  ``how`` is inner,
     left, left_semi or left_anti."""
     hot = hot_keys(left, key, min_share) if hot is None else dict(hot)
-    if not hot:
+    if not hot and how in ("inner", "left_semi"):  # NULL keys drop out before the shuffle
         return left.join(right, key, how)
     if partitions is None:
         partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = {k: max(1, math.ceil(share * partitions)) for k, share in hot.items()}
-    lookup = F.create_map(*[x for k, s in sorted(salts.items()) for x in (F.lit(k), F.lit(s))])
-    n_left = F.element_at(lookup, F.col(key))
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), n_left)
-    salted_left = left.withColumn("_salt", F.coalesce(spread, F.lit(0)).cast("int"))
-    n_right = F.coalesce(F.element_at(lookup, F.col(key)), F.lit(1))
-    salted_right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), (n_right - 1).cast("int"))))
+    salts = F.lit(1)
+    if hot:
+        lookup = F.create_map(*[F.lit(x) for k, share in sorted(hot.items()) for x in (k, max(1, math.ceil(share * partitions)))])
+        salts = F.coalesce(F.element_at(lookup, F.col(key)), F.lit(1))
+    n_left = F.when(F.col(key).isNull(), F.lit(partitions)).otherwise(salts)
+    spread = F.when(n_left > 1, F.pmod(F.xxhash64(*left.columns), n_left)).otherwise(0)
+    salted_left = left.withColumn("_salt", spread.cast("int"))
+    salted_right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), (salts - 1).cast("int"))))
     return salted_left.join(salted_right, [key, "_salt"], how).drop("_salt")

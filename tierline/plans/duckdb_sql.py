@@ -164,21 +164,36 @@ SELECT c.member_id, {', '.join('c.' + a.strip() for a in _ATTRS.split(','))}, c.
 FROM member_current c
 WHERE c.member_id NOT IN (SELECT member_id FROM ({LATEST_VALID_RECORD_SQL}))"""
 
-REBUILT_DIMENSION_SQL = f"""
-WITH cands AS (
+# Every record that may count for a member, and their order, best first.
+_CANDIDATES = f"""
   SELECT member_id, {_ATTRS}, true AS from_feed, ingestion_ts, source_file, line_no
   FROM ({ELIGIBLE_MEMBERS_SQL})
   UNION ALL
-  SELECT member_id, {_ATTRS}, false, NULL, NULL, NULL FROM member_current),
-best AS (
-  SELECT * FROM cands
-  QUALIFY row_number() OVER (PARTITION BY member_id ORDER BY enrollment_date DESC NULLS LAST,
-      flight_date DESC NULLS LAST, from_feed DESC, ingestion_ts DESC NULLS LAST, source_file DESC NULLS LAST,
-      line_no DESC NULLS LAST) = 1)
+  SELECT member_id, {_ATTRS}, false, NULL, NULL, NULL FROM member_current"""
+_BEST_FIRST = ("enrollment_date DESC NULLS LAST, flight_date DESC NULLS LAST, from_feed DESC, "
+               "ingestion_ts DESC NULLS LAST, source_file DESC NULLS LAST, line_no DESC NULLS LAST")
+
+REBUILT_DIMENSION_SQL = f"""
+WITH best AS (
+  SELECT * FROM ({_CANDIDATES})
+  QUALIFY row_number() OVER (PARTITION BY member_id ORDER BY {_BEST_FIRST}) = 1)
 SELECT member_id, member_name, enrollment_date, flight_date, tier_code, agent_name, state, country, post_code, dob,
        active_member, {_age('dob')} AS age, {_stale('flight_date')} AS stale_member, from_feed
 FROM best"""
 
+MEMBER_HISTORY_SQL = f"""
+WITH daily AS (
+  SELECT * FROM ({_CANDIDATES})
+  QUALIFY row_number() OVER (PARTITION BY member_id, enrollment_date ORDER BY {_BEST_FIRST}) = 1),
+starts AS (
+  SELECT member_id, enrollment_date AS valid_from, country, tier_code FROM daily
+  WINDOW w AS (PARTITION BY member_id ORDER BY enrollment_date)
+  QUALIFY row_number() OVER w = 1 OR country IS DISTINCT FROM lag(country) OVER w
+          OR tier_code IS DISTINCT FROM lag(tier_code) OVER w)
+SELECT member_id, valid_from, lead(valid_from) OVER (PARTITION BY member_id ORDER BY valid_from) AS valid_to,
+       country, tier_code
+FROM starts"""
+
 REFRESHED_DIMENSION_SQL = f"""
 SELECT member_id, member_name, enrollment_date, flight_date, tier_code, agent_name, state, country, post_code, dob,
        active_member, {_age('dob')} AS age, {_stale('flight_date')} AS stale_member, updated_ts
@@ -366,13 +381,22 @@ SELECT f.member_id, m.member_name, m.country, m.tier_code, f.txn_id, f.txn_date,
        f.status
 FROM ({FACT_SQL}) f JOIN ({CURRENT_DIMENSION_SQL}) m ON f.member_id = m.member_id"""
 
-QUARANTINE_REDEMPTIONS_SQL = f"""
+REDEMPTIONS_AT_TXN_DATE_SQL = f"""
+SELECT f.txn_id, f.member_id, f.txn_date, f.partner, f.miles_redeemed, f.status, f.feed, f.source_file, f.line_no,
+       h.country, h.tier_code, h.valid_from
+FROM ({FACT_SQL}) f LEFT JOIN ({MEMBER_HISTORY_SQL}) h
+  ON f.member_id = h.member_id AND f.txn_date >= h.valid_from AND (h.valid_to IS NULL OR f.txn_date < h.valid_to)"""
+
+
+def _judged_redemptions(members: str) -> str:
+    """Flattened redemptions with the rules they break when ``members`` are known."""
+    return f"""
 WITH d AS ({FLAT_DOCS_SQL}),
 r AS (
   SELECT d.*,
     CASE WHEN txn_id IS NULL THEN NULL
          ELSE row_number() OVER (PARTITION BY txn_id ORDER BY ingestion_ts, source_file, line_no, pos) END AS copy_no,
-    member_id IN (SELECT member_id FROM ({CURRENT_DIMENSION_SQL})) AS known
+    member_id IN (SELECT member_id FROM ({members})) AS known
   FROM d)
 SELECT {_TXN}, source_file, line_no, ingestion_ts,
   NULLIF(concat_ws(',',
@@ -385,6 +409,14 @@ SELECT {_TXN}, source_file, line_no, ingestion_ts,
     CASE WHEN copy_no > 1 THEN 'duplicate_txn_id' END), '') AS rejection_reason
 FROM r"""
 
+
+QUARANTINE_REDEMPTIONS_SQL = _judged_redemptions(CURRENT_DIMENSION_SQL)
+
+RELEASED_ORPHANS_SQL = f"""
+SELECT txn_id, member_id, feed_date, txn_date, partner, miles_redeemed, status, source_file, line_no, ingestion_ts
+FROM ({_judged_redemptions('SELECT member_id FROM member_current')})
+WHERE rejection_reason = 'orphan_member' AND member_id IN (SELECT member_id FROM ({CURRENT_DIMENSION_SQL}))"""
+
 REDEMPTION_REJECT_COUNTS_SQL = f"""
 SELECT reason, count(*) AS rows
 FROM (SELECT unnest(string_split(rejection_reason, ',')) AS reason FROM ({QUARANTINE_REDEMPTIONS_SQL})

@@ -7,6 +7,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from tierline.operators import dimension, quality, ranking, redemptions, staging
+from tierline.operators.skew import hot_keys
 from tierline.sources.landed import read_member_tables, read_table
 
 # Defaults for the run parameters: the day after the last daily batch, and a
@@ -66,3 +67,8 @@ class Inputs:
 
     def flat_docs(self) -> DataFrame:
         return redemptions.flatten_outer(self.table("redemption_docs"))
+
+    def hot_members(self) -> dict:
+        """Members with a large share of the redemptions of both feeds."""
+        ids = redemptions.document_members(self.table("redemption_docs"), self.table("redemption_json"))
+        return self._once("hot_members", lambda: hot_keys(ids, "member_id"))

@@ -626,7 +626,8 @@ def run_daily_batch(spark: SparkSession, inp: Inputs, batch: str, root: str) ->
 
     fact = inp.fact().where(F.col("batch_id") == batch)
     writes.replace_partition(fact, f"{root}/fact_redemption", "batch_id", batch)
-    flat = redemptions.flatten_outer(inp.table("redemption_docs").where(F.col("load_batch_id") == batch))
+    flat = redemptions.numbered(redemptions.flatten_outer(inp.table("redemption_docs").where(F.col("load_batch_id") == batch)))
+    flat = writes.materialize(flat, run_folder(spark, "redemption_rows"))
     ids = f"{root}/redemption_ids"
     stored = None
     if writes.path_exists(spark, ids):

@@ -14,7 +14,7 @@ from tierline.functions.codes import MEMBER_FLAGS
 from tierline.functions.dates import compact_ymd_date
 from tierline.functions.derive import age_at, as_date, batch_id_of, folder_batch, stale_at, stale_label, ts_literal
 from tierline.functions.text import blank_to_null, clean_code
-from tierline.operators import dimension, quality, ranking, redemptions, reports, sketches, staging
+from tierline.operators import dimension, history, quality, ranking, redemptions, reports, sketches, staging
 from tierline.operators.layouts import LAYOUTS, normalize
 from tierline.plans.inputs import DEFAULT_AS_OF, DEFAULT_RUN_TS, Inputs
 from tierline.sinks import writes
@@ -269,6 +269,13 @@ def member_country_moves(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF)
     return dimension.country_moves(inp.table("member_current"), inp.latest_valid())
 
 
+def member_history(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Each member's countries and tiers as periods without gaps or overlaps;
+    the last one is that of the rebuilt dimension."""
+    inp = _inputs(spark, folder, as_of)
+    return history.periods(inp.table("member_current"), inp.eligible())
+
+
 # -- redemptions ----------------------------------------------------------------
 
 def flatten_redemptions_outer(spark: SparkSession, folder: str) -> DataFrame:
@@ -318,61 +325,39 @@ def check_unknown_statuses(spark: SparkSession, folder: str) -> DataFrame:
     return redemptions.unknown_statuses(_inputs(spark, folder).fact())
 
 
-def _fact_once(inp: Inputs, label: str) -> DataFrame:
-    """The fact written once: the hot-key sketch and the join both read it,
-    instead of deriving it from the feeds twice."""
-    return writes.materialize(inp.fact(), f"{run_folder(inp.spark, label)}/fact")
-
-
 def check_orphan_redemptions(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Fact rows whose member is NULL or not in the current dimension."""
     inp = _inputs(spark, folder, as_of)
-    fact = _fact_once(inp, "check_orphan_redemptions")
-    return redemptions.orphans(fact, inp.current()).select(*redemptions.TXN_COLUMNS, "feed")
+    return redemptions.orphans(inp.fact(), inp.current(), inp.hot_members()).select(*redemptions.TXN_COLUMNS, "feed")
 
 
 def enrich_redemptions(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Fact rows with their member's current name, country and tier."""
     inp = _inputs(spark, folder, as_of)
-    return redemptions.enrich(_fact_once(inp, "enrich_redemptions"), inp.current())
+    return redemptions.enrich(inp.fact(), inp.current(), inp.hot_members())
 
 
-def quarantine_redemptions(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, run_ts=DEFAULT_RUN_TS) -> DataFrame:
-    """Every flattened transaction accepted or rejected with all broken rules.
-    Accepted rows are written to the fact (by feed date), rejected rows with
-    their reason and rejection time to a reject table (by batch); both are
-    returned read back."""
-    inp = _inputs(spark, folder, as_of, run_ts)
-    out = run_folder(spark, "quarantine_redemptions")
-    cols = (*redemptions.TXN_COLUMNS, "source_file", "line_no", "ingestion_ts", "rejection_reason")
-    assessed = writes.materialize(
-        redemptions.quarantine(_flat_once(inp, out), inp.current()).select(*cols, "batch_id"), f"{out}/_assessed"
-    )
-    accepted = assessed.where(F.col("rejection_reason").isNull())
-    writes.replace_partitions(accepted.drop("rejection_reason", "batch_id"), f"{out}/fact_redemption", "feed_date")
-    rejected = assessed.where(F.col("rejection_reason").isNotNull()).withColumn(
-        "rejected_ts", ts_literal(run_ts)
+def redemptions_at_txn_date(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Every fact row with the country and tier that its member had on the
+    transaction date, so that reports of past months don't change when members
+    move.  All NULL for unknown members and dates before their first record."""
+    inp = _inputs(spark, folder, as_of)
+    periods = history.periods(inp.table("member_current"), inp.eligible())
+    fact = inp.fact().select(
+        "txn_id", "member_id", "txn_date", "partner", "miles_redeemed", "status", "feed", "source_file", "line_no"
     )
-    writes.replace_partitions(rejected, f"{out}/redemption_rejects", "batch_id")
-    fact = spark.read.schema(
-        "member_id string, txn_id string, txn_date date, partner string, miles_redeemed bigint, status string, "
-        "source_file string, line_no bigint, ingestion_ts timestamp_ntz, feed_date date"
-    ).parquet(f"{out}/fact_redemption").withColumn("rejection_reason", F.lit(None).cast("string"))
-    rejects = spark.read.schema(rejected.schema).parquet(f"{out}/redemption_rejects")
-    return fact.select(*cols).unionByName(rejects.select(*cols))
+    return history.at_date(fact, periods, "txn_date", inp.hot_members())
 
 
-def _flat_once(inp: Inputs, out: str) -> DataFrame:
-    """The flattened nested feed written once under ``out``: quarantine reads
-    it several times (hot-key sketches, first copies, the member join)."""
-    return writes.materialize(inp.flat_docs(), f"{out}/_flat")
+def _quarantined(inp: Inputs, label: str) -> DataFrame:
+    """The nested feed's transactions with the rules they break."""
+    flat = writes.materialize(redemptions.numbered(inp.flat_docs()), run_folder(inp.spark, label))
+    return redemptions.quarantine(flat, inp.current())
 
 
 def redemption_reject_counts(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Quarantined redemption rows per broken rule."""
-    inp = _inputs(spark, folder, as_of)
-    flat = _flat_once(inp, run_folder(spark, "redemption_reject_counts"))
-    return redemptions.reason_counts(redemptions.quarantine(flat, inp.current()))
+    return redemptions.reason_counts(_quarantined(_inputs(spark, folder, as_of), "redemption_reject_counts"))
 
 
 def file_quality_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -453,9 +438,8 @@ def redemptions_by_partner_month(spark: SparkSession, folder: str, as_of=DEFAULT
     transactions, distinct members and miles.  Partners are compared trimmed
     and upper-cased (blank as NULL); rows without a transaction date form a
     NULL month."""
-    inp = _inputs(spark, folder, as_of)
-    flat = _flat_once(inp, run_folder(spark, "redemptions_by_partner_month"))
-    accepted = redemptions.quarantine(flat, inp.current()).where(F.col("rejection_reason").isNull())
+    judged = _quarantined(_inputs(spark, folder, as_of), "redemptions_by_partner_month")
+    accepted = judged.where(F.col("rejection_reason").isNull())
     keyed = accepted.select(
         clean_code("partner").alias("partner"),
         F.trunc("txn_date", "month").alias("txn_month"),

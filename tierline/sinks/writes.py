@@ -6,12 +6,14 @@
   (dynamic partition overwrite), leaving all others untouched.
 * ``replace_partition`` replaces one named partition even when the new data
   is empty, which dynamic overwrite alone would leave untouched.
+* ``rewrite_partitions`` does so for several ones that the data is read from.
 * ``append_by_name`` appends rows matched to the table's columns by name.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierline.sinks.workspace import run_folder
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -72,6 +74,22 @@ def replace_partition(df: DataFrame, path: str, column: str, value) -> None:
         replace_partitions(rows, path, column)
 
 
+def rewrite_partitions(df: DataFrame, path: str, column: str, values) -> None:
+    """Make ``df``, which may read from ``path``, all that the partitions
+    ``values`` hold; those without rows are emptied.
+
+    The rows are written aside first.  Then each partition is either the old or
+    the new one, so a stopped call can be repeated.
+    """
+    spark = df.sparkSession
+    rows = materialize(df, run_folder(spark, "rewritten"))
+    replace_partitions(rows, path, column)
+    filled = {r[0] for r in rows.select(column).distinct().collect()}
+    for value in values:
+        if value not in filled:
+            replace_partition(rows, path, column, value)
+
+
 def append_by_name(df: DataFrame, path: str, columns, partition_by=None) -> None:
     """Append rows with the table's columns, matched by name, in table order."""
     rows = df.select(*columns)
