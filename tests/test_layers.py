@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import rows_of_spark
 from tierline.operators import redemptions
-from tierline.plans import incremental, jobs, queries
+from tierline.plans import incremental, jobs, queries, warehouse
 from tierline.plans.inputs import Inputs
 from tierline.sinks.tables import create_layer_tables
 from tierline.sinks.workspace import run_folder
@@ -69,11 +69,44 @@ def test_restart_after_a_stop_leaves_no_duplicates(spark, sf001):
 
 def test_named_warehouse_lasts_and_resets(spark, sf0001):
     name, root = f"wh_{uuid.uuid4().hex[:8]}", run_folder(spark, "test_warehouse")
-    once = rows_of_spark(jobs.warehouse_load(spark, sf0001, database=name, root=root))
+    once = rows_of_spark(warehouse.warehouse_load(spark, sf0001, database=name, root=root))
     sizes = [spark.table(f"{name}.{t}").count() for t in ("stg_member", "fact_redemption", "enriched_redemptions", "table_usa")]
-    assert all(sizes) and once == rows_of_spark(jobs.warehouse_load(spark, sf0001))
-    again = jobs.warehouse_load(spark, sf0001, database=name, root=root)
+    assert all(sizes) and once == rows_of_spark(warehouse.warehouse_load(spark, sf0001))
+    again = warehouse.warehouse_load(spark, sf0001, database=name, root=root)
     assert again.count() == len(once)
     assert sizes == [spark.table(f"{name}.{t}").count() for t in ("stg_member", "fact_redemption", "enriched_redemptions", "table_usa")]
     create_layer_tables(spark, root, database=name, reset=True)
     assert spark.table(f"{name}.dim_member_current").isEmpty() and spark.table(f"{name}.table_usa").isEmpty()
+
+
+def test_loads_of_single_batches_keep_what_others_staged(spark, sf0001):
+    formal = spark.read.parquet(f"{sf0001}/members_formal.parquet")
+    batches = [r[0] for r in formal.select("load_batch_id").distinct().orderBy("load_batch_id").limit(2).collect()]
+    name, root = f"wh_{uuid.uuid4().hex[:8]}", run_folder(spark, "test_batches")
+    for batch in (*batches, batches[1]):
+        folder = run_folder(spark, "test_batch_feed")
+        formal.where(F.col("load_batch_id") == batch).write.parquet(f"{folder}/members_formal.parquet")
+        for table in ("member_current", "redemption_json"):
+            spark.read.parquet(f"{sf0001}/{table}.parquet").write.parquet(f"{folder}/{table}.parquet")
+        warehouse.warehouse_load(spark, folder, database=name, root=root)
+    want = formal.where(F.col("load_batch_id").isin(batches)).select("source_file", "line_no")
+    assert rows_of_spark(spark.table(f"{name}.stg_member").select("source_file", "line_no")) == rows_of_spark(want)
+
+
+def test_full_refresh_replaces_everything_and_repeats(spark, sf0001):
+    name, root = f"wh_{uuid.uuid4().hex[:8]}", run_folder(spark, "test_refresh")
+    warehouse.warehouse_load(spark, sf0001, database=name, root=root)
+    first = {r.object_name: r.rows for r in warehouse.warehouse_full_refresh(spark, sf0001, database=name, root=root).collect()}
+    again = {r.object_name: r.rows for r in warehouse.warehouse_full_refresh(spark, sf0001, database=name, root=root).collect()}
+    assert first == again and all(first.values())
+    assert first["raw_member_feed"] == first["stg_member"] == queries.stage_all_members(spark, sf0001).count()
+    assert first["dim_member_current"] == queries.latest_valid_record(spark, sf0001).count()
+    assert first["dq_member_reject"] == queries.quarantine_members(spark, sf0001).count()
+    inp = Inputs(spark, sf0001)
+    assert first["fact_redemption"] + first["dq_redemption_reject"] == inp.flat_docs().count() + redemptions.flatten_variant(inp.table("redemption_json")).count()
+
+    # Raw records can be queried by path, and inserts may leave out the load time.
+    spark.sql(f"INSERT INTO {name}.fact_redemption (member_id, txn_id, feed_date) VALUES ('1', 'new', DATE '2024-01-01')")
+    assert spark.sql(f"SELECT ingestion_ts FROM {name}.fact_redemption WHERE txn_id = 'new'").first()[0] is not None
+    named = spark.sql(f"SELECT raw_record:unique_id::string AS id FROM {name}.raw_member_feed WHERE layout = 'usa'")
+    assert rows_of_spark(named) == rows_of_spark(spark.read.parquet(f"{sf0001}/members_usa.parquet").select("unique_id"))

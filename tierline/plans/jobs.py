@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from tierline.functions.codes import MEMBER_FLAGS
 from tierline.functions.derive import folder_batch, ts_literal
 from tierline.operators import dimension, quality, ranking, redemptions, staging
-from tierline.operators.layouts import LAYOUTS, layout_for_country, raw_record
+from tierline.operators.layouts import LAYOUTS, layout_for_country
 from tierline.plans.inputs import DEFAULT_AS_OF, DEFAULT_RUN_TS, Inputs
+from tierline.plans.warehouse import COUNTRY_VIEWS, raw_members
 from tierline.sinks import tables, writes
 from tierline.sinks.versioned import VersionedTable
 from tierline.sinks.workspace import run_folder
@@ -158,68 +159,16 @@ def redemption_flatten_job(spark: SparkSession, folder: str) -> DataFrame:
     return back.select(*redemptions.TXN_COLUMNS)
 
 
-# -- warehouse load ---------------------------------------------------------------
-
-def warehouse_load(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, run_ts=DEFAULT_RUN_TS,
-                   database: str = None, root: str = None) -> DataFrame:
-    """Stage the formal layout, merge each member's latest eligible formal
-    record into the current dimension, load partner transactions into the
-    fact and expose enriched redemptions and one view per country.  Returns
-    the new dimension.
-
-    Name a ``database`` (and the ``root`` folder of its tables) to keep the
-    warehouse: its tables are created only if absent, a later load replaces
-    staging and fact and merges into the stored dimension, and the views
-    ``enriched_redemptions``, ``table_india``, ``table_usa`` and ``table_aus``
-    lie in it.  Without a name each load makes a new one.
-    """
-    inp = _inputs(spark, folder, as_of, run_ts)
-    run = run_folder(spark, "warehouse_load")
-    db = database or f"tierline_{uuid.uuid4().hex[:12]}"
-    tables.create_layer_tables(spark, root or f"{run}/tables", database=db)
-
-    def fill(rows: DataFrame, name: str) -> None:
-        rows = rows.select(*tables.table_columns(name))
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "static").insertInto(f"{db}.{name}")
-
-    fill(staging.stage_layout(inp.table("members_formal"), "formal", as_of), "stg_member")
-    source = ranking.latest_valid_record(quality.eligible(spark.table(f"{db}.stg_member"), as_of))
-    stored = spark.table(f"{db}.dim_member_current")
-    # The table can't be overwritten while it is read, so the merge is written first.
-    merged = dimension.upsert(inp.table("member_current") if stored.isEmpty() else stored, source, run_ts)
-    fill(writes.materialize(merged, f"{run}/merged"), "dim_member_current")
-    fill(redemptions.flatten_variant(inp.table("redemption_json")).withColumn("ingestion_ts", ts_literal(run_ts)), "fact_redemption")
-
-    current = spark.table(f"{db}.dim_member_current")
-    for view, code in COUNTRY_VIEWS:
-        spark.sql(f"CREATE OR REPLACE VIEW {db}.{view} AS SELECT * FROM {db}.dim_member_current WHERE country = '{code}'")
-    spark.sql(
-        f"CREATE OR REPLACE VIEW {db}.enriched_redemptions AS SELECT f.*, d.member_name, d.tier_code, d.country "
-        f"FROM {db}.fact_redemption f JOIN {db}.dim_member_current d ON f.member_id = d.member_id"
-    )
-    return current.select(*dimension.DIM_COLUMNS)
-
-
 # -- layers with replacement rules ------------------------------------------------
 
 def land_raw_members(spark: SparkSession, folder: str) -> DataFrame:
-    """Every member row unchanged as a JSON record, written by batch, read back."""
-    inp = _inputs(spark, folder)
-    parts = []
-    for name, layout in LAYOUTS.items():
-        t = inp.table(f"members_{name}")
-        parts.append(t.select(
-            "source_file", "load_batch_id", F.lit(name).alias("layout"), "line_no",
-            raw_record(layout).alias("raw_record"), "ingestion_ts",
-        ))
-    landed = reduce(DataFrame.unionByName, parts)
+    """Every member row unchanged as one semi-structured value, written by batch
+    and read back as JSON text."""
+    landed = raw_members(_inputs(spark, folder)).withColumn("raw_record", F.parse_json("raw_record"))
     out = f"{run_folder(spark, 'land_raw_members')}/raw_landing"
     writes.replace_partitions(landed, out, "load_batch_id")
-    back = spark.read.schema(
-        "source_file string, layout string, line_no bigint, raw_record string, ingestion_ts timestamp_ntz, "
-        "load_batch_id string"
-    ).parquet(out)
-    return back.select("source_file", "load_batch_id", "layout", "line_no", "raw_record", "ingestion_ts")
+    back = spark.read.schema(landed.schema).parquet(out)
+    return back.select("source_file", "load_batch_id", "layout", "line_no", F.to_json("raw_record").alias("raw_record"), "ingestion_ts")
 
 
 def land_raw_redemptions(spark: SparkSession, folder: str) -> DataFrame:
@@ -244,8 +193,8 @@ def create_layer_tables(spark: SparkSession, folder: str) -> DataFrame:
     root = run_folder(spark, "layer_tables")
     db = f"tierline_{uuid.uuid4().hex[:12]}"
     columns = tables.create_layer_tables(spark, root, database=db)
-    landed = land_raw_members(spark, folder)
-    landed.select(*tables.table_columns("raw_landing")).write.insertInto(f"{db}.raw_landing")
+    landed = raw_members(_inputs(spark, folder)).withColumn("raw_record", F.parse_json("raw_record"))
+    tables.fill(landed, db, "raw_member_feed")
     counts = [(name, spark.table(f"{db}.{name}").count()) for name in tables.LAYER_TABLES]
     sizes = spark.createDataFrame(counts, "table_name string, rows bigint")
     summary = columns.groupBy("table_name").agg(
@@ -475,9 +424,6 @@ def enforce_table_contract(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF
 
 # -- views and routing ------------------------------------------------------------
 
-COUNTRY_VIEWS = (("table_india", "IND"), ("table_usa", "USA"), ("table_aus", "AUS"))
-
-
 def publish_dimension(spark: SparkSession, dim: DataFrame, label: str) -> DataFrame:
     """Write the dimension as a new version and return it read back."""
     store = VersionedTable(spark, f"{run_folder(spark, label)}/dim_member_current")
@@ -597,18 +543,11 @@ def run_daily_batch(spark: SparkSession, inp: Inputs, batch: str, root: str) ->
     one run.  Returns the audit row.
     """
     as_of, run_ts = inp.as_of, inp.run_ts
-    raw_members = []
-    for name, layout in LAYOUTS.items():
-        t = inp.table(f"members_{name}").where(F.col("load_batch_id") == batch)
-        raw_members.append(t.select(
-            "source_file", F.lit(name).alias("layout"), "line_no", raw_record(layout).alias("raw_record"),
-            "ingestion_ts", "load_batch_id",
-        ))
     lines = inp.table("redemption_json").where(folder_batch("source_file") == batch).select(
         "source_file", F.lit("partner_api").alias("layout"), "line_no", F.col("value").alias("raw_record"),
         "ingestion_ts", folder_batch("source_file").alias("load_batch_id"),
     )
-    landed = reduce(DataFrame.unionByName, raw_members).unionByName(lines)
+    landed = raw_members(inp).where(F.col("load_batch_id") == batch).unionByName(lines)
     writes.replace_partition(landed, f"{root}/raw_landing", "load_batch_id", batch)
 
     staged = staging.stage_all(

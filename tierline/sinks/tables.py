@@ -3,16 +3,21 @@ redemption fact and the two reject tables.
 
 Each table is a Parquet folder with a declared schema and partition column,
 registered in the session catalog under a database so it can be queried by
-name.  Creating is idempotent; ``reset=True`` drops and recreates.
+name.  Raw records are VARIANT, so their fields can be queried by path.  An
+insert that leaves out a load time gets the current one.  Creating is
+idempotent; ``reset=True`` also empties the tables.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierline.sinks import writes
+
 # name -> (columns DDL, partition column)
 LAYER_TABLES = {
-    "raw_landing": (
-        "source_file string, layout string, line_no bigint, raw_record string, ingestion_ts timestamp_ntz, "
+    "raw_member_feed": (
+        "source_file string, layout string, line_no bigint, raw_record variant, "
+        "ingestion_ts timestamp_ntz DEFAULT localtimestamp(), "
         "load_batch_id string",
         "load_batch_id",
     ),
@@ -31,16 +36,17 @@ LAYER_TABLES = {
     ),
     "fact_redemption": (
         "member_id string NOT NULL, txn_id string NOT NULL, txn_date date, partner string, miles_redeemed bigint, "
-        "status string, ingestion_ts timestamp_ntz, feed_date date NOT NULL",
+        "status string, ingestion_ts timestamp_ntz DEFAULT localtimestamp(), feed_date date NOT NULL",
         "feed_date",
     ),
-    "member_rejects": (
-        "member_id string, source_file string, rejection_reason string, raw_payload string, "
-        "rejected_ts timestamp_ntz, batch_id string",
+    "dq_member_reject": (
+        "member_id string, source_file string, rejection_reason string, raw_payload variant, "
+        "rejected_ts timestamp_ntz DEFAULT localtimestamp(), batch_id string",
         "batch_id",
     ),
-    "redemption_rejects": (
-        "member_id string, txn_id string, rejection_reason string, rejected_ts timestamp_ntz, batch_id string",
+    "dq_redemption_reject": (
+        "member_id string, txn_id string, rejection_reason string, "
+        "rejected_ts timestamp_ntz DEFAULT localtimestamp(), batch_id string",
         "batch_id",
     ),
 }
@@ -59,10 +65,8 @@ def create_layer_tables(spark: SparkSession, root: str, database: str = "tierlin
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {database}.{name} ({cols}) USING parquet{parted} LOCATION '{root}/{name}'"
         )
-        if reset:
-            # Dropping a table with a location leaves its files; overwriting empties it.
-            none = spark.createDataFrame([], spark.table(f"{database}.{name}").schema)
-            none.write.mode("overwrite").option("partitionOverwriteMode", "static").insertInto(f"{database}.{name}")
+    if reset:
+        empty(spark, database)
     rows = []
     for name in LAYER_TABLES:
         for c in spark.catalog.listColumns(f"{database}.{name}"):
@@ -72,6 +76,34 @@ def create_layer_tables(spark: SparkSession, root: str, database: str = "tierlin
     )
 
 
+def _insert(rows: DataFrame, table: str, mode: str, overwrite: str = "static") -> None:
+    # Inserts into tables take the way of overwriting partitions from the session alone.
+    conf, key = rows.sparkSession.conf, "spark.sql.sources.partitionOverwriteMode"
+    before = conf.get(key)
+    conf.set(key, overwrite)
+    try:
+        rows.write.mode(mode).insertInto(table)
+    finally:
+        conf.set(key, before)
+
+
+def empty(spark: SparkSession, database: str) -> None:
+    """Remove all rows of the layer tables with their files."""
+    for name in LAYER_TABLES:
+        # Dropping a table with a location would leave its files.
+        _insert(spark.createDataFrame([], spark.table(f"{database}.{name}").schema), f"{database}.{name}", "overwrite")
+
+
+def fill(rows: DataFrame, database: str, name: str, replace: str = "all") -> None:
+    """Write the table's columns of ``rows`` into it, replacing ``all`` that it
+    holds, only the ``partitions`` that the rows have, or ``none``."""
+    _, partition = LAYER_TABLES[name]
+    rows = rows.select(*table_columns(name))
+    if partition:
+        rows = writes.rebalanced(rows, partition)
+    _insert(rows, f"{database}.{name}", "append" if replace == "none" else "overwrite", "dynamic" if replace == "partitions" else "static")
+
+
 def table_columns(name: str) -> list:
     cols, _ = LAYER_TABLES[name]
     return [c.strip().split(" ")[0] for c in cols.split(",")]
