@@ -35,6 +35,37 @@ def test_csv_keeps_text_and_numbers_lines(spark):
     assert rows[("a.csv", 2)]["date_of_birth"] == "NULL"
 
 
+def test_csv_records_of_several_lines_in_split_files(spark):
+    # Made-up names with line breaks, quotes and separators inside.
+    names = ["Ann", 'Bo "B"', "Cy\nof\n\nTown", "", "D,E", "F\r\nG", '"\n"', "H" * 90, "\n", "Ida"] * 12
+    d, line, want, text = tempfile.mkdtemp(prefix="tierline-csv-"), 2, [], USA_HEADER + "\n"
+    for k, name in enumerate(names):
+        record = f'{k},"' + name.replace('"', '""') + f'",GLD,,"x{k}\ny",\n'
+        want.append((line, str(k), name or None, f"x{k}\ny"))
+        text, line = text + record, line + record.count("\n")
+    write(d, "a.csv", text)
+    write(d, "b.csv", USA_HEADER + "\r\n1,Cy,GLD,,,\r\n")
+    sizes = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")
+    before = [spark.conf.get(c) for c in sizes]
+    try:
+        for size in ("70", "100000"):
+            for c in sizes:
+                spark.conf.set(c, size)
+            found = scan_member_files(spark, d, "usa").select("line_no", "unique_id", "member_name", "date_of_enrollment", "source_file").collect()
+            assert sorted(tuple(r)[:4] for r in found if r.source_file.endswith("a.csv")) == want
+            assert [tuple(r)[:3] for r in found if r.source_file.endswith("b.csv")] == [(2, "1", "Cy")]
+    finally:
+        for c, value in zip(sizes, before):
+            spark.conf.set(c, value)
+
+
+def test_csv_with_an_open_quote_is_refused(spark):
+    d = tempfile.mkdtemp(prefix="tierline-csv-")
+    write(d, "a.csv", USA_HEADER + '\n1,"A,PLT,,,\n2,B,PLT,,,\n')
+    with pytest.raises(Exception, match="never closed"):
+        scan_member_files(spark, d, "usa").collect()
+
+
 def test_csv_with_foreign_header_is_refused(spark):
     d = tempfile.mkdtemp(prefix="tierline-csv-")
     write(d, "a.csv", USA_HEADER + "\n1,A,PLT,,,\n")
