@@ -26,6 +26,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def finished_folders(spark: SparkSession, pattern: str) -> list:
+    """Folders that match ``pattern`` and whose write has been completed."""
+    fs, p = _fs(spark, f"{pattern}/_SUCCESS")
+    return [str(f.getPath().getParent()) for f in fs.globStatus(p) or []]
+
+
 def _cols(partition_by) -> list:
     return [partition_by] if isinstance(partition_by, str) else list(partition_by)
 

@@ -6,8 +6,11 @@ unioned into one stream; every micro-batch
 
 * writes its flagged rows to the quarantine under ``epoch=<id>`` (overwrite,
   so a replayed micro-batch rewrites the same folder instead of adding rows),
-* merges its eligible rows into the dimension state with the recency guard
-  and publishes a new state version.
+* appends each member's best eligible row under its own number.
+
+Readers pick the best row of each member over the stored dimension and all
+micro-batches; ``fold_member_stream`` does so once for all that there are, as a
+separate job.
 
 The stream's checkpoint records which files were consumed, so a restart
 neither skips nor repeats files; a micro-batch replayed after a failure is
@@ -22,7 +25,8 @@ from pyspark.sql import functions as F
 
 from tierline.operators import dimension, quality, staging
 from tierline.operators.layouts import LAYOUTS
-from tierline.sinks.versioned import VersionedTable
+from tierline.operators.ranking import descending, top_per_key
+from tierline.streaming.epochs import EpochStore
 
 LANDED_MEMBER_SCHEMAS = {
     name: ", ".join([f"`{c}` string" for c in lay.columns]
@@ -42,19 +46,23 @@ def staged_stream(spark: SparkSession, folders: dict, as_of, max_files_per_trigg
     return reduce(DataFrame.unionByName, parts)
 
 
-def member_batch_writer(spark: SparkSession, root: str, as_of, current: DataFrame):
-    """The ``foreachBatch`` function: quarantine and guarded merge."""
-    state = VersionedTable(spark, f"{root}/dim_state", bucket_key="member_id")
+def _best(states: DataFrame) -> DataFrame:
+    return top_per_key(states, "member_id", descending(dimension.STATE_ORDER))
+
+
+def _store(spark: SparkSession, root: str, current: DataFrame) -> EpochStore:
+    return EpochStore(spark, f"{root}/dim_state", dimension.state_from_current(current).schema)
 
+
+def member_batch_writer(store: EpochStore, root: str, as_of):
+    """The ``foreachBatch`` function: quarantine and append."""
     def apply(batch: DataFrame, epoch: int) -> None:
         flagged = quality.with_flags(batch, as_of)
         flagged.where(quality.any_flag()).select(
             "layout", "source_file", "line_no", "ingestion_ts", "batch_id", "member_id",
             quality.reasons().alias("rejection_reason"), F.col("raw_record").alias("raw_payload"),
         ).write.mode("overwrite").parquet(f"{root}/member_rejects/epoch={epoch}")
-        cands = dimension.candidates_from_staged(quality.eligible(batch, as_of))
-        previous = state.read() if state.current_path() else dimension.state_from_current(current)
-        state.publish(dimension.merge_guarded(previous, cands).checkpoint(eager=True))
+        store.append(dimension.candidates_from_staged(quality.eligible(batch, as_of)), epoch)
 
     return apply
 
@@ -62,16 +70,22 @@ def member_batch_writer(spark: SparkSession, root: str, as_of, current: DataFram
 def run_member_stream(spark: SparkSession, folders: dict, current: DataFrame, root: str, checkpoint: str,
                       as_of, max_files_per_trigger: int = 0) -> DataFrame:
     """Consume every file available now and return the dimension (rebuilt
-    columns) from the latest state.  Rerunning with the same checkpoint
-    resumes where the previous run stopped."""
-    stream = staged_stream(spark, folders, as_of, max_files_per_trigger)
+    columns).  Rerunning with the same checkpoint resumes where the previous run
+    stopped."""
+    store = _store(spark, root, current)
     query = (
-        stream.writeStream.foreachBatch(member_batch_writer(spark, root, as_of, current))
+        staged_stream(spark, folders, as_of, max_files_per_trigger)
+        .writeStream.foreachBatch(member_batch_writer(store, root, as_of))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    state = VersionedTable(spark, f"{root}/dim_state", bucket_key="member_id")
-    snapshot = state.read() if state.current_path() else dimension.state_from_current(current)
-    return dimension.finalize_state(snapshot, as_of)
+    states = dimension.state_from_current(current).unionByName(store.read())
+    return dimension.finalize_state(_best(states), as_of)
+
+
+def fold_member_stream(spark: SparkSession, current: DataFrame, root: str) -> None:
+    """Reduce what the stream has stored to one row per member, so that readers
+    need not go through every micro-batch."""
+    _store(spark, root, current).fold(_best)

@@ -3,10 +3,10 @@ transaction id.
 
 Every micro-batch flattens its lines by path, reduces them to the first copy
 per transaction id (a partial ``min`` aggregate over the copy order), and
-merges that into the stored fact keeping, per id, whichever copy comes
-first.  The merge is idempotent and independent of arrival order, so late
-files are simply merged when they come (no watermark drops them), and a
-replayed micro-batch changes nothing.  Lines that are not JSON objects are
+appends these under its own number.  Readers keep, per id, whichever stored copy
+comes first, so neither the order of arrival nor a replayed micro-batch matters
+and late files are simply added (no watermark drops them).  ``fold_line_stream``
+reduces what is stored as a separate job.  Lines that are not JSON objects are
 set aside per micro-batch.
 """
 
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierline.operators import redemptions
-from tierline.sinks.versioned import VersionedTable
+from tierline.streaming.epochs import EpochStore
 
 LANDED_LINE_SCHEMA = "source_file string, line_no bigint, ingestion_ts timestamp_ntz, value string"
 
@@ -22,6 +22,11 @@ FIRST_COPY_COLUMNS = (
     "txn_id", "member_id", "feed_date", "txn_date", "partner", "miles_redeemed", "status", "source_file", "line_no",
 )
 
+_STORED_SCHEMA = (
+    "txn_id string, ingestion_ts timestamp_ntz, source_file string, line_no bigint, pos int, member_id string, "
+    "feed_date date, txn_date date, partner string, miles_redeemed bigint, status string"
+)
+
 _ORDER = ("ingestion_ts", "source_file", "line_no", "pos")
 _PAYLOAD = ("member_id", "feed_date", "txn_date", "partner", "miles_redeemed", "status")
 
@@ -35,24 +40,14 @@ def first_copies(rows: DataFrame) -> DataFrame:
     return best.select("txn_id", *[F.col(f"b.{c}").alias(c) for c in (*_ORDER, *_PAYLOAD)])
 
 
-def merge_first_copies(stored: DataFrame, batch_firsts: DataFrame) -> DataFrame:
-    def key(p):
-        return F.struct(*[F.col(f"{p}.{c}") for c in _ORDER])
-
-    j = stored.alias("a").join(batch_firsts.alias("b"), "txn_id", "full")
-    take_b = F.col("a.source_file").isNull() | (F.col("b.source_file").isNotNull() & (key("b") < key("a")))
-    cols = (*_ORDER, *_PAYLOAD)
-    return j.select("txn_id", *[F.when(take_b, F.col(f"b.{c}")).otherwise(F.col(f"a.{c}")).alias(c) for c in cols])
+def _store(spark: SparkSession, root: str) -> EpochStore:
+    return EpochStore(spark, f"{root}/fact_first_copy", _STORED_SCHEMA)
 
 
-def line_batch_writer(spark: SparkSession, root: str):
-    fact = VersionedTable(spark, f"{root}/fact_first_copy", bucket_key="txn_id")
-
+def line_batch_writer(store: EpochStore, root: str):
     def apply(batch: DataFrame, epoch: int) -> None:
         redemptions.corrupt_lines(batch).write.mode("overwrite").parquet(f"{root}/corrupt_lines/epoch={epoch}")
-        firsts = first_copies(redemptions.flatten_variant(batch))
-        merged = merge_first_copies(fact.read(), firsts) if fact.current_path() else firsts
-        fact.publish(merged.checkpoint(eager=True))
+        store.append(first_copies(redemptions.flatten_variant(batch)), epoch)
 
     return apply
 
@@ -60,14 +55,20 @@ def line_batch_writer(spark: SparkSession, root: str):
 def run_line_stream(spark: SparkSession, folder: str, root: str, checkpoint: str,
                     max_files_per_trigger: int = 0) -> DataFrame:
     """Consume every landed line file available now; return the fact."""
+    store = _store(spark, root)
     reader = spark.readStream.schema(LANDED_LINE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     query = (
-        reader.parquet(folder).writeStream.foreachBatch(line_batch_writer(spark, root))
+        reader.parquet(folder).writeStream.foreachBatch(line_batch_writer(store, root))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return VersionedTable(spark, f"{root}/fact_first_copy", bucket_key="txn_id").read().select(*FIRST_COPY_COLUMNS)
+    return first_copies(store.read()).select(*FIRST_COPY_COLUMNS)
+
+
+def fold_line_stream(spark: SparkSession, root: str) -> None:
+    """Reduce what the stream has stored to one row per transaction id."""
+    _store(spark, root).fold(first_copies)
