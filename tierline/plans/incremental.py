@@ -113,17 +113,23 @@ class Ledger:
         rows.write.mode("append").parquet(self.path)
 
 
+def rows_of_files(inp: Inputs, table: str, files: DataFrame) -> DataFrame:
+    """A feed table's rows from ``files``.  Their first and last name are given
+    to the scan as plain values: paths hold the date, so it skips the history."""
+    rows, keys = inp.table(table), files.select("source_file")
+    first, last = rows.select("source_file").join(keys, "source_file", "left_semi").agg(F.min("source_file"), F.max("source_file")).first()
+    return rows.where(F.col("source_file").between(first, last)).join(keys, "source_file", "left_semi")
+
+
 def apply_files(spark: SparkSession, inp: Inputs, files: DataFrame, root: str, run_id: str,
                 state: VersionedTable) -> DataFrame:
     """Stage all member rows, quarantine the flagged ones, merge the others and
     flatten the redemption rows of ``files`` under ``root``/<layer>/run_id=<run_id>; publish the
     merged dimension state.  Returns ``files``."""
-    keys = files.select("source_file")
     member_parts = []
     for layout, table in FEED_TABLES.items():
         if table.startswith("members_"):
-            rows = inp.table(table).join(keys, "source_file", "left_semi")
-            member_parts.append(staging.stage_layout(rows, layout, inp.as_of, keep_raw=True))
+            member_parts.append(staging.stage_layout(rows_of_files(inp, table, files), layout, inp.as_of, keep_raw=True))
     staged = reduce(DataFrame.unionByName, member_parts)
     flagged = quality.with_flags(staged, inp.as_of)
     flagged.drop("raw_record", *[c for c in flagged.columns if c.startswith("dq_")]) \
@@ -133,8 +139,7 @@ def apply_files(spark: SparkSession, inp: Inputs, files: DataFrame, root: str, r
         quality.reasons().alias("rejection_reason"), F.col("raw_record").alias("raw_payload"),
     ).write.mode("overwrite").parquet(f"{root}/member_rejects/run_id={run_id}")
 
-    docs = inp.table("redemption_docs").join(keys, "source_file", "left_semi")
-    lines = inp.table("redemption_json").join(keys, "source_file", "left_semi")
+    docs, lines = (rows_of_files(inp, t, files) for t in ("redemption_docs", "redemption_json"))
     redemptions.fact_rows(docs, lines).write.mode("overwrite").parquet(f"{root}/fact/run_id={run_id}")
 
     new_rows = spark.read.parquet(f"{root}/stg_member/run_id={run_id}")

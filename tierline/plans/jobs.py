@@ -9,7 +9,7 @@ import time
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tierline.functions.codes import MEMBER_FLAGS
@@ -293,24 +293,28 @@ def _count(df: DataFrame) -> int:
 
 
 def batch_metrics_row(inp: Inputs, batch: str, scratch: str) -> dict:
-    """The audit figures of one batch, as plain numbers.  The batch's staged
-    and fact rows are written once under ``scratch`` and counted from there."""
-    staged = writes.materialize(inp.staged().where(F.col("batch_id") == batch), f"{scratch}/stg_member")
-    flags = quality.member_rules(inp.as_of)
-    bad = F.greatest(*flags.values())
+    """The audit figures of one batch, as plain numbers.  Rows are counted while
+    the batch's staged and fact rows are written under ``scratch``; only what
+    needs their ids together is counted from there."""
+    bad = F.greatest(*quality.member_rules(inp.as_of).values())
     miss = F.col("member_id").isNull() | F.col("member_name").isNull() | F.col("enrollment_date").isNull()
-    m = staged.agg(
+    members, spent = Observation("staged_rows"), Observation("fact_rows")
+    staged = writes.materialize(inp.staged().where(F.col("batch_id") == batch).observe(
+        members,
         F.count(F.lit(1)).alias("input_rows"),
         F.count_if(~bad).alias("valid_rows"),
         F.count_if(bad).alias("rejected_rows"),
         F.count_if(miss).alias("null_mandatory_rows"),
-        F.count_distinct(F.when(~bad, F.col("member_id"))).alias("target_members"),
-    ).collect()[0].asDict()
-    m["duplicate_member_ids"] = _count(
-        staged.where(F.col("member_id").isNotNull()).groupBy("member_id").count().where("count > 1")
+    ), f"{scratch}/stg_member")
+    fact = writes.materialize(
+        inp.fact().where(F.col("batch_id") == batch).observe(spent, F.count(F.lit(1)).alias("fact_rows")),
+        f"{scratch}/fact_redemption",
     )
-    fact = writes.materialize(inp.fact().where(F.col("batch_id") == batch), f"{scratch}/fact_redemption")
-    m["fact_rows"] = _count(fact)
+    per_id = staged.where(F.col("member_id").isNotNull()).groupBy("member_id").agg(
+        F.count(F.lit(1)).alias("n"), F.max(~bad).alias("valid")
+    )
+    ids = per_id.agg(F.count_if(F.col("n") > 1).alias("duplicate_member_ids"), F.count_if("valid").alias("target_members"))
+    m = {**members.get, **spent.get, **ids.first().asDict()}
     m["duplicate_txn_ids"] = _count(redemptions.duplicate_txns(fact))
     m["orphan_txns"] = _count(redemptions.orphans(fact, inp.current()))
     return {k: int(v or 0) for k, v in m.items()}
