@@ -49,8 +49,13 @@ def test_country_filter_prunes_partitions(spark, sf001):
 
 
 def test_filters_reach_the_scan(spark, sf001):
-    plan = plan_of(Q.check_future_dob(spark, sf001))
-    assert "DataFilters: [" in plan and "PushedFilters" in plan
+    from tierline.plans.incremental import rows_of_files
+    from tierline.plans.inputs import Inputs
+
+    inp = Inputs(spark, sf001)
+    files = inp.table("members_usa").select("source_file").distinct().orderBy("source_file").limit(2)
+    plan = plan_of(rows_of_files(inp, "members_usa", files))
+    assert re.search(r"PushedFilters: \[IsNotNull\(source_file\), GreaterThanOrEqual\(source_file,", plan)
 
 
 def test_guarded_merge_reads_bucketed_state_without_shuffling_it(spark, sf001):

@@ -33,12 +33,12 @@ def heavy_members(docs: DataFrame, min_share: float = 0.01, tracked: int = 10000
     ).select("member_id", "est_rows", (F.col("est_rows") / F.col("n")).alias("est_share"))
 
 
-def approx_redeeming_members(dim: DataFrame, fact: DataFrame, lg_nom_entries: int = 12) -> DataFrame:
+def approx_redeeming_members(dim: DataFrame, fact: DataFrame, lg_nom_entries: int = 14) -> DataFrame:
     """Estimated distinct redeeming members per current country and tier.
 
     A theta sketch is exact while a group holds fewer than
     ``2 ** lg_nom_entries`` members and has a relative standard error of about
-    ``1 / sqrt(2 ** lg_nom_entries)`` (1.6% for 12) beyond that.  The fact is
+    ``1 / sqrt(2 ** lg_nom_entries)`` (0.8% for 14) beyond that.  The fact is
     reduced to its distinct member ids first, so the join is never skewed.
     """
     ids = fact.where(F.col("member_id").isNotNull()).select("member_id").distinct()

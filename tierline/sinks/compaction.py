@@ -1,36 +1,24 @@
 """Rewrite a partitioned dataset with many small files into fewer files.
 
 The copy goes to a new path and the original is left in place until the copy
-is complete.  Each partition value gets ``ceil(rows / max_rows)`` files.
-
-Files per value are fixed exactly without sending a whole partition value to
-one task: row counts per (value, input file) are computed first (a small
-table, one row per input file and value), turned into running offsets, and
-each row's position inside its value is its file's offset plus its position
-inside that file.  A row's output file is ``position // max_rows``, and the
-shuffle is keyed by (value, output file), so no task receives more than
-``max_rows`` rows however large one partition value is.
+is complete.  Each partition value gets at most ``ceil(rows / max_rows)`` files:
+its rows are counted first, then dealt evenly over as many buckets, and one
+shuffle by value and bucket brings together what is written to one file.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
 def compact(spark: SparkSession, source: str, target: str, partition_col: str, schema: str,
             max_rows: int = 1_000_000) -> DataFrame:
     """Compact ``source`` into ``target`` and return the target read back."""
-    df = spark.read.schema(schema).parquet(source).withColumn("_file", F.col("_metadata.file_path"))
-    per_file = df.groupBy(partition_col, "_file").agg(F.count(F.lit(1)).alias("_n"))
-    running = Window.partitionBy(partition_col).orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_file.withColumn("_offset", F.coalesce(F.sum("_n").over(running), F.lit(0))).drop("_n")
-    within = Window.partitionBy(partition_col, "_file").orderBy(F.monotonically_increasing_id())
-    # NULL partition values form a partition of their own, so join null-safely.
-    o = offsets.withColumnRenamed(partition_col, "_value").withColumnRenamed("_file", "_ofile")
-    cond = F.col(partition_col).eqNullSafe(F.col("_value")) & (F.col("_file") == F.col("_ofile"))
-    numbered = (
-        df.join(o, cond, "inner").drop("_value", "_ofile")
-        .withColumn("_bucket", F.floor((F.col("_offset") + F.row_number().over(within) - 1) / F.lit(max_rows)))
+    rows = spark.read.schema(schema).parquet(source)
+    # One row for each partition value; NULL is a value of its own.
+    sizes = rows.groupBy(F.col(partition_col).alias("_value")).agg(F.ceil(F.count(F.lit(1)) / max_rows).alias("_files"))
+    dealt = rows.join(sizes, F.col(partition_col).eqNullSafe(F.col("_value"))).withColumn(
+        "_bucket", F.monotonically_increasing_id() % F.col("_files")
     )
-    out = numbered.drop("_file", "_offset").repartition(partition_col, "_bucket").drop("_bucket")
-    out.write.mode("error").option("maxRecordsPerFile", max_rows).partitionBy(partition_col).parquet(target)
+    out = dealt.repartition(partition_col, "_bucket").select(*rows.columns)
+    out.write.mode("error").partitionBy(partition_col).parquet(target)
     return spark.read.schema(schema).parquet(target)
