@@ -53,6 +53,9 @@ CASES = {
     "enrich_redemptions": (Q.enrich_redemptions, R.ENRICH_REDEMPTIONS_SQL),
     "quarantine_redemptions": (quarantine.quarantine_redemptions, R.QUARANTINE_REDEMPTIONS_SQL),
     "release_orphan_redemptions": (quarantine.release_orphan_redemptions, R.RELEASED_ORPHANS_SQL),
+    "settle_redemptions": (quarantine.settle_redemptions, R.SETTLED_REDEMPTIONS_SQL),
+    "member_identity_conflicts": (Q.member_identity_conflicts, R.MEMBER_IDENTITY_CONFLICTS_SQL),
+    "missing_feed_days": (Q.missing_feed_days, R.MISSING_FEED_DAYS_SQL),
     "redemptions_at_txn_date": (Q.redemptions_at_txn_date, R.REDEMPTIONS_AT_TXN_DATE_SQL),
     "redemption_reject_counts": (Q.redemption_reject_counts, R.REDEMPTION_REJECT_COUNTS_SQL),
     "file_quality_metrics": (Q.file_quality_metrics, R.FILE_QUALITY_METRICS_SQL),

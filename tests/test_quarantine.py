@@ -49,6 +49,23 @@ def test_a_stopped_release_can_be_repeated(spark, inp, monkeypatch):
         assert rows_of_spark(table(spark, whole)) == rows_of_spark(table(spark, stopped))
 
 
+def test_the_last_final_report_settles_a_transaction(spark):
+    # Made-up transactions: b is reported pending again, c twice, d with another fault.
+    rows = [("a", "PENDING", 5, 1), ("a", "CANCELLED", 5, 2), ("a", "COMPLETED", 5, 3), ("a", "PENDING", 5, 4), ("b", "PENDING", 5, 5), ("b", "PENDING", 5, 6),
+            ("c", "COMPLETED", 5, 7), ("c", "COMPLETED", 5, 8), ("d", "PENDING", 5, 9), ("d", "COMPLETED", -5, 10), ("e", "PENDING", 5, 11)]
+    flat = spark.createDataFrame(rows, "txn_id string, status string, miles_redeemed long, line_no long").selectExpr(
+        "'1' member_id", "date'2024-01-01' + cast(line_no % 2 as int) feed_date", "txn_id", "date'2024-01-01' txn_date", "'p' partner", "miles_redeemed", "status",
+        "'f' source_file", "line_no", "timestamp_ntz'2024-01-02 00:00:00' ingestion_ts", "'20240101' batch_id", "0 pos")
+    root = run_folder(spark, "test_settle")
+    quarantine.load(flat, spark.createDataFrame([("1",)], "member_id string"), root, "2024-07-01 00:00:00")
+    before = quarantine.fact(spark, root).drop("status")
+    kept = rows_of_spark(before)
+    assert [tuple(r)[:6] for r in quarantine.settle(spark, root).collect()] == [("a", "1", "PENDING", "COMPLETED", "f", 3)]
+    assert {r.txn_id: r.status for r in quarantine.fact(spark, root).collect()} == {"a": "COMPLETED", "b": "PENDING", "c": "COMPLETED", "d": "PENDING", "e": "PENDING"}
+    assert rows_of_spark(quarantine.fact(spark, root).drop("status")) == kept
+    assert quarantine.settle(spark, root).isEmpty()
+
+
 def test_partitions_left_without_rows_are_emptied(spark):
     path = run_folder(spark, "test_rewrite")
     rows = spark.createDataFrame([(1, "a"), (2, "a"), (3, "b"), (4, "c")], "k int, part string")

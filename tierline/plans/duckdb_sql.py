@@ -398,7 +398,7 @@ r AS (
          ELSE row_number() OVER (PARTITION BY txn_id ORDER BY ingestion_ts, source_file, line_no, pos) END AS copy_no,
     member_id IN (SELECT member_id FROM ({members})) AS known
   FROM d)
-SELECT {_TXN}, source_file, line_no, ingestion_ts,
+SELECT {_TXN}, source_file, line_no, ingestion_ts, pos,
   NULLIF(concat_ws(',',
     CASE WHEN txn_id IS NULL THEN 'missing_txn_id' END,
     CASE WHEN member_id IS NULL THEN 'missing_member_id' END,
@@ -410,7 +410,15 @@ SELECT {_TXN}, source_file, line_no, ingestion_ts,
 FROM r"""
 
 
-QUARANTINE_REDEMPTIONS_SQL = _judged_redemptions(CURRENT_DIMENSION_SQL)
+QUARANTINE_REDEMPTIONS_SQL = f"SELECT * EXCLUDE (pos) FROM ({_judged_redemptions(CURRENT_DIMENSION_SQL)})"
+
+SETTLED_REDEMPTIONS_SQL = f"""
+WITH j AS ({_judged_redemptions(CURRENT_DIMENSION_SQL)}),
+r AS (
+  SELECT * FROM j WHERE rejection_reason = 'duplicate_txn_id' AND status IN ('COMPLETED', 'CANCELLED')
+  QUALIFY row_number() OVER (PARTITION BY txn_id ORDER BY ingestion_ts DESC, source_file DESC, line_no DESC, pos DESC) = 1)
+SELECT a.txn_id, a.member_id, a.status AS old_status, r.status AS new_status, r.source_file, r.line_no, r.ingestion_ts
+FROM j a JOIN r ON a.txn_id = r.txn_id WHERE a.rejection_reason IS NULL AND a.status <> r.status"""
 
 RELEASED_ORPHANS_SQL = f"""
 SELECT txn_id, member_id, feed_date, txn_date, partner, miles_redeemed, status, source_file, line_no, ingestion_ts
@@ -497,3 +505,24 @@ SELECT country, tier_code, count(*) AS stale_members,
        CAST(max(date_diff('day', flight_date, {_AS_OF})) AS BIGINT) AS max_days_since_flight
 FROM ({CURRENT_DIMENSION_SQL}) WHERE {_stale('flight_date')}
 GROUP BY ALL"""
+
+MEMBER_IDENTITY_CONFLICTS_SQL = f"""
+SELECT member_id, count(DISTINCT regexp_replace(trim(upper(member_name), ' '), ' +', ' ', 'g')) AS names,
+       count(DISTINCT dob) AS birth_dates
+FROM ({_CANDIDATES}) GROUP BY member_id HAVING names > 1 OR birth_dates > 1"""
+
+MISSING_FEED_DAYS_SQL = """
+WITH files AS (
+  SELECT 'usa' AS feed, source_file FROM members_usa UNION ALL SELECT 'aus', source_file FROM members_aus
+  UNION ALL SELECT 'ind', source_file FROM members_ind UNION ALL SELECT 'formal', source_file FROM members_formal
+  UNION ALL SELECT 'redemptions', source_file FROM redemption_docs
+  UNION ALL SELECT 'partner_api', source_file FROM redemption_json),
+days AS (
+  SELECT DISTINCT feed, try_strptime(regexp_extract(source_file, '/([0-9]{8})/', 1), '%Y%m%d')::DATE AS day FROM files),
+period AS (SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS day FROM days),
+missing AS (
+  SELECT f.feed, p.day FROM period p, (SELECT DISTINCT feed FROM files) f
+  WHERE NOT EXISTS (SELECT 1 FROM days d WHERE d.feed = f.feed AND d.day = p.day)),
+runs AS (
+  SELECT feed, day, day - (row_number() OVER (PARTITION BY feed ORDER BY day))::INTEGER AS run FROM missing)
+SELECT feed, min(day) AS first_day, max(day) AS last_day, count(*) AS days FROM runs GROUP BY feed, run"""

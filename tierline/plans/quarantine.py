@@ -1,5 +1,6 @@
 """The redemption fact and its reject table: loading both from a judged feed,
-and releasing rejects whose member has arrived since."""
+releasing rejects whose member has arrived since, and settling transactions whose
+status the feed reports anew."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ FACT_SCHEMA = (
 )
 REJECT_SCHEMA = (
     "member_id string, feed_date date, txn_id string, txn_date date, partner string, miles_redeemed bigint, "
-    "status string, source_file string, line_no bigint, ingestion_ts timestamp_ntz, rejection_reason string, "
+    "status string, source_file string, line_no bigint, ingestion_ts timestamp_ntz, pos int, rejection_reason string, "
     "rejected_ts timestamp_ntz, batch_id string"
 )
 
@@ -39,9 +40,9 @@ def load(flat: DataFrame, dim: DataFrame, root: str, run_ts) -> None:
     spark = flat.sparkSession
     # The judging reads the rows several times, the two writes its result twice.
     rows = writes.materialize(redemptions.numbered(flat), run_folder(spark, "redemption_rows"))
-    judged = writes.materialize(redemptions.quarantine(rows, dim).drop("row_id", "pos"), run_folder(spark, "redemptions_judged"))
+    judged = writes.materialize(redemptions.quarantine(rows, dim).drop("row_id"), run_folder(spark, "redemptions_judged"))
     accepted = judged.where(F.col("rejection_reason").isNull())
-    writes.replace_partitions(accepted.drop("rejection_reason", "batch_id"), f"{root}/fact_redemption", "feed_date")
+    writes.replace_partitions(accepted.drop("rejection_reason", "batch_id", "pos"), f"{root}/fact_redemption", "feed_date")
     rejected = judged.where(F.col("rejection_reason").isNotNull()).withColumn("rejected_ts", ts_literal(run_ts))
     writes.replace_partitions(rejected, f"{root}/redemption_rejects", "batch_id")
 
@@ -71,6 +72,31 @@ def release_orphans(spark: SparkSession, root: str, dim: DataFrame) -> DataFrame
     return released.select(*ROW_COLUMNS)
 
 
+def settle(spark: SparkSession, root: str) -> DataFrame:
+    """Give the fact's transactions their final status.
+
+    A feed reports a changed status by sending the transaction again.  Such a
+    copy lies in the reject table with no fault but being a copy.  The last one
+    that says completed or cancelled counts; all other values of the fact stay.
+    Returns the changed transactions with the report that decided.  Only dates
+    with changes are rewritten, and another run changes nothing.
+    """
+    final = F.col("status").isin("COMPLETED", "CANCELLED")
+    reports = rejects(spark, root).where((F.col("rejection_reason") == "duplicate_txn_id") & final)
+    last = reports.groupBy("txn_id").agg(F.max(F.struct(*redemptions.COPY_ORDER, "status")).alias("last"))
+    stored = fact(spark, root)
+    found = stored.join(last, "txn_id").where(F.col("status") != F.col("last.status")).select(
+        "txn_id", "member_id", F.col("status").alias("old_status"), F.col("last.status").alias("new_status"),
+        "last.source_file", "last.line_no", "last.ingestion_ts", "feed_date",
+    )
+    changes = writes.materialize(found, run_folder(spark, "settled_redemptions"))
+    dates = [r[0] for r in changes.select("feed_date").distinct().collect()]
+    settled = stored.where(F.col("feed_date").isin(dates)).join(changes.select("txn_id", "new_status"), "txn_id", "left")
+    settled = settled.withColumn("status", F.coalesce("new_status", "status")).select(*stored.columns)
+    writes.rewrite_partitions(settled, f"{root}/fact_redemption", "feed_date", dates)
+    return changes.drop("feed_date")
+
+
 def quarantine_redemptions(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     """Every flattened transaction accepted or rejected with all broken rules,
     written to the fact and the reject table and returned read back."""
@@ -93,3 +119,12 @@ def release_orphan_redemptions(spark: SparkSession, folder: str, as_of=DEFAULT_A
         "txn_id", "member_id", "feed_date", "txn_date", "partner", "miles_redeemed", "status",
         "source_file", "line_no", "ingestion_ts",
     )
+
+
+def settle_redemptions(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, run_ts=DEFAULT_RUN_TS) -> DataFrame:
+    """Loaded redemptions whose status a later copy settles, with the old and
+    the new status, written to the fact."""
+    inp = Inputs(spark, folder, as_of=as_of, run_ts=run_ts)
+    root = run_folder(spark, "settle_redemptions")
+    load(inp.flat_docs(), inp.current(), root, run_ts)
+    return settle(spark, root)

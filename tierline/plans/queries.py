@@ -7,7 +7,7 @@ parameters (``as_of``, ``run_ts``, batch ids) default to the values in
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierline.functions.codes import MEMBER_FLAGS
@@ -474,3 +474,36 @@ def partner_feed_lag(spark: SparkSession, folder: str) -> DataFrame:
     of_day = F.hour("landed_ts") * 3600 + F.minute("landed_ts") * 60 + F.second("landed_ts")
     lag = F.datediff("landed_ts", "feed_date").cast("bigint") * 86400 + of_day
     return dated.select("source_file", "feed_date", "landed_ts", lag.alias("lag_seconds"))
+
+
+def member_identity_conflicts(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Member ids whose stored and eligible records have several names or birth
+    dates, so that one id may stand for different people.  Names are compared
+    without regard to case and spacing."""
+    inp = _inputs(spark, folder, as_of)
+    columns = ("member_id", "member_name", "dob")
+    records = inp.table("member_current").select(*columns).unionByName(inp.eligible().select(*columns))
+    name = F.regexp_replace(F.trim(F.upper("member_name")), " +", " ")
+    found = records.groupBy("member_id").agg(F.count_distinct(name).alias("names"), F.count_distinct("dob").alias("birth_dates"))
+    return found.where((F.col("names") > 1) | (F.col("birth_dates") > 1))
+
+
+def missing_feed_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Unbroken runs of days without a file, per feed, within the days that any
+    feed has files for.  A file's day is the date folder of its path."""
+    inp = _inputs(spark, folder)
+    tables = {**{name: f"members_{name}" for name in LAYOUTS}, "redemptions": "redemption_docs", "partner_api": "redemption_json"}
+    days = reduce(DataFrame.unionByName, [
+        inp.table(table).select(F.lit(feed).alias("feed"), compact_ymd_date(folder_batch("source_file")).alias("day"))
+        for feed, table in tables.items()
+    ]).where(F.col("day").isNotNull()).distinct()
+    # The days around the period stand for files of every feed, so gaps at its ends count.
+    ends = days.agg(F.date_sub(F.min("day"), 1).alias("first"), F.date_add(F.max("day"), 1).alias("last")).where(F.col("first").isNotNull())
+    ends = ends.select(F.explode(F.array(*map(F.lit, tables))).alias("feed"), "first", "last")
+    known = days.unionByName(ends.select("feed", F.explode(F.array("first", "last")).alias("day")))
+    following = F.lead("day").over(Window.partitionBy("feed").orderBy("day"))
+    gaps = known.withColumn("_next", following).where(F.datediff("_next", "day") > 1)
+    return gaps.select(
+        "feed", F.date_add("day", 1).alias("first_day"), F.date_sub("_next", 1).alias("last_day"),
+        (F.datediff("_next", "day") - 1).cast("bigint").alias("days"),
+    )
