@@ -7,14 +7,13 @@ from tokenizers import Tokenizer
 from tierline.llm import packing, token_files
 from tierline.llm.tokens import encoder, tokenizer_file
 
-TEXTS = ["One. Two, three!\nFour", "a  b   c\n d \n\n e", " x", "x ", "", None, "a b\x1c c", "<|endoftext|> hi", "don't 's  's x\n\ny _z9² 5",
+TEXTS = ["One. Two, three!\nFour", "a  b   c\n d \n\n e", " x", "x ", "", None, "a b\x1c c", "<|endoftext|> hi", "see <|endoftext|> here", "a<|endoftext|><|endoftext|>b <|endoftext", "don't 's  's x\n\ny _z9² 5",
          "é日本 語. ok", "again and again. " * 900, "One. Two, three!\nFour"]
 
 
 @pytest.fixture(scope="module")
 def plain():
     tokenizer = Tokenizer.from_file(tokenizer_file())
-    tokenizer.encode_special_tokens = True
     return [tokenizer.encode(t or "", add_special_tokens=False).ids for t in TEXTS]
 
 

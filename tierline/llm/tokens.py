@@ -14,8 +14,9 @@ from itertools import chain, islice
 
 import numpy as np
 
-#: Pieces a worker remembers before it starts over; bounds its memory.
-PIECES_KEPT = 1_000_000
+#: Pieces and ids of pieces that a worker remembers before it starts over.  They
+#: bound its memory to about 100 MB, as workers go on from task to task.
+PIECES_KEPT, IDS_KEPT = 300_000, 4_000_000
 
 _SPACE_RUN = re.compile(r"\s ")
 _AT_SPACE = re.compile(r"(?<=\S)(?= )")
@@ -61,7 +62,7 @@ class PieceCache:
 
     def encode(self, texts) -> tuple[np.ndarray, np.ndarray]:
         """``(ids, counts)`` of the texts; None counts as empty."""
-        if len(self.numbers) > PIECES_KEPT:
+        if len(self.numbers) > PIECES_KEPT or len(self.ids) > IDS_KEPT:
             self._forget()
         number, rows, pieces = self.numbers.__getitem__, [], [0]
         for text in texts:
@@ -88,10 +89,18 @@ def encoder(path: str) -> PieceCache:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True  # their strings are ordinary text here
+    # The library takes the strings of special tokens out of a text first.
+    special = {t.content for t in tokenizer.get_added_tokens_decoder().values()}
+    marks = re.compile(f"({'|'.join(map(re.escape, sorted(special, key=len, reverse=True)))})")
+
+    def split(text):
+        if not any(x in text for x in special):
+            return words(text)
+        return [w for part in marks.split(text) if part for w in ([part] if part in special else words(part))]
 
     def encode(pieces):
         found = [x.ids for x in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
         return np.fromiter(chain.from_iterable(found), np.uint32), [len(x) for x in found]
 
-    return PieceCache(words, PieceCache(_IN_WORD.split, encode).encode)
+    parts = PieceCache(lambda word: [word] if word in special else _IN_WORD.split(word), encode)
+    return PieceCache(split, parts.encode)
