@@ -78,3 +78,34 @@ def test_elements_that_hold_the_article_stay():
     assert text("<form><div class='content-sidebar-wrap'><main><p>Body.</p></main><div class=sidebar>side</div></div></form>") == "Body."
     assert text("<div class='sidebar-layout'><article><p>Long body.</p></article></div><p>End") == "Long body.\nEnd"
     assert text("<p>The text of the page.</p><div class=related><article>Other</article></div>") == "The text of the page."
+
+
+def test_names_of_attributes_and_parts_of_an_article_are_not_mistaken():
+    assert text("<article data-title='The hidden valley'><p>Body.</p></article>") == "Body."
+    assert text("<article class='post category-social tag-search'><p>Body.</p></article>") == "Body."
+    assert text("<article><section id='search-algorithms'>Sorting.</section><div class='alert-levels'>Red.</div><h2 id=related>More</h2></article>") == "Sorting.\nRed.\nMore"
+    assert text("<div class='post tag-search'><p>Body.</p></div>") == "Body."
+    assert text("<article><pre>x = 1 <span class=comment># one</span></pre><div class=comment-list>First!</div><p hidden>no</p><p style='display: none'>no</p></article>") == "x = 1 # one"
+    assert text("<article><p>Body.</p></article><article class='comment by-user'>A comment longer than the body.</article>") == "Body."
+
+
+def test_template_counts_match_a_plain_count(spark):
+    """Each host's template against a count of its pages for every part."""
+    parts = {"a": 30, "b": 10, "c": 9, "d": 12}  # on how many pages of the host each stands
+    rows = [(k, f"http://{name}.example/{k}", "<body>" + "".join(f"<div>Part {p}.</div>" for p, n in parts.items() if k < n) + f"<div>Text {k} of {name}.</div></body>") for name in "xy" for k in range(40 if name == "x" else 9)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {(r.url, r.text) for r in page_text.extract(pages, page_text.site_templates(pages)).collect()}
+    expected = set()
+    for k, url, html in rows:
+        blocks = [x.split("</div>")[0] for x in html.split("<div>")[1:]]
+        on = lambda block: sum(u.split("/")[2] == url.split("/")[2] and f"<div>{block}</div>" in h for _, u, h in rows)
+        expected.add((url, "\n".join(b for b in blocks if on(b) < 10)))
+    assert found == expected
+
+
+def test_hinted_parts_of_articles_go_if_they_recur_on_different_pages(spark):
+    page = "<article><p>Text {}.</p><div class='newsletter-call'>Write to us.</div><div class='alert-levels'>Level {}.</div></article>"
+    rows = [(k, "http://a.example/", page.format(k, k)) for k in range(20)] + [(k, "http://b.example/", page.format(0, 0)) for k in range(20, 40)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in page_text.extract(pages, page_text.site_templates(pages)).collect()}
+    assert found == {k: f"Text {k}.\nLevel {k}." if k < 20 else "Text 0.\nWrite to us.\nLevel 0." for k in range(40)}
