@@ -1,7 +1,9 @@
 """Web archives and page texts, on small pages made up for the tests."""
 
 import base64
+import gzip
 import hashlib
+import io
 
 from tierline.llm import page_text, warc
 
@@ -18,6 +20,16 @@ def test_archive_round_trip(spark, tmp_path):
     assert sorted((r.page_id or 0, r.payload_bytes, r.payload_digest) for r in found) == sorted((p or 0, len((h or "").encode()), digest(h)) for p, _, h in rows)
     assert sorted((r.page_id or 0, r.refers_to) for r in found if r.record_type == "revisit") == [(0, 3), (1, 7), (2, 7), (7, 7)]
     assert {bytes(r.payload).decode() for r in found if r.record_type == "response"} == {h or "" for _, _, h in rows}
+    headers = []
+    for place in offsets.collect():
+        with open(f"{out}/{place.file}", "rb") as file:
+            file.seek(place.position)
+            headers.append(warc.read_record(io.BytesIO(gzip.decompress(file.read(place.bytes))))[0])
+    stored = {h["WARC-Record-ID"]: h for h in headers}
+    assert len(stored) == len(rows)
+    for revisit in (h for h in headers if h["WARC-Type"] == "revisit"):
+        response = stored[revisit["WARC-Refers-To"]]
+        assert response["WARC-Type"] == "response" and response["WARC-Payload-Digest"] == revisit["WARC-Payload-Digest"]
     assert warc.revisits(records, min_bytes=1).selectExpr("sum(size(revisits))").first()[0] == 3
 
 

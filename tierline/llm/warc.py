@@ -23,7 +23,14 @@ ARCHIVED = "file string, number long, page_id long, digest string, payload_bytes
 OFFSETS = "file string, position long, bytes long"
 PAGES = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary"
 
-_URN = "urn:page:{}:{}"
+
+def _record_id(page: int | None, file: str, number: int) -> str:
+    """The id of the record at that place of a crawler's archive."""
+    return f"<urn:page:{'' if page is None else page}:{file.removeprefix('crawl/').removesuffix('.warc.gz')}:{number}>"
+
+
+def _digest(payload: bytes) -> str:
+    return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
 def record(headers: dict, block: bytes) -> bytes:
@@ -58,10 +65,10 @@ def write_crawl(pages: DataFrame, folder: str, date: str = "2024-01-01T00:00:00Z
                 rows = []
                 for page, url, html in zip(*(batch.column(c).to_pylist() for c in ("page_id", "url", "html")), strict=True):
                     payload = (html or "").encode()
-                    digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+                    digest = _digest(payload)
                     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
                     out.write(record({
-                        "WARC-Type": "response", "WARC-Record-ID": f"<{_URN.format('' if page is None else page, uuid.uuid4())}>", "WARC-Date": date,
+                        "WARC-Type": "response", "WARC-Record-ID": _record_id(page, name, number), "WARC-Date": date,
                         "WARC-Target-URI": re.sub(r"\s", "%20", url) if url else None, "WARC-Payload-Digest": f"sha1:{digest}", "Content-Type": "application/http; msgtype=response",
                     }, http + payload))
                     rows.append((name, number, page, digest, len(payload)))
@@ -80,7 +87,7 @@ def revisits(records: DataFrame, min_bytes: int = 0) -> DataFrame:
     place = F.struct("page_id", "file", "number")
     first = records.where(F.col("payload_bytes") >= min_bytes).groupBy("digest").agg(F.max(place).alias("first"), F.count("*").alias("n")).where("n > 1")
     repeated = records.join(first, "digest").where(place != F.col("first"))
-    listed = repeated.groupBy("file").agg(F.sort_array(F.collect_list(F.struct("number", F.col("first.page_id").alias("page_id")))).alias("revisits"))
+    listed = repeated.groupBy("file").agg(F.sort_array(F.collect_list(F.struct("number", "first"))).alias("revisits"))
     return records.select("file").distinct().join(listed, "file", "left")
 
 
@@ -92,15 +99,14 @@ def normalise(archives: DataFrame, folder: str) -> DataFrame:
         files.create_dir(f"{root}/records", recursive=True)
         for batch in batches:
             for row in batch.to_pylist():
-                refers = {x["number"]: x["page_id"] for x in row["revisits"] or ()}
+                refers = {x["number"]: _record_id(*x["first"].values()) for x in row["revisits"] or ()}
                 name, position, places, number = f"records/{uuid.uuid4().hex}.warc.gz", 0, [], 0
                 with files.open_input_stream(f"{root}/{row['file']}", compression=None) as raw, gzip.GzipFile(fileobj=raw) as source, files.open_output_stream(f"{root}/{name}", compression=None) as out:
                     while found := read_record(source):
                         headers, block = found
                         if number in refers:
-                            page = refers[number]
                             headers |= {"WARC-Type": "revisit", "WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest",
-                                        "WARC-Refers-To": f"<{_URN.format('' if page is None else page, headers['WARC-Payload-Digest'])}>"}
+                                        "WARC-Refers-To": refers[number]}
                             block = block[: block.index(b"\r\n\r\n") + 4]  # the HTTP headers still tell the payload's size
                         out.write(member := gzip.compress(record(headers, block), 6, mtime=0))
                         places.append((name, position, len(member)))
@@ -108,12 +114,19 @@ def normalise(archives: DataFrame, folder: str) -> DataFrame:
                 columns = zip(*places, strict=True) if places else ((), (), ())
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int64(), pa.int64()), strict=True)], ["file", "position", "bytes"])
 
-    return written(archives.repartition("file").mapInArrow(rewrite, OFFSETS), "record_offsets")
+    return written(_spread(archives, "file").mapInArrow(rewrite, OFFSETS), "record_offsets")
+
+
+def _spread(rows: DataFrame, *order: str) -> DataFrame:
+    """The rows in that order, in as many tasks as they name archives: they are
+    few and short, but each stands for much work."""
+    return rows.repartitionByRange(max(rows.select("file").distinct().count(), 1), *order)
 
 
 def read_records(offsets: DataFrame, folder: str) -> DataFrame:
     """Fetch every record of the offset index on its own.  Size and digest are
-    those of the full payload, also where a revisit record holds none."""
+    taken from the payload itself, and from the headers of revisit records, which
+    hold none."""
     def fetch(batches):
         files, root = pyarrow.fs.FileSystem.from_uri(folder)
         open_name, source = None, None
@@ -127,8 +140,8 @@ def read_records(offsets: DataFrame, folder: str) -> DataFrame:
                 http, _, payload = block.partition(b"\r\n\r\n")
                 page, refers = (headers.get(k, "").split(":")[2:3] for k in ("WARC-Record-ID", "WARC-Refers-To"))
                 visited = headers["WARC-Type"] == "revisit"
-                rows.append((int(page[0]) if page[0] else None, int(re.search(rb"Content-Length: (\d+)", http)[1]), headers["WARC-Payload-Digest"].removeprefix("sha1:"),
-                             headers["WARC-Type"], int(refers[0]) if refers and refers[0] else None, None if visited else payload))
+                size, digest = (int(re.search(rb"Content-Length: (\d+)", http)[1]), headers["WARC-Payload-Digest"].removeprefix("sha1:")) if visited else (len(payload), _digest(payload))
+                rows.append((int(page[0]) if page[0] else None, size, digest, headers["WARC-Type"], int(refers[0]) if refers and refers[0] else None, None if visited else payload))
                 held += len(payload)
                 if held > 4_000_000:
                     yield batch_of(rows)
@@ -140,4 +153,4 @@ def read_records(offsets: DataFrame, folder: str) -> DataFrame:
         types = (pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.binary())
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], [x.split()[0] for x in PAGES.split(", ")])
 
-    return offsets.repartition("file").sortWithinPartitions("file", "position").mapInArrow(fetch, PAGES)
+    return _spread(offsets, "file", "position").sortWithinPartitions("file", "position").mapInArrow(fetch, PAGES)
