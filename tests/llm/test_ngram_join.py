@@ -53,3 +53,12 @@ def test_groups_match_a_full_comparison(spark, monkeypatch, crowded):
 
 def test_empty_table(spark):
     assert ngram_join.similar_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_long_words_are_told_apart_by_all_their_letters(spark):
+    first = "x" * 9000
+    other = first[:5000] + "yz" + first[5002:]
+    turned = first[:5000] + "zy" + first[5002:]
+    rows = [(1, first), (2, other), (3, turned), (4, other)]
+    found = ngram_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {1: 1, 2: 2, 3: 3, 4: 2}

@@ -82,16 +82,14 @@ def most_shared(left: np.ndarray, right: np.ndarray) -> float:
     return int(np.minimum(left, right).sum(dtype=np.int64))
 
 
-def _points(docs: DataFrame, n: int) -> DataFrame:
-    """``doc_id, row_id, set_id, size, counts`` (a byte for each group) of each row."""
-    def point(batches):
+def _rows(docs: DataFrame, n: int) -> DataFrame:
+    """``doc_id, row_id, set_id, size`` of each row."""
+    def named(batches):
         for batch in slices(batches):
             sets = ngram_sets(batch.column("text").to_pylist(), n)
-            counts = [_counts(s).tobytes() for s in sets]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("row_id"), pa.array([_identity(s) for s in sets], pa.int64()), pa.array(map(len, sets), pa.int64()), pa.array(counts, pa.binary())],
-                                             ["doc_id", "row_id", "set_id", "size", "counts"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("row_id"), pa.array([_identity(s) for s in sets], pa.int64()), pa.array(map(len, sets), pa.int64())], ["doc_id", "row_id", "set_id", "size"])
 
-    return docs.select("doc_id", "row_id", "text").mapInArrow(point, "doc_id long, row_id long, set_id long, size long, counts binary")
+    return docs.select("doc_id", "row_id", "text").mapInArrow(named, "doc_id long, row_id long, set_id long, size long")
 
 
 def _frequent(docs: DataFrame, n: int) -> np.ndarray:
@@ -145,14 +143,19 @@ def _possible(pairs: DataFrame, points: DataFrame, similarity: float) -> DataFra
     return pairs.join(side("a"), "a").join(side("b"), "b").where(near).select("a", "b", "size_a", "size_b", "counts_a", "counts_b").mapInArrow(bounded, "a long, b long")
 
 
-def _sets(needed: DataFrame, docs: DataFrame, points: DataFrame, n: int) -> DataFrame:
-    """The n-grams of each of the ``needed`` (set_id)."""
+def _sets(needed: DataFrame, docs: DataFrame, rows: DataFrame, n: int) -> DataFrame:
+    """``set_id, size, counts`` (a byte for each group) and ``grams`` of each of
+    the ``needed`` (set_id)."""
     def sets(batches):
         for batch in slices(batches):
-            yield pa.RecordBatch.from_arrays([batch.column("set_id"), pa.array([s.tobytes() for s in ngram_sets(batch.column("text").to_pylist(), n)], pa.binary())], ["set_id", "grams"])
+            found = ngram_sets(batch.column("text").to_pylist(), n)
+            columns = pa.array(map(len, found), pa.int64()), pa.array([_counts(s).tobytes() for s in found], pa.binary()), pa.array([s.tobytes() for s in found], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("set_id"), *columns], ["set_id", "size", "counts", "grams"])
 
-    chosen = needed.join(points, "set_id").select("set_id", "row_id")
-    return written(docs.select("row_id", "text").join(chosen, "row_id").dropDuplicates(["set_id"]).select("set_id", "text").mapInArrow(sets, "set_id long, grams binary"), "ngram_sets")
+    # One text for each set; a row that landed twice has one row_id, so its texts are reduced too.
+    chosen = rows.join(needed, "set_id").groupBy("set_id").agg(F.min("row_id").alias("row_id"))
+    texts = docs.select("row_id", "text").join(chosen, "row_id").dropDuplicates(["row_id"])
+    return written(texts.select("set_id", "text").mapInArrow(sets, "set_id long, size long, counts binary, grams binary"), "ngram_sets")
 
 
 def _alone(chosen: DataFrame, held: DataFrame) -> DataFrame:
@@ -189,13 +192,14 @@ def _members(docs: DataFrame, n: int, similarity: float) -> DataFrame:
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     docs = docs.withColumn("row_id", row_identity())
-    rows = written(_points(docs, n), "set_points")
-    points = written(rows.where("size > 0").groupBy("set_id").agg(F.min("row_id").alias("row_id"), F.first("size").alias("size"), F.first("counts").alias("counts")), "sets")
+    rows = written(_rows(docs, n), "set_rows")
 
-    grams = _rarest(docs, n, similarity, _frequent(docs, n))
+    # Dealt by n-gram once; the count, the join and the removal of repeats all use it.
+    grams = _rarest(docs, n, similarity, _frequent(docs, n)).repartition("gram")
     common = grams.groupBy("gram").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low != high").select("gram")
     found = written(grams.join(common, "gram").distinct(), "common_grams")
-    held = _sets(found.select("set_id").distinct(), docs, points, n)
+    stored = _sets(found.select("set_id").distinct(), docs, rows, n)
+    points, held = stored.drop("grams"), stored.select("set_id", "grams")
 
     def pair(left: Column, right: Column) -> list[Column]:
         return [F.least(left, right).alias("a"), F.greatest(left, right).alias("b")]

@@ -20,22 +20,25 @@ def split_words(text) -> list[bytes]:
     return (text or "").encode().split()
 
 
-def _power(count: int) -> np.ndarray:
-    """Powers of an odd number, for the places of letters in a word."""
-    return np.cumprod(np.full(count, 0x9E3779B97F4A7C15, np.uint64), dtype=np.uint64)
+def _powers(factor: int, count: int) -> np.ndarray:
+    return np.cumprod(np.full(count, factor, np.uint64), dtype=np.uint64)
 
 
-_POWERS = _power(4096)
+#: Powers of an odd number, for the places of letters in a word.
+_POWERS = _powers(0x9E3779B97F4A7C15, 4096)
 
 
 def word_hashes(words: list[bytes]) -> np.ndarray:
-    """A 64-bit hash of each word (of its first 4,096 bytes and its length)."""
+    """A 64-bit hash of each word."""
     if not words:
         return np.zeros(0, np.uint64)
     sizes = np.fromiter(map(len, words), np.int64, len(words))
     starts = np.cumsum(sizes) - sizes
     letters = _TABLE[np.frombuffer(b"".join(words), np.uint8)]
-    letters *= _POWERS[np.minimum(np.arange(len(letters)) - np.repeat(starts, sizes), 4095)]
+    places = np.arange(len(letters)) - np.repeat(starts, sizes)
+    letters *= _POWERS[places % 4096]
+    if (longest := int(sizes.max())) > 4096:
+        letters *= np.append(np.uint64(1), _powers(int(_POWERS[-1]), longest // 4096))[places // 4096]
     sums = np.add.reduceat(letters, starts) + sizes.astype(np.uint64)
     return (sums ^ (sums >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
 
