@@ -5,6 +5,8 @@ string, a super-k-mer, to the minimiser's bucket, where sorting counts equal
 windows exactly.
 """
 
+import re
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
@@ -15,6 +17,10 @@ from tierline.llm.repeats import NO_ID, Windows, covered, placed, repeated_windo
 _TABLE = np.random.default_rng(9).integers(0, 2**64, 256, dtype=np.uint64)
 
 
+#: A word and the white space after it.
+_WORD_AND_SPACE = re.compile(rb"[^\t-\r ]+[\t-\r ]*")
+
+
 def split_words(text) -> list[bytes]:
     """Words between spaces and the characters 0x09 to 0x0D, in UTF-8."""
     return (text or "").encode().split()
@@ -53,13 +59,15 @@ def _numbers(strings):
     return np.array([numbers.setdefault(w, len(numbers)) for words in split for w in words]), np.array([len(words) for words in split])
 
 
-def without_repeats(docs: DataFrame, length: int = 35, minimiser: int = 8) -> DataFrame:
+def without_repeats(docs: DataFrame, length: int = 35, minimiser: int = 8, first_stays: bool = False, own_space: bool = False) -> DataFrame:
     """Remove from each text of ``docs`` (doc_id, text) the words covered by a
-    window of ``length`` words whose sequence also starts anywhere else.
+    window of ``length`` words whose sequence also starts anywhere else, or, with
+    ``first_stays``, earlier: in a smaller doc_id or before it in the same text.
 
-    Returns ``doc_id, kept`` (the other words, joined by one space),
-    ``n_words`` and ``n_removed``.  A repeated row is another document, so both
-    lose what they share.  A null text has no words; texts of fewer than
+    Returns ``doc_id, kept`` (the other words, joined by one space, or with
+    ``own_space`` by the white space that follows each in the text), ``n_words``
+    and ``n_removed``.  A repeated row is another document, so both
+    lose what they share, but not with ``first_stays``.  A null text has no words; texts of fewer than
     ``length`` words stay whole.
     """
     kind = Windows(length, minimiser, _hashes, split_words, b" ".join, _numbers)
@@ -68,11 +76,11 @@ def without_repeats(docs: DataFrame, length: int = 35, minimiser: int = 8) -> Da
         for batch in slices(batches):
             rows = []
             for text, runs in zip(batch.column("text").to_pylist(), batch.column("runs").to_pylist(), strict=True):
-                words = split_words(text)
+                words = _WORD_AND_SPACE.findall((text or "").encode()) if own_space else split_words(text)
                 kept = [w for w, gone in zip(words, covered(len(words), runs, length).tolist(), strict=True) if not gone] if runs else words
-                rows.append((b" ".join(kept).decode(), len(words), len(words) - len(kept)))
+                rows.append(((b"".join(kept).strip() if own_space else b" ".join(kept)).decode(), len(words), len(words) - len(kept)))
             columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.string(), pa.int64(), pa.int64()), strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "kept", "n_words", "n_removed"])
 
     rows = placed(docs)
-    return rows.join(repeated_windows(rows, kind, first_stays=False), "row_id", "left").select(F.when(F.col("place") != NO_ID, F.col("place")).alias("doc_id"), "text", "runs").mapInArrow(remove, "doc_id long, kept string, n_words long, n_removed long")
+    return rows.join(repeated_windows(rows, kind, first_stays), "row_id", "left").select(F.when(F.col("place") != NO_ID, F.col("place")).alias("doc_id"), "text", "runs").mapInArrow(remove, "doc_id long, kept string, n_words long, n_removed long")
