@@ -2,6 +2,8 @@
 
 import random
 
+import numpy as np
+
 from tierline.llm import latent_search
 
 
@@ -34,6 +36,31 @@ def test_copies_and_reworded_passages_are_found(spark):
     assert sorted((r.doc_id, r.item_id) for r in found) == [*((100 + k, k) for k in range(10)), (202, 5), (202, 5)]
 
 
+def test_few_items_are_found_as_well_as_many(spark):
+    rng = random.Random(4)
+    words = ["".join(rng.choices("abcdefghijklm", k=rng.randint(3, 8))) for _ in range(3000)]
+    text = lambda n: " ".join(rng.choices(words, k=n))
+    items = [(k, text(30)) for k in range(40)]
+    docs = [(k, text(200)) for k in range(60)]
+    for k, passage in items:  # a fifth of the words changed, three of them to the same one
+        passage = passage.split()
+        passage[::6] = text(5).split()
+        passage[1::12] = ["zzyzx"] * 3
+        docs.append((100 + k, f"{text(33)} {' '.join(passage)} {text(50)}"))
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    for number in (1, 19, 20, 40):
+        found = latent_search.find_passages(table, spark.createDataFrame(items[:number], "item_id long, text string")).collect()
+        assert sorted((r.doc_id, r.item_id) for r in found) == [(100 + k, k) for k in range(number)]
+
+
+def test_the_space_of_items_holds_nothing_else(spark):
+    weights = np.ones(latent_search.TERMS, np.float32)
+    space = latent_search.latent_space(spark.createDataFrame([("one two three",), ("four five six",)], "text string"), weights)
+    terms = latent_search._term(latent_search.split_terms(["one two three four five six"])[0])
+    assert np.count_nonzero(np.abs(space).max(axis=0) > 1e-6) == 2
+    assert np.abs(np.delete(space, terms, axis=0)).max() < 1e-6
+
+
 def test_empty_sides(spark):
     docs, items = spark.createDataFrame([(1, "a b")], "doc_id long, text string"), spark.createDataFrame([(1, "a b")], "item_id long, text string")
     assert latent_search.find_passages(docs.limit(0), items).count() == 0

@@ -1,9 +1,9 @@
 """Search of a corpus for passages of evaluation benchmarks, also reworded ones.
 
-Passages become TF-IDF vectors and are projected to the space that a randomised
-singular value decomposition finds; Spark sums its products over the passages.
-Windows of every document that lie at a small angle to a benchmark item are
-candidates, and the longest common subsequence of words decides.
+Items become TF-IDF vectors, weighted by the words of the whole corpus.  A randomised
+singular value decomposition of all items finds their latent space; Spark sums its
+products over them.  Windows of every document are projected to it.  Those at a small
+angle to an item are candidates, and the longest common subsequence of words decides.
 """
 
 import numpy as np
@@ -15,10 +15,7 @@ from tierline.llm.word_repeats import word_hashes
 
 #: Hashed terms, dimensions of the latent space, and words of a block.
 TERMS, RANK, BLOCK = 32_768, 96, 8
-#: Documents (expected number) whose passages fit the space, besides all items.
-DOCUMENTS_FITTED = 3_000
-#: With fewer items than this the space tells them less from other words, so that
-#: whole copies reach only a cosine of 0.38 and more; this lower limit then holds.
+#: With fewer items than this a lower limit of the cosine holds.
 FEW_ITEMS, COSINE_OF_FEW = 20, 0.3
 #: Items searched for in one pass; a larger benchmark takes several.
 ITEMS_AT_ONCE = 20_000
@@ -29,10 +26,14 @@ BYTES_AT_ONCE = 500_000
 _PLAIN = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
 
 
-def split_terms(texts) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the words of all texts, and where each text begins, plus the end."""
+def split_terms(texts, distinct: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the (distinct) words of all texts, and where each text begins, plus the end."""
     split = [(t or "").encode().translate(_PLAIN).split() for t in texts]
-    return word_hashes([w for words in split for w in words]), np.cumsum([0, *map(len, split)])
+    if distinct:
+        split = [*map(set, split)]
+    words = [w for part in split for w in part]
+    places = {w: k for k, w in enumerate(set(words))}
+    return word_hashes(list(places))[np.fromiter(map(places.__getitem__, words), np.int64, len(words))], np.cumsum([0, *map(len, split)])
 
 
 def _term(hashes: np.ndarray) -> np.ndarray:
@@ -47,12 +48,21 @@ def _blocks(starts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     return starts[text] + size * (np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts)), counts
 
 
+def _block_sums(terms: np.ndarray, first: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    """Sums of the rows of ``matrix`` for the terms of each block."""
+    ends, sums = np.append(first[1:], len(terms)), matrix[terms[first]]
+    for k in range(1, BLOCK):
+        longer = first + k < ends
+        sums += matrix[terms[np.minimum(first + k, len(terms) - 1)]] * longer[:, None]
+    return sums
+
+
 def term_weights(docs: DataFrame) -> np.ndarray:
     """Inverse document frequency of each hashed term over all documents."""
     def count(batches):
         total, rows = np.zeros(TERMS, np.int64), 0
         for batch in slices(batches):
-            hashes, starts = split_terms(batch.column("text").to_pylist())
+            hashes, starts = split_terms(batch.column("text").to_pylist(), distinct=True)
             both = np.repeat(np.arange(len(starts) - 1), np.diff(starts)) * TERMS + _term(hashes)
             total += np.bincount(np.unique(both) % TERMS, minlength=TERMS)
             rows += batch.num_rows
@@ -65,9 +75,10 @@ def term_weights(docs: DataFrame) -> np.ndarray:
 
 
 def latent_space(passages: DataFrame, weights: np.ndarray, rounds: int = 2) -> np.ndarray:
-    """The main right singular vectors (TERMS x RANK) of the TF-IDF rows of
-    ``passages`` (text, weight), each cut into parts of 64 words, over the
-    roots of their singular values: else the words that every text has would outweigh the rest."""
+    """The main right singular vectors (TERMS x RANK) of the TF-IDF rows of the
+    texts of ``passages``, each cut into parts of 64 words, over the roots of their
+    singular values: else the words that every text has would outweigh the rest.
+    Fewer parts span fewer dimensions; the others are zero."""
     space = np.random.default_rng(0).normal(size=(TERMS, RANK)).astype(np.float32)
     rows = 1024
 
@@ -77,10 +88,10 @@ def latent_space(passages: DataFrame, weights: np.ndarray, rounds: int = 2) -> n
             hashes, starts = split_terms(batch.column("text").to_pylist())
             if not len(hashes):
                 continue
-            terms, (first, counts) = _term(hashes), _blocks(starts, 64)
+            terms, (first, _) = _term(hashes), _blocks(starts, 64)
             part = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(terms))))
             squares = np.bincount(part, weights[terms] ** 2)
-            scale = np.repeat(batch.column("weight").to_numpy(), counts) / squares
+            scale = 1 / squares
             found = np.add.reduceat(weights[terms, None] * space[terms], first, axis=0) * scale[:, None].astype(np.float32)
             order = np.argsort(terms, kind="stable")
             begins = np.flatnonzero(np.diff(terms[order], prepend=-1))
@@ -102,7 +113,8 @@ def latent_space(passages: DataFrame, weights: np.ndarray, rounds: int = 2) -> n
             total[row["block"] * rows : (row["block"] + 1) * rows] = np.frombuffer(row["sums"], np.float32).reshape(rows, RANK)
         vectors, values, _ = np.linalg.svd(total, full_matrices=False)  # of the product with the transpose: values are squares
         space = vectors.astype(np.float32)
-    return space / (np.maximum(values, values[0] * 1e-6) ** 0.25).astype(np.float32)
+    spanned = values > values[0] * 1e-6
+    return space * np.where(spanned, np.where(spanned, values, 1) ** -0.25, 0).astype(np.float32)
 
 
 def common_words(left: list[int], right: list[int]) -> int:
@@ -135,8 +147,8 @@ def find_passages(docs: DataFrame, items: DataFrame, answer: str | None = None,
     each document and item.  An item is found where ``certain`` of its words
     stand in order within a window little longer than the item, or ``likely``
     of them with every word of its answer nearby.  Items of fewer than eight
-    words must stand there whole.  A changed passage can be missed where one rare
-    word, new to it, is repeated within the window: it turns the window away.  Null and empty texts on either side are never
+    words must stand there whole.  Words that no item has do not turn a window away;
+    many words of other items can.  Null and empty texts on either side are never
     found; repeated rows are each reported.
     """
     spark = docs.sparkSession
@@ -145,10 +157,7 @@ def find_passages(docs: DataFrame, items: DataFrame, answer: str | None = None,
     weights, number = term_weights(docs), items.count()
     if number < FEW_ITEMS:
         cosine = min(cosine, COSINE_OF_FEW)
-    share = min(1.0, DOCUMENTS_FITTED / max(docs.count(), 1))
-    # Items weigh as much as the corpus, so that the space holds what tells them apart.
-    fitted = docs.select("text", F.lit(1.0).alias("weight")).sample(share, seed=11).union(items.select("text", F.lit(200.0).alias("weight")))
-    matrix = spark.sparkContext.broadcast(weights[:, None] * latent_space(written(fitted, "fitted_passages"), weights))
+    matrix = spark.sparkContext.broadcast(weights[:, None] * latent_space(items.select("text"), weights))
     kind = items.schema["item_id"].dataType.simpleString()
     schema = f"doc_id long, item_id {kind}, start_word long, n_words long, cosine double, common double"
 
@@ -162,24 +171,34 @@ def find_passages(docs: DataFrame, items: DataFrame, answer: str | None = None,
             vectors = _projected(texts, matrix_)
             sizes = np.array([-(-len(w) // BLOCK) + 1 for w in words])  # blocks that hold the item wherever it begins
             sizes = np.where(sizes > 4, -(-sizes // 2) * 2, sizes)
+            # A window that holds an item has at least this many words whose terms are in items.
+            least = np.array([len(w) * (1 if len(w) < 8 else min(certain, likely) if a else certain) for w, a in zip(words, wanted)]) - 1e-6
+            in_items = np.zeros((TERMS, 1), np.float32)
+            in_items[_term(np.concatenate([np.zeros(0, np.uint64), *(np.array(w, np.uint64) for w in words)]))] = 1
+            matrix_ = np.hstack([matrix_, in_items])
             for batch in slices(batches, at_once=BYTES_AT_ONCE):
                 rows = []
                 hashes, starts = split_terms(batch.column("text").to_pylist())
                 if len(hashes):
                     first, counts = _blocks(starts, BLOCK)
-                    sums = np.concatenate([np.zeros((1, RANK)), np.cumsum(np.add.reduceat(matrix_[_term(hashes)], first, axis=0), axis=0, dtype=np.float64)])
+                    sums = np.concatenate([np.zeros((1, RANK + 1)), np.cumsum(_block_sums(_term(hashes), first, matrix_), axis=0, dtype=np.float64)])
                     text = np.repeat(np.arange(len(counts)), counts)
                     last = np.cumsum(counts)[text]
                     seen = set()
                     for size in np.unique(sizes):
                         chosen = np.flatnonzero(sizes == size)
-                        window = (sums[np.minimum(np.arange(len(first)) + size, last)] - sums[:-1]).astype(np.float32)
-                        window /= np.maximum(np.linalg.norm(window, axis=1), 1e-9)[:, None]
+                        ends = np.minimum(np.arange(len(first)) + size, last)
+                        full = np.flatnonzero(sums[ends, RANK] - sums[:-1, RANK] >= least[chosen].min())
+                        window = (sums[ends[full]] - sums[full]).astype(np.float32)
+                        window, held = window[:, :RANK], window[:, RANK]
+                        window /= np.maximum(np.sqrt(np.einsum("ij,ij->i", window, window)), 1e-9)[:, None]
                         for begin in range(0, len(chosen), 512):
                             near = window @ vectors[chosen[begin : begin + 512]].T
-                            at, which = np.nonzero(near >= cosine)
+                            at, which = np.divmod(np.flatnonzero(near >= cosine), near.shape[1])
+                            enough = held[at] >= least[chosen[begin + which]]
+                            at, which = at[enough], which[enough]
                             for k in np.argsort(-near[at, which], kind="stable").tolist():
-                                block, item = int(at[k]), int(chosen[begin + which[k]])
+                                block, item = int(full[at[k]]), int(chosen[begin + which[k]])
                                 row = int(text[block])
                                 if (row, item) in seen:
                                     continue
