@@ -15,8 +15,6 @@ from tierline.llm.word_repeats import word_hashes
 
 #: Hashed terms, dimensions of the latent space, and words of a block.
 TERMS, RANK, BLOCK = 32_768, 96, 8
-#: With fewer items than this a lower limit of the cosine holds.
-FEW_ITEMS, COSINE_OF_FEW = 20, 0.3
 #: Items searched for in one pass; a larger benchmark takes several.
 ITEMS_AT_ONCE = 20_000
 #: Text bytes handled at once: each word takes RANK floats.
@@ -155,8 +153,6 @@ def find_passages(docs: DataFrame, items: DataFrame, answer: str | None = None,
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     items = written(items.select("item_id", "text", (F.col(answer) if answer else F.lit(None)).cast("string").alias("answer")).where(F.col("text").rlike(r"[^\W_]|[^\x00-\x7F]")), "benchmark_items")
     weights, number = term_weights(docs), items.count()
-    if number < FEW_ITEMS:
-        cosine = min(cosine, COSINE_OF_FEW)
     matrix = spark.sparkContext.broadcast(weights[:, None] * latent_space(items.select("text"), weights))
     kind = items.schema["item_id"].dataType.simpleString()
     schema = f"doc_id long, item_id {kind}, start_word long, n_words long, cosine double, common double"
