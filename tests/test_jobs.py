@@ -89,6 +89,18 @@ def test_replay_reaches_rebuild_in_any_order(spark, sf001):
     same(jobs.replay_batches(spark, state, eligible, shuffled, inp.as_of), rebuilt)
 
 
+def test_replay_shuffles_as_often_for_many_batches_as_for_few(spark, sf0001, capsys):
+    inp = Inputs(spark, sf0001)
+    eligible = inp.eligible()
+    batches = sorted(r[0] for r in eligible.select("batch_id").distinct().collect())
+    state = dimension.state_from_current(inp.table("member_current"))
+    shuffles = []
+    for n in (1, len(batches)):
+        jobs.replay_batches(spark, state, eligible, batches[:n], inp.as_of).explain()
+        shuffles.append(capsys.readouterr().out.count("Exchange hashpartitioning"))
+    assert len(batches) > 2 and shuffles[0] == shuffles[1] > 0
+
+
 def test_correct_batch_equals_rebuild_without_it(spark, sf001, some_batch):
     inp = Inputs(spark, sf001)
     got = jobs.correct_batch_rerank(spark, sf001, batch=some_batch)

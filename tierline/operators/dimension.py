@@ -78,14 +78,15 @@ def state_from_current(current: DataFrame) -> DataFrame:
     )
 
 
-def staged_states(eligible_rows: DataFrame) -> DataFrame:
-    """Every eligible staged row in the columns of the merge state."""
+def staged_states(eligible_rows: DataFrame, *more: str) -> DataFrame:
+    """Every eligible staged row in the columns of the merge state, and ``more``."""
     return eligible_rows.where(F.col("member_id").isNotNull()).select(
         "member_id", *ATTRIBUTES,
         F.lit(True).alias("from_feed"),
         F.col("ingestion_ts").cast("timestamp_ntz").alias("src_ingestion_ts"),
         F.col("source_file").alias("src_file"),
         F.col("line_no").alias("src_line"),
+        *more,
     )
 
 
@@ -108,6 +109,29 @@ def merge_guarded(state: DataFrame, candidates: DataFrame) -> DataFrame:
     )
 
 
+def replay_guarded(state: DataFrame, eligible_rows: DataFrame, batches) -> DataFrame:
+    """The guarded merge of each of ``batches`` into the state, in the given
+    order; a batch may come more than once.
+
+    Members don't depend on each other.  So each member's candidates, one a
+    batch, are brought to its stored row once, and the merges follow one another
+    there: the state is shuffled once, however many batches there are.
+    """
+    order = state.sparkSession.createDataFrame([*enumerate(batches)], "step int, batch_id string")
+    rows = staged_states(eligible_rows, "batch_id")
+    best = top_per_key(rows, ["member_id", "batch_id"], descending(STATE_ORDER)).join(F.broadcast(order), "batch_id")
+    merges = best.groupBy("member_id").agg(F.collect_list(F.struct("step", F.struct(*STATE_COLUMNS[1:]).alias("row"))).alias("_merges"))
+
+    def merged(stored, merge):
+        rank = lambda row: F.struct(*[row[c] for c in STATE_ORDER])
+        return F.when(stored.isNull() | (rank(merge["row"]) > rank(stored)), merge["row"]).otherwise(stored)
+
+    joined = state.join(merges, "member_id", "full")
+    stored = F.when(F.col("from_feed").isNotNull(), F.struct(*STATE_COLUMNS[1:]))
+    last = F.coalesce(F.aggregate(F.array_sort("_merges"), stored, merged), stored)
+    return joined.select("member_id", last.alias("_last")).select("member_id", "_last.*")
+
+
 def finalize_state(state: DataFrame, as_of) -> DataFrame:
     """Rebuilt-dimension rows from a merge state: age and staleness are
     recomputed at the as-of date from the winner's dates."""

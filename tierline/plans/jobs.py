@@ -502,25 +502,18 @@ def correct_batch_rerank(spark: SparkSession, folder: str, batch: str = "2024031
     return correct_batch(spark, inp, batch, inp.rebuilt(), root)
 
 
-def replay_batches(spark: SparkSession, state: DataFrame, eligible_rows: DataFrame, batches, as_of,
-                   checkpoint_every: int = 10) -> DataFrame:
+def replay_batches(spark: SparkSession, state: DataFrame, eligible_rows: DataFrame, batches, as_of) -> DataFrame:
     """Merge each batch's eligible rows into the state in the given order,
-    with the recency guard; lineage is cut with a reliable checkpoint every
-    few batches.  Returns the final rebuilt-dimension rows."""
-    for i, b in enumerate(batches, start=1):
-        cands = dimension.candidates_from_staged(eligible_rows.where(F.col("batch_id") == b))
-        state = dimension.merge_guarded(state, cands)
-        if i % checkpoint_every == 0:
-            state = state.checkpoint(eager=True)
-    return dimension.finalize_state(state, as_of)
+    with the recency guard.  Returns the final rebuilt-dimension rows."""
+    return dimension.finalize_state(dimension.replay_guarded(state, eligible_rows, batches), as_of)
 
 
 def daily_upsert_replay(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Replay the daily batches in order with the guarded merge, starting
     from the stored table; the result equals the full rebuild.
 
-    The eligible staged rows are written once, partitioned by batch, so each
-    step reads only its own batch's partition.
+    The eligible staged rows are written once, partitioned by batch, and then
+    brought to the stored members once for all merges.
     """
     inp = _inputs(spark, folder, as_of)
     path = f"{run_folder(spark, 'daily_upsert_replay')}/eligible"
