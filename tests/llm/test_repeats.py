@@ -91,3 +91,15 @@ def test_bytes_shared_by_texts_without_an_id_stay_once(spark):
     shared = " ".join(f"w{k}" for k in range(60))
     docs = spark.createDataFrame([(None, shared + " one"), (None, shared + " two")], "doc_id long, text string")
     assert sorted(r.n_removed for r in byte_repeats.without_repeats(docs).collect()) == [0, len(shared) + 1]
+
+
+def test_texts_are_searched_for_anchors_once(spark):
+    docs = repeats.placed(spark.createDataFrame(corpus(1), "doc_id long, text string"))
+    kind = repeats.Windows(12, 4, byte_repeats._hashes, byte_repeats._encoded, bytes, byte_repeats._numbers)
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    try:
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        plan = repeats.repeated_windows(docs, kind, first_stays=True)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert plan.count("MapInArrow find(") == 1

@@ -195,8 +195,10 @@ def repeated_windows(docs: DataFrame, kind: Windows, first_stays: bool) -> DataF
     mark_types = {"row_id": pa.int64(), "start": pa.int32(), "n": pa.int32()}
     cut_types = {"bucket": pa.int64(), "place": pa.int64(), "row_id": pa.int64(), "start": pa.int32(), "n": pa.int32(), "string": pa.binary()}
 
-    anchors = docs.select("row_id", "text").mapInArrow(find, "anchor long, row_id long, run long")
-    recurring = anchors.groupBy("anchor").agg(F.count("*").alias("copies")).where("copies > 1")
+    # Dealt by anchor once: the count names all columns and both uses have the same
+    # filter, so the count reads the same shuffled rows as the join.
+    anchors = docs.select("row_id", "text").mapInArrow(find, "anchor long, row_id long, run long").where("anchor is not null and row_id is not null").repartition("anchor")
+    recurring = anchors.groupBy("anchor").agg(F.expr("count(row_id, run)").alias("copies")).where("copies > 1")
     run = F.struct("run", F.when(F.col("copies") < COMMON_ANCHOR, F.col("anchor")).alias("anchor"))
     # As sets, since the rows of a text that landed often have the same runs.
     found = anchors.join(recurring, "anchor").groupBy("row_id").agg(F.collect_set(run).alias("found"))
