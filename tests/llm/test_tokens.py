@@ -23,6 +23,20 @@ def test_pieces_encode_like_whole_texts(plain):
     assert counts.tolist() == [len(x) for x in plain]
 
 
+def test_new_pieces_are_encoded_together():
+    # Made-up texts without a special string, and with all kinds of white space.
+    texts = ["a b\x85 c\xa0 d", "x\u3000 y\u2003  z\x0b q", "nul\0 in  it\0\0 x", " lead", "trail ", "\t \n  x", "a\r\n b", "", None, " ".join(f"w{i}" for i in range(25_000))]
+    tokenizer, calls = Tokenizer.from_file(tokenizer_file()), []
+    cache = encoder.__wrapped__(tokenizer_file())
+    inner = cache.encode_new
+    cache.encode_new = lambda new: calls.append(len(new)) or inner(new)
+    for some in (texts, texts[::-1]):
+        ids, counts = cache.encode(some)
+        expected = [tokenizer.encode(t or "", add_special_tokens=False).ids for t in some]
+        assert ids.tolist() == [i for x in expected for i in x] and counts.tolist() == [len(x) for x in expected]
+    assert len(calls) == 1  # nothing is encoded twice
+
+
 def test_files_hold_every_document_in_order(spark, plain, tmp_path):
     docs = spark.createDataFrame([(None if k == 3 else 50 - k, t, "x") for k, t in enumerate(TEXTS)], "doc_id long, text string, ids string")
     index = token_files.write_token_files(docs, str(tmp_path / "t"), tokenizer_file())
