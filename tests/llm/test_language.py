@@ -5,6 +5,7 @@ import random
 import pytest
 
 from tierline.llm import language
+from tierline.llm.batches import slices
 
 
 @pytest.fixture(scope="module")
@@ -29,3 +30,15 @@ def test_no_models_and_no_rows(docs):
     assert language.learn(docs.where("lang is null")) is None
     assert {r.lang_pred for r in language.score(docs, None, "doc_id").collect()} == {"und"}
     assert language.score(docs.limit(0), language.learn(docs), "doc_id").count() == 0
+
+
+def test_large_batches_are_judged_in_parts(spark, docs, monkeypatch):
+    def bounded(*args):
+        for part in slices(*args):
+            assert sum(map(len, part.column("_text").to_pylist())) <= 250_000
+            yield part
+
+    models = language.learn(docs.where("doc_id < 80"))
+    monkeypatch.setattr(language, "slices", bounded)
+    long = docs.where("doc_id = 0").selectExpr("explode(sequence(1, 60)) as doc_id", "repeat(concat(text, ' '), 50) as text").coalesce(1)
+    assert {r.lang_pred for r in language.score(long, models, "doc_id").collect()} == {"aa"}

@@ -20,6 +20,8 @@ ORDER, DISCOUNT = 4, 0.75
 #: at most; longer ones are taken only where a language has too few others.
 DOCUMENTS_LEARNT, USUAL_LENGTH = 400, 20_000
 UNKNOWN = "und"
+#: Bytes of text judged at once: the arrays take over 100 bytes for each character.
+JUDGED_AT_ONCE = 250_000
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _LETTERS = np.array([chr(c).isalpha() for c in range(0x110000)])
@@ -179,7 +181,7 @@ def score(docs: DataFrame, models: Models | None, *keep: str) -> DataFrame:
     def predict(batches):
         models = shared.value
         names = np.array([*models.languages, UNKNOWN], object)
-        for batch in slices(batches, "_text"):
+        for batch in slices(batches, "_text", JUDGED_AT_ONCE):
             nats, letters = models.nats(batch.column("_text").to_pylist())
             best = np.argmin(nats, axis=1)
             least = nats[np.arange(len(nats)), best]
