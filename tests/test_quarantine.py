@@ -3,6 +3,7 @@
 import pytest
 
 from tests.compare import rows_of_spark
+from tierline.operators import redemptions
 from tierline.plans import quarantine
 from tierline.plans.inputs import Inputs
 from tierline.sinks import writes
@@ -73,3 +74,31 @@ def test_partitions_left_without_rows_are_emptied(spark):
     stored = spark.read.schema(rows.schema).parquet(path)
     writes.rewrite_partitions(stored.where("k = 2"), path, "part", ["a", "b"])
     assert sorted(map(tuple, spark.read.schema(rows.schema).parquet(path).collect())) == [(2, "a"), (4, "c")]
+
+
+def test_judging_shuffles_whole_rows_once(spark, inp):
+    rows = writes.materialize(redemptions.numbered(inp.flat_docs()), run_folder(spark, "test_judging"))
+    adaptive, broadcast = (spark.conf.get(f"spark.sql.{x}") for x in ("adaptive.enabled", "autoBroadcastJoinThreshold"))
+    try:
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        plan = redemptions.quarantine(rows, inp.table("member_current"))._jdf.queryExecution().executedPlan()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+
+    def whole_shuffles(node):
+        children = node.children()
+        own = node.nodeName() == "Exchange" and "miles_redeemed" in node.output().mkString(",")
+        return own + sum(whole_shuffles(children.apply(i)) for i in range(children.size()))
+
+    assert whole_shuffles(plan) == 1
+
+
+def test_a_repeated_member_repeats_its_rows(spark, inp):
+    rows = writes.materialize(redemptions.numbered(inp.flat_docs()).limit(500), run_folder(spark, "test_repeated"))
+    members = inp.table("member_current").select("member_id")
+    once = redemptions.quarantine(rows, members)
+    twice = redemptions.quarantine(rows, members.union(members))
+    known = rows.join(members, "member_id", "left_semi").count()
+    assert 0 < known and once.count() == rows.count() and twice.count() == rows.count() + known

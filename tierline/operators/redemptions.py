@@ -13,7 +13,7 @@ from tierline.functions.codes import REDEMPTION_RULES, STATUSES
 from tierline.functions.dates import compact_ymd_date
 from tierline.functions.derive import folder_batch
 from tierline.functions.text import blank_to_null, clean_code
-from tierline.operators.skew import hot_keys, join_spreading_hot_keys
+from tierline.operators.skew import join_spreading_hot_keys
 
 # Flattened transaction columns, in order.
 TXN_COLUMNS = ("member_id", "feed_date", "txn_id", "txn_date", "partner", "miles_redeemed", "status")
@@ -205,14 +205,13 @@ def numbered(flat: DataFrame) -> DataFrame:
     return flat.withColumn("row_id", F.monotonically_increasing_id())
 
 
-def first_copy_flag(rows: DataFrame, stored: DataFrame = None) -> DataFrame:
-    """Adds ``is_first_copy``: true for exactly one row per non-NULL txn_id,
-    the first under COPY_ORDER; NULL for rows without an id.
+def first_copy_rows(rows: DataFrame, stored: DataFrame = None) -> DataFrame:
+    """The ``row_id`` of exactly one row per non-NULL txn_id, the first under
+    COPY_ORDER.
 
     ``rows`` must carry a fixed ``row_id`` (see ``numbered``).  The first row of
     each id comes from a partial ``min`` aggregate, combined in every task, so a
-    hot id costs one small row a task.  Its row_id then marks the row in one
-    join whose keys are all different.
+    hot id costs one small row a task.
 
     ``stored`` holds first copies loaded before (see ``first_copies``); an id
     whose first copy is among them has none in ``rows``.
@@ -222,12 +221,40 @@ def first_copy_flag(rows: DataFrame, stored: DataFrame = None) -> DataFrame:
     if stored is not None:
         earlier = stored.select("txn_id", order.alias("_earlier"))
         firsts = firsts.join(earlier.join(firsts, "txn_id").where(F.col("_earlier") <= F.col("first.order")), "txn_id", "left_anti")
-    marks = firsts.select("first.row_id", F.lit(True).alias("_first"))
-    marked = rows.join(marks, "row_id", "left")
+    return firsts.select("first.row_id")
+
+
+def first_copy_flag(rows: DataFrame, stored: DataFrame = None) -> DataFrame:
+    """Adds ``is_first_copy``: true for the rows of ``first_copy_rows``, NULL for
+    rows without an id."""
+    marked = rows.join(first_copy_rows(rows, stored).withColumn("_first", F.lit(True)), "row_id", "left")
     flag = F.when(F.col("txn_id").isNotNull(), F.coalesce("_first", F.lit(False)))
     return marked.select(*rows.columns, flag.alias("is_first_copy"))
 
 
+def with_marks(rows: DataFrame, dim: DataFrame, stored: DataFrame = None) -> DataFrame:
+    """Adds ``is_first_copy`` (see ``first_copy_flag``) and ``is_member``: whether ``dim`` has the row's member.  A member
+    that stands there several times repeats its rows, as in a join.
+
+    Both are found out for ids alone.  Whole rows are shuffled once, in blocks of
+    256 neighbours: these have most values in common, so they take far less space
+    together than dealt one by one.
+    """
+    ids = rows.where(F.col("member_id").isNotNull()).select("member_id", "row_id")
+    members = join_spreading_hot_keys(ids, dim.select("member_id"), "member_id", "inner")
+    marks = first_copy_rows(rows, stored).select(F.col("row_id").alias("first")).unionByName(members.select(F.col("row_id").alias("member")), allowMissingColumns=True)
+
+    def block(row_id: Column) -> Column:
+        return F.shiftright(row_id, 8).alias("_block")
+
+    blocks = marks.groupBy(block(F.coalesce("first", "member"))).agg(F.collect_list("first").alias("_firsts"), F.collect_list("member").alias("_members"))
+    times = F.size(F.filter(F.coalesce("_members", F.array().cast("array<bigint>")), lambda x: x == F.col("row_id")))
+    first = F.when(F.col("txn_id").isNotNull(), F.coalesce(F.array_contains("_firsts", F.col("row_id")), F.lit(False)))
+    marked = rows.withColumn("_block", block(F.col("row_id"))).join(blocks, "_block", "left").select(*rows.columns, first.alias("is_first_copy"), times.alias("_times"))
+    repeated = F.explode(F.array_repeat(F.col("_times") > 0, F.greatest("_times", F.lit(1))))
+    return marked.select(*rows.columns, "is_first_copy", repeated.alias("is_member"))
+
+
 def redemption_rules(dim_member_known: Column) -> dict:
     """Rejection rules over flattened rows; ``dim_member_known`` is true when
     the row's member is in the current dimension."""
@@ -253,12 +280,9 @@ def quarantine(flat: DataFrame, dim: DataFrame, stored: DataFrame = None) -> Dat
     order of their files, as a transaction accepted from a later file is not
     judged again when an earlier file arrives.
     """
-    known = dim.select("member_id").withColumn("_known", F.lit(True))
-    # Hot ids are read off the flattened input, a cheap scan, not the flagged rows.
-    joined = join_spreading_hot_keys(first_copy_flag(flat, stored), known, "member_id", "left", hot_keys(flat, "member_id"))
-    rules = redemption_rules(F.coalesce(F.col("_known"), F.lit(False)))
+    rules = redemption_rules(F.col("is_member"))
     reason = F.nullif(F.concat_ws(",", *[F.when(rules[n], F.lit(n)) for n in REDEMPTION_RULES]), F.lit(""))
-    return joined.select(*flat.columns, reason.alias("rejection_reason"))
+    return with_marks(flat, dim, stored).select(*flat.columns, reason.alias("rejection_reason"))
 
 
 def reason_counts(quarantined: DataFrame) -> DataFrame:
