@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from tierline.llm import latent_search
+from tierline.llm import latent_search, word_repeats
 
 
 def test_longest_common_subsequence():
@@ -65,3 +65,11 @@ def test_empty_sides(spark):
     docs, items = spark.createDataFrame([(1, "a b")], "doc_id long, text string"), spark.createDataFrame([(1, "a b")], "item_id long, text string")
     assert latent_search.find_passages(docs.limit(0), items).count() == 0
     assert latent_search.find_passages(docs, items.limit(0)).count() == 0
+
+
+def test_words_of_many_texts_are_hashed_as_single_words():
+    texts = [None, "", " ,", "One two", "\u00e9t\u00e9-ONE \x0b x9", "y" * 9000 + " two"]
+    words = [[], [], [], [b"one", b"two"], ["\u00e9t\u00e9".encode(), b"one", b"x9"], [b"y" * 9000, b"two"]]
+    hashes, starts = word_repeats.split_hashes(texts, latent_search._PLAIN)
+    assert starts.tolist() == [0, 0, 0, 0, 2, 5, 7]
+    assert hashes.tolist() == word_repeats.word_hashes([w for part in words for w in part]).tolist()

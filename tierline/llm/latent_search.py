@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from tierline.llm.batches import slices, written
-from tierline.llm.word_repeats import word_hashes
+from tierline.llm.word_repeats import split_hashes
 
 #: Hashed terms, dimensions of the latent space, and words of a block.
 TERMS, RANK, BLOCK = 32_768, 96, 8
@@ -24,14 +24,9 @@ BYTES_AT_ONCE = 500_000
 _PLAIN = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
 
 
-def split_terms(texts, distinct: bool = False) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the (distinct) words of all texts, and where each text begins, plus the end."""
-    split = [(t or "").encode().translate(_PLAIN).split() for t in texts]
-    if distinct:
-        split = [*map(set, split)]
-    words = [w for part in split for w in part]
-    places = {w: k for k, w in enumerate(set(words))}
-    return word_hashes(list(places))[np.fromiter(map(places.__getitem__, words), np.int64, len(words))], np.cumsum([0, *map(len, split)])
+def split_terms(texts) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of all texts, and where each text begins, plus the end."""
+    return split_hashes(texts, _PLAIN)
 
 
 def _term(hashes: np.ndarray) -> np.ndarray:
@@ -59,8 +54,8 @@ def term_weights(docs: DataFrame) -> np.ndarray:
     """Inverse document frequency of each hashed term over all documents."""
     def count(batches):
         total, rows = np.zeros(TERMS, np.int64), 0
-        for batch in slices(batches):
-            hashes, starts = split_terms(batch.column("text").to_pylist(), distinct=True)
+        for batch in slices(batches, at_once=BYTES_AT_ONCE):
+            hashes, starts = split_terms(batch.column("text").to_pylist())
             both = np.repeat(np.arange(len(starts) - 1), np.diff(starts)) * TERMS + _term(hashes)
             total += np.bincount(np.unique(both) % TERMS, minlength=TERMS)
             rows += batch.num_rows

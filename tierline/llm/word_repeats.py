@@ -36,11 +36,26 @@ _POWERS = _powers(0x9E3779B97F4A7C15, 4096)
 
 def word_hashes(words: list[bytes]) -> np.ndarray:
     """A 64-bit hash of each word."""
-    if not words:
+    return _hashed(np.frombuffer(b"".join(words), np.uint8), np.fromiter(map(len, words), np.int64, len(words)))
+
+
+def split_hashes(texts, signs: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """``word_hashes`` of the words of all texts, and where each text begins, plus
+    the end.  ``signs`` translates the bytes of the texts; spaces then part words."""
+    parts = [b"", *((t or "").encode() for t in texts), b""]
+    data = np.frombuffer(b" ".join(parts).translate(signs), np.uint8)
+    letter = data != 32
+    edges = np.flatnonzero(letter[1:] != letter[:-1]) + 1
+    begins = np.cumsum([len(p) + 1 for p in parts[:-1]])
+    return _hashed(data[letter], edges[1::2] - edges[::2]), np.searchsorted(edges[::2], begins)
+
+
+def _hashed(data: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Hashes of the words of these ``sizes`` that lie end to end in ``data``."""
+    if not len(sizes):
         return np.zeros(0, np.uint64)
-    sizes = np.fromiter(map(len, words), np.int64, len(words))
     starts = np.cumsum(sizes) - sizes
-    letters = _TABLE[np.frombuffer(b"".join(words), np.uint8)]
+    letters = _TABLE[data]
     places = np.arange(len(letters)) - np.repeat(starts, sizes)
     letters *= _POWERS[places % 4096]
     if (longest := int(sizes.max())) > 4096:
