@@ -62,3 +62,12 @@ def test_long_words_are_told_apart_by_all_their_letters(spark):
     rows = [(1, first), (2, other), (3, turned), (4, other)]
     found = ngram_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r.doc_id: r.component_id for r in found} == {1: 1, 2: 2, 3: 3, 4: 2}
+
+
+def test_a_passage_that_many_texts_share_is_ranked_last(spark):
+    """Each text, made up for the test, comes to another task, so none sees that it recurs."""
+    passage = " ".join(f"common{k}" for k in range(40))
+    texts = [(" ".join(f"own{doc}x{k}" for k in range(80)) + " " + passage,) for doc in range(40)]
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(texts, 40), "text string")
+    chosen = ngram_join._rarest(docs, 5, 0.75, ngram_join._loads(docs, 5))
+    assert chosen.count() == 40 * 30 and chosen.select("gram").distinct().count() == 40 * 30

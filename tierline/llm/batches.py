@@ -12,6 +12,13 @@ from tierline.sinks.workspace import run_folder
 #: many rows a batch has.  A single longer text is handled alone.
 BYTES_AT_ONCE = 2_000_000
 
+#: Settings under which results are written: few rows at once pass to Python, as
+#: each task holds several copies of them, and shuffle files go when the write ends.
+_WHILE_WRITING = {
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
+
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text", at_once: int = BYTES_AT_ONCE) -> Iterator[pa.RecordBatch]:
     """The rows of the batches in pieces of about ``at_once`` bytes of text."""
@@ -38,5 +45,15 @@ def written(frame: DataFrame, label: str) -> DataFrame:
     that later steps neither repeat its work nor depend on lost executors."""
     spark: SparkSession = frame.sparkSession
     path = run_folder(spark, label)
-    frame.write.parquet(path)
+    before = {key: spark.conf.get(key, None) for key in _WHILE_WRITING}
+    try:
+        for key, value in _WHILE_WRITING.items():
+            spark.conf.set(key, value)
+        frame.write.parquet(path)
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
     return spark.read.schema(frame.schema).parquet(path)

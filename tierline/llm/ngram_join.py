@@ -20,13 +20,14 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tierline.llm.batches import row_identity, slices, written
 from tierline.llm.components import components
-from tierline.llm.word_repeats import word_hashes
+from tierline.llm.word_repeats import split_hashes
 
 #: Groups that the n-grams of a set are dealt into, by the size of the set: with
 #: one or two in a group, the bound on the overlap is tight.
 LEAST_GROUPS, MOST_GROUPS = 64, 65_536
-#: Frequent n-grams that all tasks know and rank last; how many changes only the speed.
-FREQUENT_KNOWN, FREQUENT_FROM = 300_000, 16
+#: Cells that n-grams are counted in (a power of two), to rank frequent ones last, and
+#: the load from which on cells differ in rank.  Both change only the speed.
+CELLS, FREQUENT_FROM = 1 << 21, 16
 #: Rounds in which sets are compared with few others, before the rest is.
 STAR_ROUNDS = 2
 #: From so many sets under one n-gram on, the n-grams that each has alone are
@@ -34,14 +35,14 @@ STAR_ROUNDS = 2
 CROWDED = 50
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
-_CASE = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
+#: A-Z in lower case, and all white space as spaces.
+_PLAIN = bytes(c + 32 if 65 <= c <= 90 else 32 if 9 <= c <= 13 else c for c in range(256))
 
 
 def ngram_sets(texts, n: int) -> list[np.ndarray]:
     """Sorted hashes of the distinct word n-grams of each text, A-Z lower-cased.
     A text of fewer words has its whole sequence as one; without words, none."""
-    split = [(t or "").encode().translate(_CASE).split() for t in texts]
-    hashes = word_hashes([w for words in split for w in words])
+    hashes, starts = split_hashes(texts, _PLAIN)
 
     def joined(parts):
         total = np.full_like(parts[0], len(parts))
@@ -50,14 +51,12 @@ def ngram_sets(texts, n: int) -> list[np.ndarray]:
         return total ^ (total >> np.uint64(29))
 
     grams = joined([hashes[i : len(hashes) - n + 1 + i] for i in range(n)]) if len(hashes) >= n else hashes[:0]
-    at, found = 0, []
-    for words in split:
-        size = len(words)
+    found = []
+    for at, size in zip(starts.tolist(), np.diff(starts).tolist()):
         if size >= n:
             found.append(np.unique(grams[at : at + size - n + 1]))
         else:
             found.append(joined([hashes[at + i : at + i + 1] for i in range(size)]) if size else hashes[:0])
-        at += size
     return found
 
 
@@ -83,44 +82,58 @@ def most_shared(left: np.ndarray, right: np.ndarray) -> float:
 
 
 def _rows(docs: DataFrame, n: int) -> DataFrame:
-    """``doc_id, row_id, set_id, size`` of each row."""
+    """``doc_id, row_id, set_id, size, counts`` (a byte for each group) of each row."""
     def named(batches):
         for batch in slices(batches):
             sets = ngram_sets(batch.column("text").to_pylist(), n)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("row_id"), pa.array([_identity(s) for s in sets], pa.int64()), pa.array(map(len, sets), pa.int64())], ["doc_id", "row_id", "set_id", "size"])
+            columns = pa.array([_identity(s) for s in sets], pa.int64()), pa.array(map(len, sets), pa.int64()), pa.array([_counts(s).tobytes() for s in sets], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("row_id"), *columns], ["doc_id", "row_id", "set_id", "size", "counts"])
 
-    return docs.select("doc_id", "row_id", "text").mapInArrow(named, "doc_id long, row_id long, set_id long, size long")
+    return docs.select("doc_id", "row_id", "text").mapInArrow(named, "doc_id long, row_id long, set_id long, size long, counts binary")
 
 
-def _frequent(docs: DataFrame, n: int) -> np.ndarray:
-    """N-grams that many documents share, sorted.  Each task names those that
-    recur among the documents it holds at once."""
-    def recurring(batches):
+def _cell(grams: np.ndarray) -> np.ndarray:
+    return (grams >> np.uint64(64 - CELLS.bit_length() + 1)).astype(np.int64)
+
+
+def _loads(docs: DataFrame, n: int) -> np.ndarray:
+    """How many n-grams of all documents fall into each cell of their hashes.  An
+    n-gram that many documents share stands out, and the cells never get more."""
+    rows = CELLS // 32
+
+    def count(batches):
+        total = np.zeros(CELLS, np.int64)
         for batch in slices(batches):
-            grams, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *ngram_sets(batch.column("text").to_pylist(), n)]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(grams[counts > 2].view(np.int64)), pa.array(counts[counts > 2])], ["gram", "copies"])
+            total += np.bincount(_cell(np.concatenate(ngram_sets(batch.column("text").to_pylist(), n))), minlength=CELLS)
+        least = np.minimum(total, 255).astype(np.uint8)
+        yield pa.RecordBatch.from_arrays([pa.array(range(0, CELLS, rows)), pa.array([least[i : i + rows].tobytes() for i in range(0, CELLS, rows)], pa.binary())], ["cell", "loads"])
+
+    def add(batches):
+        total = {}
+        for batch in batches:
+            for cell, loads in zip(batch.column("cell").to_pylist(), batch.column("loads").to_pylist(), strict=True):
+                total[cell] = total.get(cell, 0) + np.frombuffer(loads, np.uint8).astype(np.uint32)
+        yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int64()), pa.array([v.tobytes() for v in total.values()], pa.binary())], ["cell", "loads"])
 
-    counted = docs.select("text").mapInArrow(recurring, "gram long, copies long").groupBy("gram").agg(F.sum("copies").alias("copies")).where(F.col("copies") >= FREQUENT_FROM)
-    known = counted.orderBy(F.desc("copies"), "gram").limit(FREQUENT_KNOWN).select("gram").toArrow()["gram"]
-    return np.sort(known.to_numpy().view(np.uint64))
+    loads = np.zeros(CELLS, np.uint32)
+    for row in docs.select("text").mapInArrow(count, "cell long, loads binary").repartition("cell").mapInArrow(add, "cell long, loads binary").toArrow().to_pylist():
+        loads[row["cell"] : row["cell"] + rows] = np.frombuffer(row["loads"], np.uint32)
+    return np.maximum(loads, FREQUENT_FROM)
 
 
-def _rarest(docs: DataFrame, n: int, similarity: float, frequent: np.ndarray) -> DataFrame:
-    """``gram, set_id``: of each set so many n-grams, frequent ones last and
-    otherwise by hash, that sets of that similarity have one of them in common."""
-    shared = docs.sparkSession.sparkContext.broadcast(frequent)
+def _rarest(docs: DataFrame, n: int, similarity: float, loads: np.ndarray) -> DataFrame:
+    """``gram, set_id``: of each set so many n-grams, those of the least loaded cells
+    first and otherwise by hash, that sets of that similarity have one of them in common."""
+    shared = docs.sparkSession.sparkContext.broadcast(loads)
 
     def rarest(batches):
-        frequent = shared.value
+        loads = shared.value
         for batch in slices(batches):
             sets = {_identity(s): s for s in ngram_sets(batch.column("text").to_pylist(), n) if len(s)}
             chosen = []
             for grams in sets.values():
                 count = len(grams) - math.ceil(similarity * len(grams) - 1e-9) + 1
-                if len(frequent):
-                    often = frequent[np.minimum(np.searchsorted(frequent, grams), len(frequent) - 1)] == grams
-                    grams = np.concatenate([grams[~often], grams[often]])
-                chosen.append(grams[:count])
+                chosen.append(grams[np.argsort(loads[_cell(grams)], kind="stable")[:count]])
             grams = np.concatenate([np.zeros(0, np.uint64), *chosen]).view(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(np.repeat(np.array(list(sets), np.int64), [len(c) for c in chosen]))], ["gram", "set_id"])
 
@@ -143,47 +156,39 @@ def _possible(pairs: DataFrame, points: DataFrame, similarity: float) -> DataFra
     return pairs.join(side("a"), "a").join(side("b"), "b").where(near).select("a", "b", "size_a", "size_b", "counts_a", "counts_b").mapInArrow(bounded, "a long, b long")
 
 
-def _sets(needed: DataFrame, docs: DataFrame, rows: DataFrame, n: int) -> DataFrame:
-    """``set_id, size, counts`` (a byte for each group) and ``grams`` of each of
-    the ``needed`` (set_id)."""
-    def sets(batches):
-        for batch in slices(batches):
-            found = ngram_sets(batch.column("text").to_pylist(), n)
-            columns = pa.array(map(len, found), pa.int64()), pa.array([_counts(s).tobytes() for s in found], pa.binary()), pa.array([s.tobytes() for s in found], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column("set_id"), *columns], ["set_id", "size", "counts", "grams"])
-
-    # One text for each set; a row that landed twice has one row_id, so its texts are reduced too.
-    chosen = rows.join(needed, "set_id").groupBy("set_id").agg(F.min("row_id").alias("row_id"))
-    texts = docs.select("row_id", "text").join(chosen, "row_id").dropDuplicates(["row_id"])
-    return written(texts.select("set_id", "text").mapInArrow(sets, "set_id long, size long, counts binary, grams binary"), "ngram_sets")
+def _texts(needed: DataFrame, docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """``set_id, text``: a text for each of the ``needed`` (set_id); a row that
+    landed twice gives its text twice."""
+    chosen = written(rows.join(needed, "set_id").groupBy("set_id").agg(F.min("row_id").alias("row_id")), "chosen_rows")
+    return docs.select("row_id", "text").join(chosen, "row_id").select("set_id", "text")
 
 
-def _alone(chosen: DataFrame, held: DataFrame) -> DataFrame:
-    """``set_id, alone``: how many n-grams of each ``chosen`` set no other of
-    them has.  Two of them share none of these, which bounds their similarity."""
+def _alone(texts: DataFrame, n: int) -> DataFrame:
+    """``set_id, alone``: how many n-grams of each set of the ``texts`` no other of
+    them has, if any.  Two of them share none of these, which bounds their similarity."""
     def grams(batches):
-        for batch in slices(batches, "grams"):
-            sets = [np.frombuffer(x.as_buffer(), np.int64) for x in batch.column("grams")]
+        for batch in slices(batches):
+            sets = ngram_sets(batch.column("text").to_pylist(), n)
             owners = np.repeat(batch.column("set_id").to_numpy(), [len(s) for s in sets])
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([np.zeros(0, np.int64), *sets])), pa.array(owners)], ["gram", "set_id"])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(sets).view(np.int64)), pa.array(owners)], ["gram", "set_id"])
 
-    single = held.join(chosen, "set_id").select("set_id", "grams").mapInArrow(grams, "gram long, set_id long").groupBy("gram").agg(F.count("*").alias("sets"), F.min("set_id").alias("set_id")).where("sets = 1")
-    return chosen.join(single.groupBy("set_id").agg(F.count("*").alias("alone")), "set_id", "left").select("set_id", F.coalesce("alone", F.lit(0)).alias("alone"))
+    single = texts.mapInArrow(grams, "gram long, set_id long").groupBy("gram").agg(F.min("set_id").alias("set_id"), F.max("set_id").alias("last")).where("set_id = last")
+    return single.groupBy("set_id").agg(F.count("*").alias("alone"))
 
 
-def _linked(pairs: DataFrame, held: DataFrame, similarity: float) -> DataFrame:
-    """The ``pairs`` (a, b) of sets that reach the similarity exactly."""
+def _linked(pairs: DataFrame, texts: DataFrame, n: int, similarity: float) -> DataFrame:
+    """The ``pairs`` (a, b) of sets that reach the similarity exactly, by their ``texts``."""
     def exact(batches):
-        for batch in batches:
+        for batch in slices(batches, "text_a"):
             found = []
-            for left, right in zip(batch.column("grams_a"), batch.column("grams_b"), strict=True):
-                left, right = (np.frombuffer(x.as_buffer(), np.uint64) for x in (left, right))
+            for left, right in zip(*(ngram_sets(batch.column(c).to_pylist(), n) for c in ("text_a", "text_b")), strict=True):
                 shared = len(np.intersect1d(left, right, assume_unique=True))
                 found.append(shared >= similarity * (len(left) + len(right) - shared) - 1e-9)
             yield pa.RecordBatch.from_arrays([batch.column("a").filter(pa.array(found, pa.bool_())), batch.column("b").filter(pa.array(found, pa.bool_()))], ["a", "b"])
 
-    joined = pairs.join(held.toDF("a", "grams_a"), "a").join(held.toDF("b", "grams_b"), "b")
-    return written(joined.select("a", "b", "grams_a", "grams_b").mapInArrow(exact, "a long, b long"), "similar_sets")
+    single = texts.dropDuplicates(["set_id"])
+    joined = pairs.join(single.toDF("a", "text_a"), "a").join(single.toDF("b", "text_b"), "b")
+    return written(joined.select("a", "b", "text_a", "text_b").mapInArrow(exact, "a long, b long"), "similar_sets")
 
 
 def _members(docs: DataFrame, n: int, similarity: float) -> DataFrame:
@@ -195,17 +200,19 @@ def _members(docs: DataFrame, n: int, similarity: float) -> DataFrame:
     rows = written(_rows(docs, n), "set_rows")
 
     # Dealt by n-gram once; the count, the join and the removal of repeats all use it.
-    grams = _rarest(docs, n, similarity, _frequent(docs, n)).repartition("gram")
+    grams = _rarest(docs, n, similarity, _loads(docs, n)).repartition("gram")
     common = grams.groupBy("gram").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low != high").select("gram")
     found = written(grams.join(common, "gram").distinct(), "common_grams")
-    stored = _sets(found.select("set_id").distinct(), docs, rows, n)
-    points, held = stored.drop("grams"), stored.select("set_id", "grams")
+    points = written(rows.join(found.select("set_id").distinct(), "set_id").groupBy("set_id", "size").agg(F.any_value("counts").alias("counts")), "points")
 
     def pair(left: Column, right: Column) -> list[Column]:
         return [F.least(left, right).alias("a"), F.greatest(left, right).alias("b")]
 
     def judged(pairs: DataFrame) -> DataFrame:
-        return _linked(written(_possible(pairs, points, similarity), "possible_pairs"), held, similarity)
+        # The counts refuse most pairs, so only few texts are brought together.
+        possible = written(_possible(pairs, points, similarity), "possible_pairs")
+        needed = possible.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+        return _linked(possible, _texts(needed, docs, rows), n, similarity)
 
     def members(joined: DataFrame) -> DataFrame:
         named = joined.withColumnRenamed("node", "set_id")
@@ -236,7 +243,8 @@ def _members(docs: DataFrame, n: int, similarity: float) -> DataFrame:
     member = members(joined)
     split = member.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high"), centre.alias("centre"), F.count("*").alias("sets")).where("low != high")
     member = written(member.join(split.select("gram", F.col("centre.component").alias("main"), (F.col("sets") >= CROWDED).alias("crowded")), "gram"), "open_grams")
-    alone = written(_alone(member.where("crowded").select("set_id").distinct(), held), "own_grams")
+    crowded = member.where("crowded").select("set_id").distinct()
+    alone = written(crowded.join(_alone(_texts(crowded, docs, rows), n), "set_id", "left").select("set_id", F.coalesce("alone", F.lit(0)).alias("alone")), "own_grams")
     member = member.join(alone, "set_id", "left").where(~F.col("crowded") | (F.col("size") - F.col("alone") >= similarity * F.col("size") - 1e-6))
     left, right = member.where("component != main").alias("l"), member.alias("r")
     most = F.least(F.col("l.size") - F.col("l.alone"), F.col("r.size") - F.col("r.alone"))
@@ -245,7 +253,7 @@ def _members(docs: DataFrame, n: int, similarity: float) -> DataFrame:
     rest = left.join(right, apart).select(*pair(F.col("l.set_id"), F.col("r.set_id"))).distinct()
     joined = components(links.union(judged(rest)))
 
-    return rows.join(joined.withColumnRenamed("node", "set_id"), "set_id", "left").select("doc_id", "row_id", "size", F.when(F.col("size") > 0, F.coalesce("component", "set_id")).alias("component"))
+    return rows.select("doc_id", "row_id", "set_id", "size").join(joined.withColumnRenamed("node", "set_id"), "set_id", "left").select("doc_id", "row_id", "size", F.when(F.col("size") > 0, F.coalesce("component", "set_id")).alias("component"))
 
 
 def similar_documents(docs: DataFrame, n: int = 5, similarity: float = 0.75) -> DataFrame:
