@@ -10,6 +10,7 @@ from tests.compare import rows_of_spark
 from tierline.operators import redemptions
 from tierline.plans import incremental, jobs, queries, warehouse
 from tierline.plans.inputs import Inputs
+from tierline.sinks import writes
 from tierline.sinks.tables import create_layer_tables
 from tierline.sinks.workspace import run_folder
 
@@ -93,6 +94,19 @@ def test_loads_of_single_batches_keep_what_others_staged(spark, sf0001):
     assert rows_of_spark(spark.table(f"{name}.stg_member").select("source_file", "line_no")) == rows_of_spark(want)
 
 
+def test_full_refresh_stores_aside_only_what_later_steps_need(spark, sf0001, monkeypatch):
+    stored, materialize = {}, writes.materialize
+
+    def noted(rows, path):
+        stored[path.split("/")[-2]] = set(rows.columns)
+        return materialize(rows, path)
+
+    monkeypatch.setattr(writes, "materialize", noted)
+    warehouse.warehouse_full_refresh(spark, sf0001)
+    assert not any("raw_record" in columns for columns in stored.values())
+    assert not stored["redemptions_judged"] & {"source_file", "line_no", "pos", "row_id"}
+
+
 def test_full_refresh_replaces_everything_and_repeats(spark, sf0001):
     name, root = f"wh_{uuid.uuid4().hex[:8]}", run_folder(spark, "test_refresh")
     warehouse.warehouse_load(spark, sf0001, database=name, root=root)

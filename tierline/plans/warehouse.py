@@ -90,19 +90,22 @@ def warehouse_full_refresh(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF
     tables.empty(spark, db)
 
     tables.fill(raw_members(inp).withColumn("raw_record", F.parse_json("raw_record")), db, "raw_member_feed")
+    # Staged once more for the rejects: their raw records would take more space
+    # stored aside than all other columns.
     staged = staging.stage_all(inp.member_tables(), as_of, keep_raw=True)
-    flagged = writes.materialize(quality.with_flags(staged, as_of), run_folder(spark, "flagged_members"))
-    tables.fill(flagged, db, "stg_member")
-    rejected = flagged.where(quality.any_flag()).withColumns({
+    tables.fill(staged, db, "stg_member")
+    rejected = quality.with_flags(staged, as_of).where(quality.any_flag()).withColumns({
         "rejection_reason": quality.reasons(), "raw_payload": F.parse_json("raw_record"), "rejected_ts": ts_literal(run_ts)})
     tables.fill(rejected, db, "dq_member_reject")
-    latest = ranking.latest_valid_record(flagged.where(~quality.any_flag()))
+    latest = ranking.latest_valid_record(quality.eligible(spark.table(f"{db}.stg_member"), as_of))
     tables.fill(latest.withColumn("updated_ts", ts_literal(run_ts)), db, "dim_member_current")
 
     both = inp.flat_docs().unionByName(redemptions.flatten_variant(inp.table("redemption_json")))
     rows = writes.materialize(redemptions.numbered(both), run_folder(spark, "redemption_rows"))
     judged = redemptions.quarantine(rows, spark.table(f"{db}.dim_member_current"))
-    judged = writes.materialize(judged, run_folder(spark, "redemptions_judged"))
+    # Only what the tables hold goes on; the rest of a row served to order copies.
+    held = {*tables.table_columns("fact_redemption"), *tables.table_columns("dq_redemption_reject")}
+    judged = writes.materialize(judged.select(*[c for c in judged.columns if c in held]), run_folder(spark, "redemptions_judged"))
     tables.fill(judged.where("rejection_reason is null"), db, "fact_redemption")
     tables.fill(judged.where("rejection_reason is not null").withColumn("rejected_ts", ts_literal(run_ts)), db, "dq_redemption_reject")
 
