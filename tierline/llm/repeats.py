@@ -79,22 +79,36 @@ def runs(hashes: np.ndarray, starts: np.ndarray, kind: Windows) -> tuple[np.ndar
     return grams[places[first]].view(np.int64), texts[first], at[first], np.diff(np.append(first, len(places)))
 
 
-def classes(numbers: np.ndarray, length: int) -> np.ndarray:
-    """Equal numbers for equal windows: ranks of ever longer prefixes, each from
-    the ranks of its parts, as when a suffix array is built."""
-    ranks, done = numbers.astype(np.uint64), 1
-    while done < length:
-        top = max(int(ranks.max(initial=0)).bit_length(), 1)
-        if top > 32:
-            ranks = np.unique(ranks, return_inverse=True)[1].astype(np.uint64)
-            top = max(int(ranks.max(initial=0)).bit_length(), 1)
-        # As many prefixes as fit into one number; the last may overlap.
-        steps = [min(done * k, length - done) for k in range(1, 64 // top) if done * (k - 1) < length - done]
-        joined = ranks[: len(ranks) - steps[-1]]
-        for step in steps:
-            joined = (joined << np.uint64(top)) | ranks[step : len(ranks) - steps[-1] + step]
-        ranks, done = joined, done + steps[-1]
-    return ranks
+def first_equal(numbers: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """For each window of ``length`` numbers that begins at one of the ``starts``
+    (ascending), the index of the first window equal to it.
+
+    Windows are grouped by a rolling hash, and then compared with the first of
+    their group: where the windows before both were equal too, only by their last number.
+    """
+    if not len(starts):
+        return np.zeros(0, np.int64)
+    powers = np.cumprod(np.full(len(numbers), _FACTOR), dtype=np.uint64)
+    mixed = (numbers.astype(np.uint64) + np.uint64(1)) * _FACTOR
+    mixed ^= mixed >> np.uint64(32)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed * powers, dtype=np.uint64)])
+    hashes = (sums[starts + length] - sums[starts]) * powers[len(numbers) - 1 - starts]
+    order = np.argsort(hashes)
+    ranked = hashes[order]
+    groups = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]]))
+    first = np.empty(len(starts), np.int64)
+    first[order] = np.repeat(np.minimum.reduceat(order, groups), np.diff(groups, append=len(order)))
+
+    other = np.flatnonzero(first != np.arange(len(first)))
+    left, right = starts[other], starts[first[other]]
+    follows = np.concatenate([[False], (np.diff(left) == 1) & (np.diff(right) == 1)])[: len(other)]
+    equal = (numbers[left + length - 1] == numbers[right + length - 1]).all()
+    left, right = left[~follows], right[~follows]
+    if equal and all((numbers[left + i] == numbers[right + i]).all() for i in range(length - 1)):
+        return first
+    # Different windows have one hash.
+    _, first, same = np.unique(np.lib.stride_tricks.sliding_window_view(numbers, length)[starts], axis=0, return_index=True, return_inverse=True)
+    return first[same.ravel()]
 
 
 def repeated_windows(docs: DataFrame, kind: Windows, first_stays: bool) -> DataFrame:
@@ -172,18 +186,13 @@ def repeated_windows(docs: DataFrame, kind: Windows, first_stays: bool) -> DataF
         numbers, sizes = kind.numbers(strings)
         counts, owner = np.array(counts), np.repeat(np.arange(len(rows)), counts)
         offset = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
-        window = classes(numbers, kind.length)[np.repeat(np.cumsum(sizes) - sizes, counts) + offset]
+        first = first_equal(numbers, np.repeat(np.cumsum(sizes) - sizes, counts) + offset, kind.length)
         at = np.array(starts)[owner] + offset
         if first_stays:
             doc = np.array(row_ids)[owner]
-            order = np.argsort(window, kind="stable")
-            new = np.concatenate([[True], window[order][1:] != window[order][:-1]])
-            first = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
-            repeated = np.zeros(len(owner), bool)
-            repeated[order] = (doc[order] != doc[first]) | (at[order] != at[first])
+            repeated = (doc != doc[first]) | (at != at[first])
         else:
-            _, same, often = np.unique(window, return_inverse=True, return_counts=True)
-            repeated = often[same] > 1
+            repeated = np.bincount(first, minlength=len(first))[first] > 1
         begins = np.flatnonzero(repeated & ~(np.concatenate([[False], repeated[:-1]]) & (offset > 0)))
         ends = np.flatnonzero(repeated & ~np.concatenate([(repeated & (offset > 0))[1:], [False]]))
         yield batch_of([(row_ids[owner[a]], int(at[a]), int(b - a + 1)) for a, b in zip(begins, ends, strict=True) if row_ids[owner[a]] is not None], mark_types)
