@@ -1,10 +1,12 @@
 """Token files and packing against plain encoding, on small made-up texts."""
 
+from types import SimpleNamespace
+
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from tierline.llm import packing, token_files
+from tierline.llm import batches, packing, token_files
 from tierline.llm.tokens import encoder, tokenizer_file
 
 TEXTS = ["One. Two, three!\nFour", "a  b   c\n d \n\n e", " x", "x ", "", None, "a b\x1c c", "<|endoftext|> hi", "see <|endoftext|> here", "a<|endoftext|><|endoftext|>b <|endoftext", "don't 's  's x\n\ny _z9² 5",
@@ -23,6 +25,15 @@ def test_pieces_encode_like_whole_texts(plain):
     assert counts.tolist() == [len(x) for x in plain]
 
 
+def test_a_worker_keeps_its_encoder_for_one_stage(monkeypatch):
+    found = []
+    for stage in (1, 1, 2):
+        monkeypatch.setattr(batches.TaskContext, "get", lambda: SimpleNamespace(stageId=lambda: stage))
+        assert not list(batches.slices([]))
+        found.append(encoder(tokenizer_file()))
+    assert found[0] is found[1] is not found[2]
+
+
 def test_new_pieces_are_encoded_together():
     # Made-up texts without a special string, and with all kinds of white space.
     texts = ["a b\x85 c\xa0 d", "x\u3000 y\u2003  z\x0b q", "nul\0 in  it\0\0 x", " lead", "trail ", "\t \n  x", "a\r\n b", "", None, " ".join(f"w{i}" for i in range(25_000))]

@@ -1,9 +1,11 @@
 """Helpers shared by the operators that work on Arrow batches of texts."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 import pyarrow.compute
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tierline.sinks.workspace import run_folder
@@ -20,8 +22,29 @@ _WHILE_WRITING = {
 }
 
 
+_kept: list = []
+_stage: int | None = None
+
+
+def kept_in_stage(build: Callable) -> Callable:
+    """``build`` with its results kept between the tasks of a stage.  Workers go on
+    from stage to stage, so what one needs would take memory from all later ones."""
+    _kept.append(lru_cache(maxsize=2)(build))
+    return _kept[-1]
+
+
+def _begin_task() -> None:
+    global _stage
+    task = TaskContext.get()
+    if task and task.stageId() != _stage:
+        _stage = task.stageId()
+        for cached in _kept:
+            cached.cache_clear()
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text", at_once: int = BYTES_AT_ONCE) -> Iterator[pa.RecordBatch]:
     """The rows of the batches in pieces of about ``at_once`` bytes of text."""
+    _begin_task()
     for batch in batches:
         begin, size = 0, 0
         lengths = pa.compute.binary_length(batch.column(column)).fill_null(0).to_pylist()
@@ -32,6 +55,8 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text", at_once: int
             size += length
         if begin < batch.num_rows:
             yield batch.slice(begin)
+    # An idle worker would keep what Arrow has freed.
+    pa.default_memory_pool().release_unused()
 
 
 def row_identity() -> Column:

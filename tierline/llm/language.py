@@ -20,7 +20,7 @@ ORDER, DISCOUNT = 4, 0.75
 #: at most; longer ones are taken only where a language has too few others.
 DOCUMENTS_LEARNT, USUAL_LENGTH = 400, 20_000
 UNKNOWN = "und"
-#: Bytes of text judged at once: the arrays take over 100 bytes for each character.
+#: Bytes of text learnt from or judged at once: the arrays take over 100 bytes for each character.
 JUDGED_AT_ONCE = 250_000
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -139,7 +139,7 @@ def learn(labelled: DataFrame) -> Models | None:
     chosen = written(usable.withColumn("n", F.row_number().over(order)).where(F.col("n") <= DOCUMENTS_LEARNT), "language_sample")
 
     def count(batches):
-        for batch in slices(batches):
+        for batch in slices(batches, at_once=JUDGED_AT_ONCE):
             names = np.array(batch.column("lang").to_pylist(), object)
             for name in np.unique(names):
                 texts = [t for t, n in zip(batch.column("text").to_pylist(), names, strict=True) if n == name]

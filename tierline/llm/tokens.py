@@ -9,13 +9,14 @@ with a special token between them, as a call for each would cost more.
 
 import os
 import re
-from functools import lru_cache
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from tierline.llm.batches import kept_in_stage
+
 #: Pieces and ids of pieces that a worker remembers before it starts over.  They
 #: bound its memory to about 90 MB, as workers go on from task to task.
 PIECES_KEPT, IDS_KEPT = 600_000, 4_000_000
@@ -106,9 +107,9 @@ class PieceCache:
         return taken.flatten().to_numpy(), np.diff(taken.offsets.to_numpy()[rows])
 
 
-@lru_cache(maxsize=2)
+@kept_in_stage
 def encoder(path: str) -> PieceCache:
-    """The worker's encoder for a tokenizer file, kept between tasks."""
+    """The worker's encoder for a tokenizer file, kept between the tasks of a stage."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
